@@ -21,8 +21,8 @@ _INF = float("inf")
 def finite_double(col: Column | str) -> Column:
     """``col`` as a double when it is a finite decimal number, else null; ``-0`` becomes 0."""
     c = F.col(col) if isinstance(col, str) else col
-    parsed = F.when(c.rlike(DECIMAL_FULL), c.cast("double"))
-    return F.when(F.abs(parsed) < F.lit(_INF), F.when(parsed == 0.0, F.lit(0.0)).otherwise(parsed))
+    x = c.try_cast("double")
+    return F.when(c.rlike(DECIMAL_FULL) & (F.abs(x) < F.lit(_INF)), F.when(x == 0.0, F.lit(0.0)).otherwise(x))
 
 
 def whole_number(col: Column | str) -> Column:

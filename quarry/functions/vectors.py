@@ -17,20 +17,23 @@ def dense_range(indices: Column, values: Column, start: Column | int, width: Col
     end_c = start_c + width_c
     pairs = F.zip_with(indices, values, lambda i, v: F.struct(i.alias("i"), v.alias("v")))
     kept = F.filter(pairs, lambda p: (p["i"] > start_c) & (p["i"] <= end_c))
-    pieces = F.transform(
+    kept_i = F.transform(kept, lambda p: p["i"])
+    previous = F.concat(F.array(start_c), F.slice(kept_i, 1, F.greatest(F.size(kept_i) - 1, F.lit(0))))
+    pieces = F.zip_with(
         kept,
-        lambda p, k: F.concat(
-            F.array_repeat(
-                F.lit(0.0),
-                (p["i"] - F.when(k == 0, start_c).otherwise(F.get(kept, k - 1)["i"]) - 1).cast("int"),
-            ),
-            F.array(p["v"].cast("double")),
-        ),
+        previous,
+        lambda p, q: F.concat(F.array_repeat(F.lit(0.0), (p["i"] - q - 1).cast("int")), F.array(p["v"].cast("double"))),
     )
-    last = F.coalesce(F.get(kept, F.size(kept) - 1)["i"], start_c)
+    last = F.coalesce(F.get(kept_i, F.size(kept_i) - 1), start_c)
     return F.concat(F.flatten(pieces), F.array_repeat(F.lit(0.0), (end_c - last).cast("int")))
 
 
+def increasing(arr: Column) -> Column:
+    """True when every element of ``arr`` is larger than the one before it."""
+    n = F.greatest(F.size(arr) - 1, F.lit(0))
+    return F.forall(F.zip_with(F.slice(arr, 2, n), F.slice(arr, 1, n), lambda a, b: a > b), lambda ok: ok)
+
+
 def tail_start(width: Column | int, n: int) -> Column:
     """0-based start of the last ``n`` positions of a ``width``-long vector (0 when shorter)."""
     w = F.lit(width) if isinstance(width, int) else width

@@ -11,7 +11,7 @@ from quarry.functions.codebooks import MIN_FIELDS
 from quarry.operators import breath
 from quarry.operators.metrics import roc_auc
 from quarry.session import new_path
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_lines_table as read_table
 from quarry.sources.text import LINE_SEP, read_lines, write_quarantine
 
 log = logging.getLogger(__name__)

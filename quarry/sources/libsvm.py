@@ -12,8 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.columns import with_computed
 from quarry.functions.numbers import DECIMAL, DECIMAL_FULL, finite_double
-from quarry.functions.vectors import dense_range, tail_start
+from quarry.functions.vectors import dense_range, increasing, tail_start
 
 SKIPPED, VALID, INVALID = "skipped", "valid", "invalid"
 _ENTRY_FULL = r"\A[0-9]+:" + DECIMAL + r"\z"
@@ -28,29 +29,36 @@ def parse_libsvm(lines: DataFrame, value_col: str = "value") -> DataFrame:
     text = F.regexp_replace(F.col(value_col), r"\A\s+|\s+\z", "")
     tokens = F.split(text, " +", -1)
     label_tok = F.get(tokens, 0)
+    skipped = (text == F.lit("")) | text.startswith("#")
     entries = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    idx = F.transform(entries, lambda e: F.substring_index(e, ":", 1).try_cast("int"))
-    vals = F.transform(entries, lambda e: finite_double(F.substring_index(e, ":", -1)))
-    label = finite_double(label_tok)
-    increasing = F.forall(
-        F.transform(idx, lambda i, k: (k == 0) | (i > F.get(idx, k - 1))), lambda ok: ok
-    )
+    idx = F.col("_idx")
+    vals = F.col("_vals")
+    label = finite_double(F.col("_label_tok"))
     valid = (
         label.isNotNull()
-        & F.forall(entries, lambda e: e.rlike(_ENTRY_FULL))
+        & F.forall(F.col("_entries"), lambda e: e.rlike(_ENTRY_FULL))
         & F.forall(idx, lambda i: i.isNotNull() & (i > 0))
         & F.forall(vals, lambda v: v.isNotNull())
-        & increasing
+        & increasing(F.col("_idx"))
+    )
+    status = F.when(F.col("_blank"), F.lit(SKIPPED)).when(valid, F.lit(VALID)).otherwise(F.lit(INVALID))
+    staged = with_computed(
+        lines,
+        _entries=entries,
+        _label_tok=label_tok,
+        _blank=skipped,
+    )
+    staged = with_computed(
+        staged,
+        _idx=F.transform("_entries", lambda e: F.substring_index(e, ":", 1).try_cast("int")),
+        _vals=F.transform("_entries", lambda e: finite_double(F.substring_index(e, ":", -1))),
     )
-    skipped = (text == F.lit("")) | text.startswith("#")
-    status = F.when(skipped, F.lit(SKIPPED)).when(valid, F.lit(VALID)).otherwise(F.lit(INVALID))
     return (
-        lines.withColumn("_text", text)
-        .withColumn("status", status)
+        with_computed(staged, status=status)
         .withColumn("label", F.when(F.col("status") == VALID, label))
         .withColumn("indices", F.when(F.col("status") == VALID, idx))
         .withColumn("values", F.when(F.col("status") == VALID, vals))
-        .drop("_text")
+        .drop("_entries", "_label_tok", "_blank", "_idx", "_vals")
     )
 
 
