@@ -18,7 +18,7 @@ def dense_range(indices: Column, values: Column, start: Column | int, width: Col
     pairs = F.zip_with(indices, values, lambda i, v: F.struct(i.alias("i"), v.alias("v")))
     kept = F.filter(pairs, lambda p: (p["i"] > start_c) & (p["i"] <= end_c))
     kept_i = F.transform(kept, lambda p: p["i"])
-    previous = F.concat(F.array(start_c), F.slice(kept_i, 1, F.greatest(F.size(kept_i) - 1, F.lit(0))))
+    previous = F.slice(F.concat(F.array(start_c), kept_i), 1, F.size(kept_i))
     pieces = F.zip_with(
         kept,
         previous,

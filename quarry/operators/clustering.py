@@ -33,7 +33,7 @@ def centres_of(model: KMeansModel) -> list[list[float]]:
 def squared_distance(features: Column, centre: Sequence[float]) -> Column:
     """Squared Euclidean distance from an ``array<double>`` to a fixed centre."""
     if len(centre) <= 64:
-        terms = [(features[i] - F.lit(v)) * (features[i] - F.lit(v)) for i, v in enumerate(centre)]
+        terms = [(F.get(features, i) - F.lit(v)) * (F.get(features, i) - F.lit(v)) for i, v in enumerate(centre)]
         total = terms[0]
         for t in terms[1:]:
             total = total + t

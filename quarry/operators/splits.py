@@ -27,20 +27,43 @@ def hash_folds(key: str, folds: int = 5, seed: int = 29) -> Column:
     return F.floor(key_fraction(key, seed) * folds).cast("int")
 
 
+def uniform_draw(key: str, seed: int) -> Column:
+    """A seeded pseudo-random number in [0, 1) per key: 53 bits of ``xxhash64(seed, key)``.
+
+    Unlike ``rand(seed)``, the draw does not depend on partitioning or row order, so every
+    plan that reads the split, and every task recomputed after a lost executor, sees the
+    same assignment.
+    """
+    bits = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(2**53))
+    return bits.cast("double") / F.lit(float(2**53))
+
+
 def random_split(df: DataFrame, weights: Sequence[float] = (0.7, 0.3), seed: int = 13,
-                 names: Sequence[str] = (TRAIN, TEST)) -> DataFrame:
-    """Add ``split`` at random by ``weights`` with ``seed``, as ``DataFrame.randomSplit`` does.
+                 names: Sequence[str] = (TRAIN, TEST), key: str = "line_id",
+                 proportional: bool = True) -> DataFrame:
+    """Add ``split`` at random by ``weights`` with ``seed``, one draw per row's ``key``.
 
-    One uniform draw per row assigns it to exactly one part, so the parts are disjoint and
-    complete and the input is read once. Like ``randomSplit``, the draw depends on the input's
-    partitioning.
+    Each row falls in exactly one part, so the parts are disjoint and complete. Rows sharing
+    a key (stored copies) share a part. With ``proportional`` the cut points are the weight
+    quantiles of the draws (one ``percentile_approx`` pass over the key column), so part
+    sizes follow the weights to about 1e-4 of the rows instead of varying like coin flips;
+    otherwise each row is an independent draw compared with the cumulative weights.
     """
     total = float(sum(weights))
-    u = F.rand(seed)
-    expr = None
+    cumulative = []
     acc = 0.0
-    for w, name in zip(weights[:-1], names[:-1]):
+    for w in weights[:-1]:
         acc += w / total
-        expr = F.when(u < acc, F.lit(name)) if expr is None else expr.when(u < acc, F.lit(name))
+        cumulative.append(acc)
+    u = uniform_draw(key, seed)
+    cuts = cumulative
+    if proportional and cumulative:
+        row = df.select(u.alias("_u")).agg(F.percentile_approx("_u", cumulative, 10000).alias("q")).first()
+        if row is not None and row["q"] is not None:
+            cuts = [float(q) for q in row["q"]]
+    expr = None
+    for cut, name in zip(cuts, names[:-1]):
+        cond = u <= F.lit(cut) if proportional else u < F.lit(cut)
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
     last = F.lit(names[len(weights) - 1])
     return df.withColumn("split", last if expr is None else expr.otherwise(last))

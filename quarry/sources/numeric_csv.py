@@ -43,7 +43,7 @@ def labelled_points(lines: DataFrame, value_col: str = "value", width: int = 6)
     return (
         parse_numeric(lines, value_col, width)
         .where("valid")
-        .withColumn("label", F.col("numbers")[0])
+        .withColumn("label", F.get(F.col("numbers"), 0))
         .withColumn("features", F.slice("numbers", 2, width - 1))
         .drop("numbers", "valid", "field_count")
     )
