@@ -110,3 +110,46 @@ def flush_open_batches(query: StreamingQuery, source: DataFrame, sink: str, k: i
 
 def read_top_words(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.parquet(sink).select("batch_start", "word", "count")
+
+
+def start_folder_top_words(lines: DataFrame, sink: str, checkpoint: str, k: int = 10,
+                           seconds: int = BATCH_SECONDS, trigger: dict | None = None) -> StreamingQuery:
+    """Top ``k`` words of each micro-batch of lines, counts restarting every batch.
+
+    This is the processing-time form: a micro-batch is whatever arrived during one trigger
+    interval (every ``seconds``), so no state is kept between batches. Output rows carry the
+    micro-batch id and each batch overwrites its own partition, so a replay rewrites it.
+    """
+
+    def emit(batch: DataFrame, epoch_id: int) -> None:
+        counts = words(batch).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+        top = counts.orderBy(F.desc("count"), F.asc("word")).limit(k).withColumn("batch_id", F.lit(epoch_id))
+        top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink)
+
+    writer = lines.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(**(trigger or {"processingTime": f"{seconds} seconds"}))
+    return writer.start()
+
+
+def folder_top_words(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+    """Watch ``path`` for text files until no new file is left, one or more files per batch,
+    and return each batch's top ten words (``batch_id``, ``word``, ``count``)."""
+    from quarry.session import new_path
+
+    sink = new_path(spark, "folder-top-words")
+    checkpoint = new_path(spark, "folder-top-words-checkpoint")
+    stream = (
+        spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", True).option("lineSep", "\n").load(path)
+    )
+    query = start_folder_top_words(stream, sink, checkpoint, trigger={"availableNow": True})
+    query.awaitTermination()
+    return spark.read.parquet(sink).select("batch_id", "word", "count")
+
+
+def socket_top_words(spark: SparkSession, host: str, port: int, sink: str, checkpoint: str,
+                     k: int = 10, seconds: int = BATCH_SECONDS) -> StreamingQuery:
+    """Read lines from a TCP text socket and keep the top ``k`` words of each 10-second
+    batch; runs until stopped. The socket source cannot replay, so a restart loses the
+    lines sent while the job was down."""
+    return start_folder_top_words(socket_lines(spark, host, port).select("value"), sink, checkpoint, k, seconds)
