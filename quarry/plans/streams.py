@@ -23,3 +23,12 @@ def stream_top_words(spark: SparkSession, folder: str) -> DataFrame:
     query.awaitTermination()
     st.flush_open_batches(query, read_table(spark, folder, TABLE), sink)
     return st.read_top_words(spark, sink)
+
+
+def stream_running_top_words(spark: SparkSession, folder: str) -> DataFrame:
+    """After each 10-second batch of the table (by arrival time), the ten most frequent
+    words over every row received up to and including that batch."""
+    from quarry.operators.running import running_top_words
+    from quarry.sources.tables import read_lines_table
+
+    return running_top_words(read_lines_table(spark, folder, TABLE))

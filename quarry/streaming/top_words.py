@@ -153,3 +153,35 @@ def socket_top_words(spark: SparkSession, host: str, port: int, sink: str, check
     batch; runs until stopped. The socket source cannot replay, so a restart loses the
     lines sent while the job was down."""
     return start_folder_top_words(socket_lines(spark, host, port).select("value"), sink, checkpoint, k, seconds)
+
+
+def start_stream_running_top_words(lines: DataFrame, sink: str, checkpoint: str, k: int = 10,
+                                   seconds: int = BATCH_SECONDS, trigger: dict | None = None) -> StreamingQuery:
+    """After every micro-batch, the ``k`` most frequent words over everything received so far.
+
+    Running counts live in Spark's state store (an update-mode count per word), so a restart
+    from ``checkpoint`` resumes them without losing or double counting rows. Each micro-batch
+    brings the words whose totals changed; the new top ``k`` is taken over those and the
+    previous batch's top ``k`` (a word outside the top that did not change cannot enter it).
+    Output is keyed by micro-batch id, so a replayed batch overwrites its own rows.
+    """
+    counts = words(lines).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    spark = lines.sparkSession
+
+    def emit(batch: DataFrame, epoch_id: int) -> None:
+        candidates = batch.select("word", "count")
+        try:
+            done = spark.read.parquet(sink)
+            prior = done.where(F.col("batch_id") < epoch_id).agg(F.max("batch_id")).first()[0]
+        except Exception:
+            done, prior = None, None
+        if prior is not None:
+            previous = done.where(F.col("batch_id") == prior).select("word", "count")
+            changed = candidates.select("word")
+            candidates = candidates.unionByName(previous.join(changed, "word", "left_anti"))
+        top = candidates.orderBy(F.desc("count"), F.asc("word")).limit(k).withColumn("batch_id", F.lit(epoch_id))
+        top.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(sink)
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(**(trigger or {"processingTime": f"{seconds} seconds"}))
+    return writer.start()

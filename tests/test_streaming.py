@@ -38,3 +38,40 @@ def test_socket_source_declares_lines_without_connecting(spark):
     lines = st.socket_lines(spark, "localhost", 17000)
     assert lines.isStreaming
     assert [f.name for f in lines.schema.fields] == ["value", "received_at"]
+
+
+def test_running_counts_survive_a_restart(spark):
+    # Made-up deliveries: the second arrives after the query is stopped and restarted.
+    t0 = dt.datetime(2026, 3, 2, 8, 0, 0)
+    src = new_path(spark, "test-running-src")
+    sink, ckpt = new_path(spark, "test-running-sink"), new_path(spark, "test-running-ckpt")
+    schema = "line_id bigint, received_at timestamp, value string"
+    write_part(spark, src, [(1, t0, "a a b")], "p1")
+    for part, rows in (("p2", [(2, t0, "b b c")]), ("p3", [(3, t0, "c c c")])):
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(src)
+        st.start_stream_running_top_words(stream, sink, ckpt, k=2, trigger={"availableNow": True}).awaitTermination()
+        write_part(spark, src, rows, part)
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(src)
+    st.start_stream_running_top_words(stream, sink, ckpt, k=2, trigger={"availableNow": True}).awaitTermination()
+    out = spark.read.parquet(sink)
+    last = out.agg({"batch_id": "max"}).first()[0]
+    got = {r["word"]: r["count"] for r in out.where(out.batch_id == last).collect()}
+    assert got == {"c": 4, "b": 3}
+
+
+def test_running_top_words_match_brute_force(spark):
+    from quarry.operators.running import running_top_words
+
+    t0 = dt.datetime(2026, 3, 2, 8, 0, 0)
+    # Made-up lines over five batches, with ties and a batch holding only spaces.
+    texts = ["a b", "b c", "   ", "c c a", "d e f g"]
+    rows = [(i, t0 + dt.timedelta(seconds=10 * i), v) for i, v in enumerate(texts)]
+    df = spark.createDataFrame(rows, "line_id bigint, received_at timestamp, value string")
+    got = {}
+    for r in running_top_words(df, k=2, shards=3).collect():
+        got.setdefault(r["batch_start"].second // 10 + r["batch_start"].minute * 6, []).append((r["word"], r["count"]))
+    assert sorted(got[0]) == [("a", 1), ("b", 1)]
+    assert sorted(got[1]) == [("a", 1), ("b", 2)]
+    assert sorted(got[2]) == [("a", 1), ("b", 2)]
+    assert sorted(got[3]) == [("a", 2), ("c", 3)]
+    assert sorted(got[4]) == [("a", 2), ("c", 3)]
