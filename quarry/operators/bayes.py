@@ -59,3 +59,33 @@ def model_table(spark: SparkSession, fit: NaiveBayesFit) -> DataFrame:
         for j in range(theta.shape[1])
     ]
     return spark.createDataFrame(rows, "label double, feature int, log_prior double, log_likelihood double")
+
+
+def split_fit_report(spark: SparkSession, points: DataFrame, weights=(0.7, 0.3), seed: int = 13,
+                     key: str = "line_id", with_points: bool = False) -> DataFrame:
+    """Split ``points`` at random, fit on the first part, and report one row: train_rows,
+    test_rows and the test accuracy in percent (null without test rows); ``points`` too
+    when ``with_points``. The points are cached while the fit and the report read them."""
+    from quarry.operators.splits import TEST, TRAIN, random_split
+    from quarry.session import persisted
+
+    with persisted(random_split(points, weights, seed, key=key)) as split:
+        fit = fit_naive_bayes(split.where(F.col("split") == TRAIN))
+        is_test = F.col("split") == TEST
+        row = predict(fit, split).agg(
+            F.count(F.lit(1)).alias("points"),
+            F.sum(F.when(~is_test, 1).otherwise(0)).cast("bigint").alias("train_rows"),
+            F.sum(F.when(is_test, 1).otherwise(0)).cast("bigint").alias("test_rows"),
+            (F.lit(100.0) * F.avg(F.when(is_test, (F.col("prediction") == F.col("label")).cast("int")))).alias(
+                "accuracy_percent"
+            ),
+        ).first()
+    if with_points:
+        return spark.createDataFrame(
+            [(row["points"], row["train_rows"], row["test_rows"], row["accuracy_percent"])],
+            "points bigint, train_rows bigint, test_rows bigint, accuracy_percent double",
+        )
+    return spark.createDataFrame(
+        [(row["train_rows"], row["test_rows"], row["accuracy_percent"])],
+        "train_rows bigint, test_rows bigint, accuracy_percent double",
+    )

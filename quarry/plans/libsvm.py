@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quarry.operators import bayes, neural
 from quarry.operators.metrics import accuracy_percent, classification_summary
 from quarry.operators.splits import TEST, TRAIN, hash_split, random_split
-from quarry.session import new_path
+from quarry.session import new_path, persisted
 from quarry.sources import libsvm as svm
 from quarry.sources.tables import read_lines_table as read_table
 from quarry.sources.text import write_quarantine
@@ -105,7 +105,8 @@ def tail_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def _hash_split_fit(spark: SparkSession, folder: str) -> tuple[bayes.NaiveBayesFit, DataFrame]:
     split = hash_split(tail_points(spark, folder), "line_id")
-    fit = bayes.fit_naive_bayes(split.where(F.col("split") == TRAIN))
+    with persisted(split.where(F.col("split") == TRAIN)) as train:
+        fit = bayes.fit_naive_bayes(train)
     return fit, split.where(F.col("split") == TEST)
 
 
@@ -131,30 +132,20 @@ def naive_bayes_weighted_f1(spark: SparkSession, folder: str) -> DataFrame:
 def naive_bayes_libsvm(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes on the last 150 features with a 70/30 random split (seed 13): one row of
     points, train_rows, test_rows and test accuracy in percent."""
-    split = random_split(tail_points(spark, folder), (0.7, 0.3), 13)
-    fit = bayes.fit_naive_bayes(split.where(F.col("split") == TRAIN))
-    scored = bayes.predict(fit, split)
-    is_test = F.col("split") == TEST
-    hit = F.when(is_test, (F.col("prediction") == F.col("label")).cast("int"))
-    return scored.agg(
-        F.count(F.lit(1)).alias("points"),
-        F.sum(F.when(~is_test, 1).otherwise(0)).cast("bigint").alias("train_rows"),
-        F.sum(F.when(is_test, 1).otherwise(0)).cast("bigint").alias("test_rows"),
-        (F.lit(100.0) * F.avg(hit)).alias("accuracy_percent"),
-    )
+    return bayes.split_fit_report(spark, tail_points(spark, folder), (0.7, 0.3), 13, with_points=True)
 
 
 def perceptron_libsvm_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Perceptron D-5-5-(largest label + 1) on full-width points, 60/40 random split (seed 1234)."""
     pts, width = points_and_width(spark, folder)
     dense = pts.select("line_id", "label", svm.dense_features(pts, width).alias("features"))
-    split = random_split(dense, (0.6, 0.4), 1234)
-    classes = int(pts.agg(F.max("label")).first()[0]) + 1
-    model = neural.fit_perceptron(split.where(F.col("split") == TRAIN), [width, 5, 5, classes])
-    scored = neural.score(model, split)
-    is_test = F.col("split") == TEST
-    return scored.agg(
-        F.sum(F.when(~is_test, 1).otherwise(0)).cast("bigint").alias("train_rows"),
-        F.sum(F.when(is_test, 1).otherwise(0)).cast("bigint").alias("test_rows"),
-        F.avg(F.when(is_test, (F.col("prediction") == F.col("label")).cast("double"))).alias("accuracy"),
-    )
+    with persisted(random_split(dense, (0.6, 0.4), 1234)) as split:
+        classes = int(split.agg(F.max("label")).first()[0]) + 1
+        model = neural.fit_perceptron(split.where(F.col("split") == TRAIN), [width, 5, 5, classes])
+        is_test = F.col("split") == TEST
+        row = neural.score(model, split).agg(
+            F.sum(F.when(~is_test, 1).otherwise(0)).cast("bigint").alias("train_rows"),
+            F.sum(F.when(is_test, 1).otherwise(0)).cast("bigint").alias("test_rows"),
+            F.avg(F.when(is_test, (F.col("prediction") == F.col("label")).cast("double"))).alias("accuracy"),
+        ).first()
+    return spark.createDataFrame([tuple(row)], "train_rows bigint, test_rows bigint, accuracy double")

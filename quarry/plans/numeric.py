@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import bayes, clustering
-from quarry.operators.splits import TEST, TRAIN, random_split
 from quarry.session import new_path
 from quarry.sources.numeric_csv import labelled_points, numeric_vectors, parse_numeric
 from quarry.sources.tables import read_lines_table as read_table
@@ -44,17 +43,7 @@ def naive_bayes_labelled_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes predicting the gender code from the other five codes: 70/30 random split
     with seed 13, one row of train_rows, test_rows and test accuracy in percent."""
     pts = labelled_points(lines_of(spark, folder)).where(~F.exists("features", lambda x: x < 0))
-    split = random_split(pts, (0.7, 0.3), 13)
-    fit = bayes.fit_naive_bayes(split.where(F.col("split") == TRAIN))
-    scored = bayes.predict(fit, split)
-    is_test = F.col("split") == TEST
-    return scored.agg(
-        F.sum(F.when(~is_test, 1).otherwise(0)).cast("bigint").alias("train_rows"),
-        F.sum(F.when(is_test, 1).otherwise(0)).cast("bigint").alias("test_rows"),
-        (F.lit(100.0) * F.avg(F.when(is_test, (F.col("prediction") == F.col("label")).cast("int")))).alias(
-            "accuracy_percent"
-        ),
-    )
+    return bayes.split_fit_report(spark, pts.select("line_id", "label", "features"), (0.7, 0.3), 13)
 
 
 def fit_numeric_kmeans(lines: DataFrame, k: int = 3, seed: int = 1):
