@@ -20,6 +20,7 @@ from quarry.functions.codebooks import (
     UNKNOWN_CODE,
     encode,
 )
+from quarry.functions.columns import with_computed
 from quarry.functions.numbers import finite_double, whole_number
 from quarry.functions.text import split_fields
 
@@ -28,10 +29,9 @@ ENCODED_ORDER = ("gender", "reason", "day_type", "time_band", "reading", "age_ba
 
 
 def with_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``fields`` (the split line) and ``field_count``."""
-    return lines.withColumn("fields", split_fields(F.col(value_col), ",")).withColumn(
-        "field_count", F.size("fields").cast("int")
-    )
+    """Add ``fields`` (the split line) and ``field_count``, computed once per line."""
+    split = with_computed(lines, fields=split_fields(F.col(value_col), ","))
+    return split.withColumn("field_count", F.size("fields").cast("int"))
 
 
 def encodable(split: DataFrame) -> DataFrame:
@@ -139,9 +139,12 @@ def count_if(cond: Column) -> Column:
 
 
 def line_counts(lines: DataFrame) -> DataFrame:
-    """Per source file: lines, empty lines and the largest line number."""
-    return lines.groupBy("source_file").agg(
-        F.max("force_code").alias("force_code"),
+    """Per source file: its force, lines, empty lines and the largest line number.
+
+    The force comes from the file's folder, so it is grouped with the file name; that keeps
+    the aggregation hash-based instead of sorting every line by file.
+    """
+    return lines.groupBy("source_file", "force_code").agg(
         F.count(F.lit(1)).alias("lines"),
         count_if(F.col("value") == F.lit("")).alias("empty_lines"),
         F.max("line_no").alias("max_line_no"),

@@ -79,23 +79,23 @@ def batch_top_words(
 
 
 def batch_line_counts(lines: DataFrame, time_col: str = "received_at", seconds: int = BATCH_SECONDS) -> DataFrame:
-    """Per batch: lines, tokens and distinct words.
+    """Per batch: lines, tokens and distinct words, from one scan.
 
-    Lines and tokens are summed per line first; distinct words come from a separate
-    (batch, word) aggregation, so no batch's words are collected into one row.
+    Each line yields a null-word marker (counting the line) and one row per token; a
+    (batch, word) aggregation then gives token counts and distinct words, and the markers
+    give lines, so no batch's words are ever gathered into one row.
     """
-    with_batch = lines.withColumn("batch_start", batch_start(time_col, seconds))
-    per_line = with_batch.select(
-        "batch_start", F.size(split_words(F.col("value"))).alias("_n")
-    ).groupBy("batch_start").agg(F.count(F.lit(1)).alias("lines"), F.sum("_n").cast("bigint").alias("tokens"))
-    distinct = (
-        words(with_batch, keep=("batch_start",))
-        .distinct()
-        .groupBy("batch_start")
-        .agg(F.count(F.lit(1)).alias("distinct_words"))
+    marker = F.array(F.struct(F.lit(None).cast("string").alias("word"), F.lit(1).alias("line")))
+    tokens = F.transform(split_words(F.col("value")), lambda t: F.struct(t.alias("word"), F.lit(0).alias("line")))
+    items = lines.select(
+        batch_start(time_col, seconds).alias("batch_start"), F.inline(F.concat(marker, tokens))
     )
-    return per_line.join(distinct, "batch_start", "left").select(
-        "batch_start", "lines", "tokens", F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words")
+    per_word = items.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("n"), F.sum("line").alias("lines"))
+    is_word = F.col("word").isNotNull()
+    return per_word.groupBy("batch_start").agg(
+        F.sum(F.when(~is_word, F.col("lines"))).cast("bigint").alias("lines"),
+        F.coalesce(F.sum(F.when(is_word, F.col("n"))), F.lit(0)).cast("bigint").alias("tokens"),
+        F.count(F.when(is_word, F.lit(1))).cast("bigint").alias("distinct_words"),
     )
 
 

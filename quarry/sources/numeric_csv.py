@@ -9,23 +9,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.columns import with_computed
 from quarry.functions.numbers import finite_double
 from quarry.functions.text import split_fields
 
 
 def parse_numeric(lines: DataFrame, value_col: str = "value", width: int = 6) -> DataFrame:
     """Add ``field_count``, ``numbers`` (array<double>, null entries for bad fields) and ``valid``."""
-    fields = split_fields(F.col(value_col), ",")
-    return (
-        lines.withColumn("_fields", fields)
-        .withColumn("field_count", F.size("_fields"))
-        .withColumn("numbers", F.transform("_fields", lambda f: finite_double(F.trim(f))))
-        .withColumn(
-            "valid",
-            (F.col("field_count") == width) & F.forall("numbers", lambda x: x.isNotNull()),
-        )
-        .drop("_fields")
+    staged = with_computed(lines, _fields=split_fields(F.col(value_col), ","))
+    staged = with_computed(
+        staged,
+        field_count=F.size("_fields"),
+        numbers=F.transform("_fields", lambda f: finite_double(F.trim(f))),
     )
+    return with_computed(
+        staged, valid=(F.col("field_count") == width) & F.forall("numbers", lambda x: x.isNotNull())
+    ).drop("_fields")
 
 
 def numeric_vectors(lines: DataFrame, value_col: str = "value", width: int = 6) -> DataFrame:

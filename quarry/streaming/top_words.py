@@ -68,7 +68,7 @@ def _write_top(top: DataFrame, sink: str) -> None:
 
 
 def start_stream_top_words(lines: DataFrame, sink: str, checkpoint: str, k: int = 10,
-                           seconds: int = BATCH_SECONDS, lateness: str = "0 seconds",
+                           seconds: int = BATCH_SECONDS, lateness: str = "30 seconds",
                            time_col: str = "received_at", trigger: dict | None = None) -> StreamingQuery:
     """Start the streaming job; it runs until stopped (or until the input is exhausted when
     ``trigger`` is ``{"availableNow": True}``). Rows later than ``lateness`` behind the

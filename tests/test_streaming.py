@@ -22,13 +22,13 @@ def test_restart_neither_loses_nor_repeats_batches(spark):
     write_part(spark, src, first, "p1")
     schema = "line_id bigint, received_at timestamp, value string"
     stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(src)
-    q = st.start_stream_top_words(stream, sink, ckpt, trigger={"availableNow": True})
+    q = st.start_stream_top_words(stream, sink, ckpt, lateness="0 seconds", trigger={"availableNow": True})
     q.awaitTermination()
     first_out = {(r["batch_start"].second, r["word"]): r["count"] for r in st.read_top_words(spark, sink).collect()}
     assert first_out == {(0, "a"): 2, (0, "b"): 1}
     write_part(spark, src, second, "p2")
     stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(src)
-    q = st.start_stream_top_words(stream, sink, ckpt, trigger={"availableNow": True})
+    q = st.start_stream_top_words(stream, sink, ckpt, lateness="0 seconds", trigger={"availableNow": True})
     q.awaitTermination()
     out = {(r["batch_start"].second, r["word"]): r["count"] for r in st.read_top_words(spark, sink).collect()}
     assert out == {(0, "a"): 2, (0, "b"): 1, (10, "c"): 3, (10, "a"): 1}
