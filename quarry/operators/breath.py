@@ -169,3 +169,14 @@ def numeric_records(coded: DataFrame, non_negative: bool = False) -> DataFrame:
     r = finite_double(F.trim(F.col("reading")))
     out = coded.withColumn("reading_value", r).where(F.col("reading_value").isNotNull())
     return out.where(F.col("reading_value") >= 0) if non_negative else out
+
+
+def duplicate_lines(lines: DataFrame) -> DataFrame:
+    """Line ids stored more than once, with how many copies and whether all copies agree."""
+    return (
+        lines.groupBy("line_id")
+        .agg(F.count(F.lit(1)).alias("copies"), F.countDistinct("value").alias("_values"),
+             F.max("source_file").alias("source_file"))
+        .where(F.col("copies") > 1)
+        .select("line_id", "source_file", "copies", (F.col("_values") == 1).alias("identical"))
+    )

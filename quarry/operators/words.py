@@ -134,3 +134,17 @@ def approx_top_words(lines: DataFrame, k: int = 10, error: float = 0.0005, value
     )
     merged = summaries.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
     return top_counts(merged, k)
+
+
+def redeliveries(lines: DataFrame, time_col: str = "received_at") -> DataFrame:
+    """Lines received more than once: per line id, deliveries (distinct arrival times),
+    stored rows, and the delay from first to last arrival in seconds."""
+    return (
+        lines.groupBy("line_id")
+        .agg(
+            F.countDistinct(time_col).alias("deliveries"),
+            F.count(F.lit(1)).alias("rows"),
+            ((F.unix_micros(F.max(time_col)) - F.unix_micros(F.min(time_col))) / F.lit(1e6)).alias("delay_seconds"),
+        )
+        .where(F.col("rows") > 1)
+    )

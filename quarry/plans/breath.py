@@ -106,3 +106,8 @@ def reading_auc_exact(spark: SparkSession, folder: str) -> DataFrame:
 def reading_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
     """ROC area of the reading from at most 1000 thresholds."""
     return roc_auc(spark, breath.reading_scores(lines_of(spark, folder)), bins=1000)
+
+
+def breath_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Line ids stored more than once, so a load can be deduplicated before it is counted."""
+    return breath.duplicate_lines(lines_of(spark, folder))

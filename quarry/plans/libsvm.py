@@ -149,3 +149,11 @@ def perceptron_libsvm_holdout(spark: SparkSession, folder: str) -> DataFrame:
             F.avg(F.when(is_test, (F.col("prediction") == F.col("label")).cast("double"))).alias("accuracy"),
         ).first()
     return spark.createDataFrame([tuple(row)], "train_rows bigint, test_rows bigint, accuracy double")
+
+
+def naive_bayes_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of (true label, predicted label) for the hash-split test points."""
+    from quarry.operators.metrics import confusion
+
+    conf = confusion(naive_bayes_predictions(spark, folder))
+    return conf.select(F.col("actual").alias("label"), F.col("predicted").alias("prediction"), F.col("n").alias("rows"))

@@ -36,3 +36,8 @@ def stream_batch_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_batch_line_counts(spark: SparkSession, folder: str) -> DataFrame:
     return W.batch_line_counts(lines_of(spark, folder))
+
+
+def stream_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines the feeders delivered again or that were stored twice, with the redelivery delay."""
+    return W.redeliveries(lines_of(spark, folder))
