@@ -56,18 +56,22 @@ def encode_breath_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def breath_record_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed codes of every encodable line: gender, reason, day type, time band, the reading as text, age band."""
     return breath.record_codes(lines_of(spark, folder))
 
 
 def breath_line_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source file: its force, lines (headers and blank lines included), empty lines and the largest line number."""
     return breath.line_counts(lines_of(spark, folder))
 
 
 def breath_code_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many encodable lines carry each code of each coded column."""
     return breath.code_counts(lines_of(spark, folder))
 
 
 def breath_unmatched_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw category values that encode to 99, per column, with their line counts."""
     return breath.unmatched_values(lines_of(spark, folder))
 
 
@@ -80,14 +84,17 @@ def breath_malformed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def breath_reading_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per reason code: encodable lines, whole-number readings, their mean and maximum."""
     return breath.reading_summary(lines_of(spark, folder))
 
 
 def breath_records_by_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Encodable lines per reporting force and reason code."""
     return breath.records_by(lines_of(spark, folder), "force_code")
 
 
 def breath_scan_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row validating a load: lines, encodable, rejected, with an unknown code, with an empty reading."""
     return breath.scan_report(lines_of(spark, folder))
 
 

@@ -6,6 +6,8 @@ before the vectors are built, as Spark's own LibSVM reader does.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from quarry.sources import libsvm as svm
 from quarry.sources.tables import read_lines_table as read_table
 from quarry.sources.text import write_quarantine
 
+log = logging.getLogger(__name__)
+
 TABLE = "libsvm_lines"
 TAIL = 150
 
@@ -51,11 +55,13 @@ def libsvm_tail_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def libsvm_dense_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each valid point as a dense vector of the data's full width, zeros included."""
     pts, width = points_and_width(spark, folder)
     return pts.select("line_id", "label", svm.dense_features(pts, width).alias("features"))
 
 
 def libsvm_label_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid points per label, to show class balance and label gaps."""
     pts = svm.valid_points(parsed_lines(spark, folder))
     return pts.groupBy("label").agg(F.count(F.lit(1)).alias("points"))
 
@@ -117,21 +123,27 @@ def naive_bayes_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def naive_bayes_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted label of each hash-split test point, with its true label."""
     fit, test = _hash_split_fit(spark, folder)
     return bayes.predict(fit, test).select("line_id", "label", "prediction")
 
 
 def naive_bayes_accuracy_percent(spark: SparkSession, folder: str) -> DataFrame:
+    """Test points, correct predictions and accuracy in percent of the hash-split Naive Bayes."""
     return accuracy_percent(naive_bayes_predictions(spark, folder))
 
 
 def naive_bayes_weighted_f1(spark: SparkSession, folder: str) -> DataFrame:
+    """Weighted F1 and accuracy (a fraction) of the hash-split Naive Bayes predictions."""
     return classification_summary(naive_bayes_predictions(spark, folder)).select("weighted_f1", "accuracy")
 
 
 def naive_bayes_libsvm(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes on the last 150 features with a 70/30 random split (seed 13): one row of
-    points, train_rows, test_rows and test accuracy in percent."""
+    points, train_rows, test_rows and test accuracy in percent. Invalid lines and points
+    with a negative value are left out and their numbers logged."""
+    scan = libsvm_scan_report(spark, folder).first()
+    log.info("libsvm lines left out: %d invalid, %d with a negative value", scan["invalid"], scan["negative"])
     return bayes.split_fit_report(spark, tail_points(spark, folder), (0.7, 0.3), 13, with_points=True)
 
 

@@ -24,6 +24,7 @@ def lines_of(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def numeric_csv_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid numeric lines as six-value feature vectors."""
     return numeric_vectors(lines_of(spark, folder)).select("line_id", "features")
 
 
@@ -36,6 +37,7 @@ def numeric_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled_csv_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid numeric lines as labelled points: field 0 the label, fields 1 to 5 the features."""
     return labelled_points(lines_of(spark, folder)).select("line_id", "label", "features")
 
 

@@ -2,7 +2,7 @@
 WITH t AS (
   SELECT *, CASE WHEN value <> '' AND rtrim(value, ' ') = '' THEN []::VARCHAR[]
                  ELSE string_split(rtrim(value, ' '), ' ') END AS toks,
-         make_timestamp(epoch_us(received_at) - epoch_us(received_at) % 10000000) AS batch_start
+         received_at - to_microseconds(epoch_us(received_at) % 10000000) AS batch_start
   FROM word_stream
 ), c AS (SELECT batch_start, w AS word, count(*) AS n FROM t, unnest(t.toks) AS u(w) GROUP BY batch_start, w),
 b AS (SELECT DISTINCT batch_start FROM t),
