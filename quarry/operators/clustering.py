@@ -71,13 +71,43 @@ def cluster_report(assigned: DataFrame, centres: Sequence[Sequence[float]]) -> D
     )
 
 
-def kmeans_job(points: DataFrame, features_col: str = "features", k: int = 3, max_iter: int = 50,
-               tol: float = 1e-4, seed: int = 1) -> tuple[KMeansModel, DataFrame]:
-    """Fit on ``points`` (cached for the iterations only) and return the model and the
-    lazily assigned rows."""
+def settle_centres(points: DataFrame, centres: Sequence[Sequence[float]], features_col: str = "features",
+                   tolerance: float = 1e-3, max_rounds: int = 20) -> list[list[float]]:
+    """Make the centres agree with their members.
+
+    A fit can stop while a boundary row would still change cluster, so a centre need not be
+    the mean of the rows nearest to it. Each round assigns the rows, compares every centre
+    with its members' mean (one aggregation), and replaces the centres by the means until
+    each differs by at most ``tolerance`` times that dimension's range. Usually the first
+    round already agrees, costing one pass.
+    """
+    dims = len(centres[0])
+    x = [F.get(F.col(features_col), i) for i in range(dims)]
+    spans = points.agg(*[(F.max(c) - F.min(c)).alias(f"s{i}") for i, c in enumerate(x)]).first()
+    limit = [tolerance * float(spans[f"s{i}"] or 0.0) for i in range(dims)]
+    current = [list(c) for c in centres]
+    for _ in range(max_rounds):
+        means = {
+            r["cluster"]: [r[f"m{i}"] for i in range(dims)]
+            for r in assign(points, current, features_col)
+            .groupBy("cluster")
+            .agg(*[F.avg(F.get(F.col(features_col), i)).alias(f"m{i}") for i in range(dims)])
+            .collect()
+        }
+        if all(abs(m[i] - current[c][i]) <= limit[i] for c, m in means.items() for i in range(dims)):
+            return current
+        for c, m in means.items():
+            current[c] = [float(v) for v in m]
+    return current
+
+
+def kmeans_centres(points: DataFrame, features_col: str = "features", k: int = 3, max_iter: int = 50,
+                   tol: float = 1e-4, seed: int = 1) -> list[list[float]]:
+    """Fit k-means on ``points`` and return centres that agree with their members. The
+    points are cached for the fit's iterations and the settling passes only."""
     cached = points.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_kmeans(cached, features_col, k, max_iter, tol, seed)
+        return settle_centres(cached, centres_of(model), features_col)
     finally:
         cached.unpersist()
-    return model, assign(points, centres_of(model), features_col)

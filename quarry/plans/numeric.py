@@ -49,33 +49,31 @@ def naive_bayes_labelled_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_numeric_kmeans(lines: DataFrame, k: int = 3, seed: int = 1):
-    """Parse, count the invalid lines left out, and fit k-means on the valid ones.
-
-    The parsed lines are cached while the counts and the fit's iterations read them.
+    """Parse, count the invalid lines left out, and fit k-means on the valid ones; returns
+    the centres and the counts. The parsed lines are cached while they are read repeatedly.
     """
     parsed = parse_numeric(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = {bool(r["valid"]): int(r["n"]) for r in parsed.groupBy("valid").agg(F.count(F.lit(1)).alias("n")).collect()}
         log.info("numeric lines: %d valid, %d left out as invalid", counts.get(True, 0), counts.get(False, 0))
-        model = clustering.fit_kmeans(parsed.where("valid").select(F.col("numbers").alias("features")), k=k, seed=seed)
+        centres = clustering.kmeans_centres(parsed.where("valid").select(F.col("numbers").alias("features")), k=k, seed=seed)
     finally:
         parsed.unpersist()
-    return model, counts
+    return centres, counts
 
 
 def kmeans_breath_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """k-means (k = 3) on valid numeric lines: one row per cluster with size, centre, the
     row count and the cost (sum of squared distances to the nearest centre)."""
     lines = lines_of(spark, folder)
-    model, _ = fit_numeric_kmeans(lines)
-    centres = clustering.centres_of(model)
+    centres, _ = fit_numeric_kmeans(lines)
     return clustering.cluster_report(clustering.assign(numeric_vectors(lines), centres), centres)
 
 
 def kmeans_assignments(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid line's nearest centre of a k = 3 fit and its squared distance."""
     lines = lines_of(spark, folder)
-    model, _ = fit_numeric_kmeans(lines)
-    return clustering.assign(numeric_vectors(lines), clustering.centres_of(model)).select(
+    centres, _ = fit_numeric_kmeans(lines)
+    return clustering.assign(numeric_vectors(lines), centres).select(
         "line_id", "cluster", "distance"
     )

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import bayes, clustering
@@ -12,10 +13,8 @@ from quarry.operators.splits import random_split
 from quarry.plans import bitmaps, breath_models, libsvm, numeric
 
 
-def test_kmeans_laws(spark, sf001):
-    report = numeric.kmeans_breath_clusters(spark, sf001).collect()
+def check_kmeans_laws(report, pts):
     assert 1 <= len(report) <= 3
-    pts = [r["features"] for r in numeric.numeric_csv_vectors(spark, sf001).collect()]
     x = np.array(pts)
     assert sum(r["size"] for r in report) == report[0]["rows"] == len(pts)
     centres = {r["cluster"]: np.array(r["centre"]) for r in report}
@@ -30,6 +29,25 @@ def test_kmeans_laws(spark, sf001):
         assert np.all(np.abs(members.mean(axis=0) - centres[r["cluster"]]) <= 0.001 * span + 1e-9)
 
 
+@pytest.mark.parametrize("folder_fixture", ["sf001", "odd"])
+def test_kmeans_laws(spark, request, folder_fixture):
+    folder = request.getfixturevalue(folder_fixture)
+    report = numeric.kmeans_breath_clusters(spark, folder).collect()
+    pts = [r["features"] for r in numeric.numeric_csv_vectors(spark, folder).collect()]
+    check_kmeans_laws(report, pts)
+
+
+def test_kmeans_encoded_records_laws(spark, sf0001):
+    from quarry.operators import breath
+    from quarry.plans.breath import lines_of
+
+    report = breath_models.kmeans_encoded_records(spark, sf0001).collect()
+    coded = breath.numeric_records(breath.record_codes(lines_of(spark, sf0001)))
+    cols = ["gender", "reason", "day_type", "time_band", "reading_value", "age_band"]
+    pts = [[float(r[c]) for c in cols] for r in coded.select(*cols).collect()]
+    check_kmeans_laws(report, pts)
+
+
 def test_kmeans_assignments_are_nearest(spark, sf0001):
     got = numeric.kmeans_assignments(spark, sf0001)
     assert got.count() == numeric.numeric_csv_vectors(spark, sf0001).count()
