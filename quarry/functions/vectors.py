@@ -32,9 +32,3 @@ def increasing(arr: Column) -> Column:
     """True when every element of ``arr`` is larger than the one before it."""
     n = F.greatest(F.size(arr) - 1, F.lit(0))
     return F.forall(F.zip_with(F.slice(arr, 2, n), F.slice(arr, 1, n), lambda a, b: a > b), lambda ok: ok)
-
-
-def tail_start(width: Column | int, n: int) -> Column:
-    """0-based start of the last ``n`` positions of a ``width``-long vector (0 when shorter)."""
-    w = F.lit(width) if isinstance(width, int) else width
-    return F.greatest(w - F.lit(n), F.lit(0))

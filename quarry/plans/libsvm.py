@@ -51,13 +51,13 @@ def libsvm_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def libsvm_tail_features(spark: SparkSession, folder: str) -> DataFrame:
     """The last 150 positions of each point's dense vector (all D when D < 150)."""
     pts, width = points_and_width(spark, folder)
-    return pts.select("line_id", "label", svm.tail_features(pts, width, TAIL).alias("features"))
+    return pts.select("line_id", "label", svm.tail_features(width, TAIL).alias("features"))
 
 
 def libsvm_dense_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid point as a dense vector of the data's full width, zeros included."""
     pts, width = points_and_width(spark, folder)
-    return pts.select("line_id", "label", svm.dense_features(pts, width).alias("features"))
+    return pts.select("line_id", "label", svm.dense_features(width).alias("features"))
 
 
 def libsvm_label_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +87,7 @@ def libsvm_scan_report(spark: SparkSession, folder: str) -> DataFrame:
 def libsvm_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Up to ten parsed points with their last 150 features."""
     pts, width = points_and_width(spark, folder)
-    return pts.limit(10).select("line_id", "label", svm.tail_features(pts, width, TAIL).alias("features"))
+    return pts.limit(10).select("line_id", "label", svm.tail_features(width, TAIL).alias("features"))
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +106,7 @@ def tail_points(spark: SparkSession, folder: str) -> DataFrame:
     """Valid points without negative values: line_id, label, tail features."""
     pts, width = points_and_width(spark, folder)
     kept = pts.where(~svm.has_negative(F.col("values")))
-    return kept.select("line_id", "label", svm.tail_features(kept, width, TAIL).alias("features"))
+    return kept.select("line_id", "label", svm.tail_features(width, TAIL).alias("features"))
 
 
 def _hash_split_fit(spark: SparkSession, folder: str) -> tuple[bayes.NaiveBayesFit, DataFrame]:
@@ -150,7 +150,7 @@ def naive_bayes_libsvm(spark: SparkSession, folder: str) -> DataFrame:
 def perceptron_libsvm_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Perceptron D-5-5-(largest label + 1) on full-width points, 60/40 random split (seed 1234)."""
     pts, width = points_and_width(spark, folder)
-    dense = pts.select("line_id", "label", svm.dense_features(pts, width).alias("features"))
+    dense = pts.select("line_id", "label", svm.dense_features(width).alias("features"))
     with persisted(random_split(dense, (0.6, 0.4), 1234)) as split:
         classes = int(split.agg(F.max("label")).first()[0]) + 1
         model = neural.fit_perceptron(split.where(F.col("split") == TRAIN), [width, 5, 5, classes])

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import with_computed
 from quarry.functions.numbers import DECIMAL, DECIMAL_FULL, finite_double
-from quarry.functions.vectors import dense_range, increasing, tail_start
+from quarry.functions.vectors import dense_range, increasing
 
 SKIPPED, VALID, INVALID = "skipped", "valid", "invalid"
 _ENTRY_FULL = r"\A[0-9]+:" + DECIMAL + r"\z"
@@ -76,12 +76,12 @@ def data_width(points: DataFrame) -> int | None:
     return None if row is None or row["d"] is None else int(row["d"])
 
 
-def dense_features(points: DataFrame, width: int) -> Column:
+def dense_features(width: int) -> Column:
     """All ``width`` positions of each point as a dense array, zeros included."""
     return dense_range(F.col("indices"), F.col("values"), 0, width)
 
 
-def tail_features(points: DataFrame, width: int, n: int = 150) -> Column:
+def tail_features(width: int, n: int = 150) -> Column:
     """Positions ``width - n + 1`` to ``width`` of each point (all of them when shorter)."""
     start = max(width - n, 0)
     return dense_range(F.col("indices"), F.col("values"), start, width - start)
@@ -109,7 +109,6 @@ __all__ = [
     "data_width",
     "dense_features",
     "tail_features",
-    "tail_start",
     "has_negative",
     "read_libsvm",
 ]

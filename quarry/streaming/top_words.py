@@ -96,8 +96,9 @@ def flush_open_batches(query: StreamingQuery, source: DataFrame, sink: str, k: i
     that reaches the Parquet scan) and written to their own partitions, as a closing
     watermark would.
     """
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
+    marks = [(p.get("eventTime") or {}).get("watermark") for p in (query.recentProgress or [])]
+    marks = [m for m in marks if m]
+    mark = max(marks) if marks else None
     start = None
     if mark:
         ts = datetime.fromisoformat(mark.replace("Z", "+00:00"))

@@ -40,7 +40,7 @@ def test_spark_libsvm_reader_agrees_with_the_line_parser(spark):
         fh.write("\n".join(lines) + "\n")
     read = svm.read_libsvm(spark, folder, num_features=4).orderBy("label").collect()
     parsed = svm.valid_points(svm.parse_libsvm(read_text_lines(spark, folder)))
-    dense = parsed.select("label", svm.dense_features(parsed, 4).alias("d")).orderBy("label").collect()
+    dense = parsed.select("label", svm.dense_features(4).alias("d")).orderBy("label").collect()
     assert [r["label"] for r in read] == [r["label"] for r in dense]
     assert [list(r["features"].toArray()) for r in read] == [r["d"] for r in dense]
     assert parsed.where(F.col("status") != "valid").count() == 0

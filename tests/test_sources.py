@@ -34,12 +34,12 @@ def test_libsvm_statuses_and_values(spark):
     assert parsed[2]["label"] == 1.0 and parsed[2]["indices"] == [2, 5] and parsed[2]["values"] == [2.0, 1.0]
     pts = svm.valid_points(svm.parse_libsvm(lines(spark, rows)))
     assert svm.data_width(pts) == 5
-    dense = {r["line_id"]: r["d"] for r in pts.select("line_id", svm.dense_features(pts, 5).alias("d")).collect()}
+    dense = {r["line_id"]: r["d"] for r in pts.select("line_id", svm.dense_features(5).alias("d")).collect()}
     assert dense[0] == [0.5, 0.0, 2.0, 0.0, 0.0]
     assert dense[1] == [0.0, -1.0, 0.0, 1.0, 0.0]
-    tail = {r["line_id"]: r["d"] for r in pts.select("line_id", svm.tail_features(pts, 5, 2).alias("d")).collect()}
+    tail = {r["line_id"]: r["d"] for r in pts.select("line_id", svm.tail_features(5, 2).alias("d")).collect()}
     assert tail[0] == [0.0, 0.0] and tail[2] == [0.0, 1.0]
-    short = {r["line_id"]: r["d"] for r in pts.select("line_id", svm.tail_features(pts, 5, 150).alias("d")).collect()}
+    short = {r["line_id"]: r["d"] for r in pts.select("line_id", svm.tail_features(5, 150).alias("d")).collect()}
     assert short[0] == dense[0]
 
 
