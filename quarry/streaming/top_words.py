@@ -49,17 +49,19 @@ def socket_lines(spark: SparkSession, host: str = "localhost", port: int = 17000
 
 
 def folder_lines(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Lines of new text files appearing in ``path``, stamped with the file's modification time."""
-    reader = spark.readStream.format("text")
+    """Lines of new text files appearing under ``path`` (sub-folders included), split at
+    ``\n`` only and stamped with the file's modification time."""
+    reader = spark.readStream.format("text").option("recursiveFileLookup", True).option("lineSep", "\n")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(path).select("value", F.col("_metadata.file_modification_time").alias("received_at"))
 
 
 def _write_top(top: DataFrame, sink: str) -> None:
-    """Overwrite the output partition of each batch present in ``top``."""
+    """Overwrite the output partition of each batch present in ``top``, keyed by the
+    batch start in epoch seconds (independent of the session time zone)."""
     (
-        top.withColumn(KEY, F.date_format("batch_start", "yyyyMMddHHmmss"))
+        top.withColumn(KEY, F.unix_seconds("batch_start"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(KEY)
@@ -104,6 +106,7 @@ def flush_open_batches(query: StreamingQuery, source: DataFrame, sink: str, k: i
         ts = datetime.fromisoformat(mark.replace("Z", "+00:00"))
         epoch = int(ts.timestamp())
         start = datetime.fromtimestamp(epoch - epoch % seconds, tz=timezone.utc)
+    log.info("closing batches from %s (watermark %s)", start, mark)
     open_rows = source if start is None else source.where(F.col(time_col) >= F.lit(start))
     top = batch_top_words(open_rows, k, time_col, seconds)
     _write_top(top, sink)
