@@ -161,3 +161,25 @@ def test_feature_vector_width(spark, sf0001):
     width = sum(rows.select(c).distinct().count() + 1 for c in breath_models.FEATURE_COLUMNS)
     got = breath_models.breath_feature_vectors(spark, sf0001).collect()
     assert len(got) == rows.count() and all(len(r["features"]) == width for r in got)
+
+
+def test_forest_tuning_marks_the_best_mean(spark, sf0001):
+    rows = breath_models.forest_tuning_breath(spark, sf0001).collect()
+    assert [r["num_trees"] for r in rows] == [3, 5, 10]
+    best = [r for r in rows if r["best"]]
+    assert len(best) == 1
+    top = max(r["mean_f1"] for r in rows)
+    assert best[0]["mean_f1"] == top
+    assert best[0]["num_trees"] == min(r["num_trees"] for r in rows if r["mean_f1"] == top)
+    assert all((r["test_f1"] is None) != r["best"] for r in rows)
+
+
+def test_forest_predictions_cover_every_reason_index(spark, sf0001):
+    rows = breath_models.forest_predictions(spark, sf0001).collect()
+    reasons = breath_models.category_rows(spark, sf0001).select("reason_raw").distinct().count()
+    test_rows = breath_models.labelled_rows(spark, sf0001).where("split = 'test'").count()
+    assert len(rows) == test_rows
+    for r in rows:
+        assert len(r["probability"]) == reasons + 1
+        assert math.isclose(sum(r["probability"]), 1.0, rel_tol=1e-9)
+        assert r["prediction"] == float(np.argmax(r["probability"]))
