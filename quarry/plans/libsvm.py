@@ -169,3 +169,13 @@ def naive_bayes_confusion(spark: SparkSession, folder: str) -> DataFrame:
 
     conf = confusion(naive_bayes_predictions(spark, folder))
     return conf.select(F.col("actual").alias("label"), F.col("predicted").alias("prediction"), F.col("n").alias("rows"))
+
+
+def libsvm_feature_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per label and feature index: points using the index and the sum of its values, to
+    see which indices separate the classes before choosing how many features to keep."""
+    pts = svm.valid_points(parsed_lines(spark, folder))
+    entries = pts.select("label", F.inline(F.arrays_zip(F.col("indices").alias("index"), F.col("values").alias("value"))))
+    return entries.groupBy("label", "index").agg(
+        F.count(F.lit(1)).alias("points"), F.sum("value").alias("total")
+    )
