@@ -13,52 +13,53 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import with_computed
-from quarry.functions.numbers import DECIMAL, DECIMAL_FULL, finite_double
-from quarry.functions.vectors import dense_range, increasing
+from quarry.functions.numbers import DECIMAL, DECIMAL_FULL
+from quarry.functions.vectors import dense_range
 
 SKIPPED, VALID, INVALID = "skipped", "valid", "invalid"
-_ENTRY_FULL = r"\A[0-9]+:" + DECIMAL + r"\z"
+# A whole line: a decimal label, then space-separated index:value entries.
+_LINE_FULL = r"\A" + DECIMAL + r"(?: +[0-9]+:" + DECIMAL + r")*\z"
 
 
 def parse_libsvm(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Add ``status``, ``label``, ``indices`` (array<int>) and ``values`` (array<double>).
 
     ``status`` is ``skipped``, ``valid`` or ``invalid``; the parsed columns are null unless
-    the line is valid.
+    the line is valid. One regular expression checks the whole line's shape; indices and
+    values are then extracted and cast as arrays, and the remaining rules (positive,
+    strictly increasing indices; finite numbers) use array functions, so no per-entry
+    lambda or regex runs.
     """
     text = F.regexp_replace(F.col(value_col), r"\A\s+|\s+\z", "")
-    tokens = F.split(text, " +", -1)
-    label_tok = F.get(tokens, 0)
-    skipped = (text == F.lit("")) | text.startswith("#")
-    entries = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    idx = F.col("_idx")
-    vals = F.col("_vals")
-    label = finite_double(F.col("_label_tok"))
-    valid = (
-        label.isNotNull()
-        & F.forall(F.col("_entries"), lambda e: e.rlike(_ENTRY_FULL))
-        & F.forall(idx, lambda i: i.isNotNull() & (i > 0))
-        & F.forall(vals, lambda v: v.isNotNull())
-        & increasing(F.col("_idx"))
-    )
-    status = F.when(F.col("_blank"), F.lit(SKIPPED)).when(valid, F.lit(VALID)).otherwise(F.lit(INVALID))
-    staged = with_computed(
-        lines,
-        _entries=entries,
-        _label_tok=label_tok,
-        _blank=skipped,
-    )
+    staged = with_computed(lines, _text=text)
+    t = F.col("_text")
     staged = with_computed(
         staged,
-        _idx=F.transform("_entries", lambda e: F.substring_index(e, ":", 1).try_cast("int")),
-        _vals=F.transform("_entries", lambda e: finite_double(F.substring_index(e, ":", -1))),
+        _blank=(t == F.lit("")) | t.startswith("#"),
+        _shape=t.rlike(_LINE_FULL),
+        _label=F.substring_index(t, " ", 1).try_cast("double"),
+        _idx=F.regexp_extract_all(t, F.lit(r"(?<= )([0-9]+):"), 1).try_cast("array<int>"),
+        _vals=F.regexp_extract_all(t, F.lit(r":(\S+)"), 1).try_cast("array<double>"),
+    )
+    idx, vals, label = F.col("_idx"), F.col("_vals"), F.col("_label")
+    inf = F.lit(float("inf"))
+    valid = (
+        F.col("_shape")
+        & (F.abs(label) < inf)
+        & (F.size(F.array_compact(idx)) == F.size(idx))
+        & F.coalesce(F.array_min(idx) > 0, F.lit(True))
+        & (F.array_sort(F.array_distinct(idx)) == idx)
+        & ~F.array_contains(vals, inf)
+        & ~F.array_contains(vals, -inf)
     )
+    status = F.when(F.col("_blank"), F.lit(SKIPPED)).when(valid, F.lit(VALID)).otherwise(F.lit(INVALID))
+    is_valid = F.col("status") == VALID
     return (
         with_computed(staged, status=status)
-        .withColumn("label", F.when(F.col("status") == VALID, label))
-        .withColumn("indices", F.when(F.col("status") == VALID, idx))
-        .withColumn("values", F.when(F.col("status") == VALID, vals))
-        .drop("_entries", "_label_tok", "_blank", "_idx", "_vals")
+        .withColumn("label", F.when(is_valid, F.when(label == 0.0, F.lit(0.0)).otherwise(label)))
+        .withColumn("indices", F.when(is_valid, idx))
+        .withColumn("values", F.when(is_valid, F.transform(vals, lambda v: F.when(v == 0.0, F.lit(0.0)).otherwise(v))))
+        .drop("_text", "_blank", "_shape", "_label", "_idx", "_vals")
     )
 
 
