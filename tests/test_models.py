@@ -183,3 +183,19 @@ def test_forest_predictions_cover_every_reason_index(spark, sf0001):
         assert len(r["probability"]) == reasons + 1
         assert math.isclose(sum(r["probability"]), 1.0, rel_tol=1e-9)
         assert r["prediction"] == float(np.argmax(r["probability"]))
+
+
+def test_tuned_forest_beats_majority(spark, sf001):
+    from quarry.operators.metrics import majority_f1
+
+    rows = breath_models.forest_tuning_breath(spark, sf001).collect()
+    best = next(r for r in rows if r["best"])
+    labelled = breath_models.labelled_rows(spark, sf001)
+    baseline = majority_f1(labelled.where("split = 'train'"), labelled.where("split = 'test'"))
+    assert best["test_f1"] >= baseline + 0.05
+
+
+def test_naive_bayes_encoded_records_quality(spark, sf001):
+    r = breath_models.naive_bayes_encoded_records(spark, sf001).first()
+    assert r["accuracy_percent"] >= 50
+    assert r["train_rows"] > r["test_rows"] > 0
