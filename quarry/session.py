@@ -44,3 +44,14 @@ def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK)
         yield cached
     finally:
         cached.unpersist()
+
+
+def right_sized(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
+    """``df`` with at most one partition per ``rows_per_partition`` rows.
+
+    Iterative fits run one small job per iteration; tiny partitions make that job mostly
+    scheduling. Coalescing never adds partitions, so large inputs keep their parallelism.
+    """
+    rows = df.count()
+    wanted = max(1, -(-rows // rows_per_partition))
+    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df
