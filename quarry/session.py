@@ -19,15 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 def work_root(spark: SparkSession) -> str:
     """The shared working folder of this session (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on a shared file system")
-        root = tempfile.mkdtemp(prefix="quarry-work-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        # The setting is fixed once the context starts, so only the context's folder is set.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-work-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
