@@ -199,3 +199,18 @@ def test_naive_bayes_encoded_records_quality(spark, sf001):
     r = breath_models.naive_bayes_encoded_records(spark, sf001).first()
     assert r["accuracy_percent"] >= 50
     assert r["train_rows"] > r["test_rows"] > 0
+
+
+def test_forest_feature_importances_name_every_slot(spark, sf0001):
+    out = breath_models.forest_feature_importances(spark, sf0001).collect()
+    rows = breath_models.category_rows(spark, sf0001)
+    assert [r["slot"] for r in out] == list(range(len(out)))
+    assert math.isclose(sum(r["importance"] for r in out), 1.0, rel_tol=1e-9)
+    assert all(r["importance"] >= 0 for r in out)
+    for field in breath_models.FEATURE_COLUMNS:
+        mine = [r for r in out if r["field"] == field]
+        # every distinct raw value is a category slot, followed by the field's index slot
+        values = {r[0] for r in rows.select(field).distinct().collect()}
+        assert {r["value"] for r in mine if r["kind"] == "category"} == values
+        assert mine[-1]["kind"] == "index" and mine[-1]["value"] is None
+        assert sum(r["kind"] == "index" for r in mine) == 1
