@@ -129,6 +129,18 @@ def test_perceptron_predictions_are_distributions(spark, sf0001):
         assert r["prediction"] == int(np.argmax(r["probability"]))
 
 
+def test_perceptron_confusion_adds_up_to_accuracy(spark, sf0001):
+    cells = bitmaps.perceptron_confusion(spark, sf0001).collect()
+    summary = bitmaps.perceptron_bitmaps(spark, sf0001).first()
+    shapes = set(bitmaps.SHAPES)
+    assert all(r["shape"] in shapes and r["predicted_shape"] in shapes and r["files"] > 0 for r in cells)
+    assert len({(r["shape"], r["predicted_shape"]) for r in cells}) == len(cells)
+    total = sum(r["files"] for r in cells)
+    assert total == summary["test_files"]
+    right = sum(r["files"] for r in cells if r["shape"] == r["predicted_shape"])
+    assert math.isclose(right / total, summary["accuracy"], rel_tol=1e-12)
+
+
 def test_perceptron_libsvm_holdout_quality(spark, sf001):
     r = libsvm.perceptron_libsvm_holdout(spark, sf001).first()
     pts = libsvm.libsvm_label_counts(spark, sf001).collect()
