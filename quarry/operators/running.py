@@ -7,19 +7,29 @@ in batch order and keeps its shard top ``k`` (ties broken by word), emitting it
 changes. The overall top ``k`` of a batch is the top ``k`` of the shard lists in force at that
 batch. Work per shard is its share of (batch, word) pairs; a word holding a third of all
 tokens adds one pair per batch, not one row per token.
+
+The merge never spells out every shard's list for every batch (shards times the output).
+The batch timeline is cut into ranges at quantiles of the batches; each range receives the
+lists in force at its start (at most one per shard) and the list changes inside it, and
+replays them in batch order, keeping the candidates sorted and emitting the top ``k`` for
+every batch that has rows. Its input is at most shards x k carried rows plus its own share
+of changes and batches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import bisect
+
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.words import BATCH_SECONDS, batch_word_counts, top_per_group
+from quarry.operators.words import BATCH_SECONDS, batch_word_counts
+from quarry.session import work_root
 
-_EMIT_SCHEMA = "bidx bigint, until bigint, word string, count bigint"
+_TOP_SCHEMA = "bidx bigint, word string, count bigint"
 
 
 def _shard_top(k: int):
@@ -41,38 +51,100 @@ def _shard_top(k: int):
                     out_b.append(int(bidx))
                     out_w.append(w)
                     out_c.append(c)
-        # Each emitted list is in force until the batch before the shard's next change.
-        starts = sorted(set(out_b))
-        nxt = {b: (starts[i + 1] - 1 if i + 1 < len(starts) else None) for i, b in enumerate(starts)}
-        return pd.DataFrame(
-            {"bidx": out_b, "until": pd.array([nxt[b] for b in out_b], dtype="Int64"), "word": out_w, "count": out_c},
-            columns=["bidx", "until", "word", "count"],
-        )
+        return pd.DataFrame({"shard": [int(key[0])] * len(out_b), "bidx": out_b, "word": out_w, "count": out_c},
+                            columns=["shard", "bidx", "word", "count"])
 
     return replay
 
 
+def _sweep_top(k: int):
+    """Replay one time range: list changes (``kind`` 0, carried-in ones first by their
+    earlier batch) replace their shard's list; every batch marker (``kind`` 1) emits the
+    top ``k`` of all current lists. Candidates stay sorted by (-count, word)."""
+
+    def sweep(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(["bidx", "kind", "shard"], kind="stable")
+        lists: dict[int, list[tuple[int, str]]] = {}
+        order: list[tuple[int, str]] = []
+        out_b, out_w, out_c = [], [], []
+        cols = [pdf[c].tolist() for c in ("bidx", "kind", "shard", "word", "count")]
+        i, n = 0, len(pdf)
+        while i < n:
+            b, kind, shard = cols[0][i], cols[1][i], cols[2][i]
+            j = i
+            while j < n and cols[0][j] == b and cols[1][j] == kind and cols[2][j] == shard:
+                j += 1
+            if kind == 0:
+                for entry in lists.get(shard, []):
+                    del order[bisect.bisect_left(order, entry)]
+                new = [(-int(cols[4][t]), cols[3][t]) for t in range(i, j)]
+                for entry in new:
+                    bisect.insort(order, entry)
+                lists[shard] = new
+            else:
+                for neg, w in order[:k]:
+                    out_b.append(int(b))
+                    out_w.append(w)
+                    out_c.append(-neg)
+            i = j
+        return pd.DataFrame({"bidx": out_b, "word": out_w, "count": out_c}, columns=["bidx", "word", "count"])
+
+    return sweep
+
+
+def _range_of(bidx, bounds: list[int]):
+    """0-based range of a batch: how many range starts (after the first range) it reaches."""
+    if not bounds:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*[F.lit(int(x)) for x in bounds]), lambda x: x <= bidx))
+
+
 def running_top_words(lines: DataFrame, k: int = 10, time_col: str = "received_at",
-                      seconds: int = BATCH_SECONDS, shards: int | None = None) -> DataFrame:
+                      seconds: int = BATCH_SECONDS, shards: int | None = None,
+                      ranges: int | None = None) -> DataFrame:
     """``batch_start``, ``word``, ``count``: the ``k`` most frequent words over all rows whose
     batch is at or before each batch that has rows (ties filled in word order)."""
     spark = lines.sparkSession
     n = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    r = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     step = seconds * 1_000_000
     counts = batch_word_counts(lines, time_col, seconds).select(
         F.floor(F.unix_micros("batch_start") / F.lit(step)).cast("bigint").alias("bidx"), "word", "count"
     )
     sharded = counts.withColumn("shard", F.pmod(F.xxhash64("word"), F.lit(n)).cast("int"))
-    emitted = sharded.groupBy("shard").applyInPandas(_shard_top(k), schema=_EMIT_SCHEMA)
+    emitted = sharded.groupBy("shard").applyInPandas(_shard_top(k), schema="shard int, " + _TOP_SCHEMA)
     batches = lines.select(
         F.floor(F.unix_micros(time_col) / F.lit(step)).cast("bigint").alias("bidx")
     ).distinct()
-    last = batches.agg(F.max("bidx")).first()[0]
-    if last is None:
+    fractions = [i / r for i in range(1, r)]
+    stats = batches.agg(
+        F.min("bidx").alias("first"),
+        (F.percentile_approx("bidx", fractions, 10_000) if fractions else F.array()).alias("cuts"),
+    ).first()
+    if stats["first"] is None:
         return spark.createDataFrame([], "batch_start timestamp, word string, count bigint")
-    in_force = emitted.select(
-        F.explode(F.sequence("bidx", F.coalesce(F.col("until"), F.lit(int(last))))).alias("bidx"), "word", "count"
+    bounds = sorted(set(int(x) for x in stats["cuts"] if x > stats["first"]))
+    last_range = len(bounds)
+
+    # The shard replays feed three branches below; write them once to the shared checkpoint
+    # folder so they run once and a lost executor does not repeat them.
+    work_root(spark)
+    changes = emitted.withColumn("q", _range_of(F.col("bidx"), bounds)).checkpoint(eager=True)
+    # The last change of each shard within each range is in force at the start of the
+    # following ranges, up to and including the range of the shard's next change.
+    last = changes.groupBy("shard", "q").agg(F.max("bidx").alias("bidx"))
+    spans = last.withColumn(
+        "until_q", F.coalesce(F.lead("q").over(Window.partitionBy("shard").orderBy("q")), F.lit(last_range))
+    ).where(F.col("q") < F.col("until_q"))
+    carried_to = spans.select("shard", "bidx", F.explode(F.sequence(F.col("q") + 1, "until_q")).alias("to_q"))
+    carried = changes.join(carried_to, ["shard", "bidx"]).select(
+        F.col("to_q").alias("q"), F.lit(0).alias("kind"), "shard", "bidx", "word", "count"
+    )
+    inside = changes.select("q", F.lit(0).alias("kind"), "shard", "bidx", "word", "count")
+    markers = batches.select(
+        _range_of(F.col("bidx"), bounds).alias("q"), F.lit(1).alias("kind"), F.lit(-1).alias("shard"), "bidx",
+        F.lit(None).cast("string").alias("word"), F.lit(None).cast("bigint").alias("count"),
     )
-    kept = in_force.join(batches, "bidx", "left_semi")
-    top = top_per_group(kept.withColumnRenamed("bidx", "b"), "b", k)
-    return top.select(F.timestamp_micros(F.col("b") * F.lit(step)).alias("batch_start"), "word", "count")
+    events = carried.unionByName(inside).unionByName(markers)
+    top = events.groupBy("q").applyInPandas(_sweep_top(k), schema=_TOP_SCHEMA)
+    return top.select(F.timestamp_micros(F.col("bidx") * F.lit(step)).alias("batch_start"), "word", "count")

@@ -2,6 +2,9 @@
 
 import datetime as dt
 import os
+import random
+
+import pytest
 
 from quarry.session import new_path
 from quarry.streaming import top_words as st
@@ -75,3 +78,34 @@ def test_running_top_words_match_brute_force(spark):
     assert sorted(got[2]) == [("a", 1), ("b", 2)]
     assert sorted(got[3]) == [("a", 2), ("c", 3)]
     assert sorted(got[4]) == [("a", 2), ("c", 3)]
+
+
+@pytest.mark.parametrize("shards,ranges", [(1, 1), (3, 2), (4, 7), (2, 40)])
+def test_running_top_words_any_shards_and_ranges(spark, shards, ranges):
+    from collections import Counter
+
+    from quarry.operators.running import running_top_words
+
+    rng = random.Random(7 + shards * 10 + ranges)
+    t0 = dt.datetime(2026, 3, 2, 8, 0, 0)
+    # Made-up lines: 30 batches with gaps, one hot word, few distinct words so ties are common.
+    vocab = ["hot", "a", "b", "c", "d", "e", "f", "g"]
+    rows, line_id = [], 0
+    for b in sorted(rng.sample(range(60), 30)):
+        for _ in range(rng.randint(1, 4)):
+            words = ["hot"] * rng.randint(0, 3) + rng.choices(vocab[1:], k=rng.randint(0, 4))
+            rng.shuffle(words)
+            rows.append((line_id, t0 + dt.timedelta(seconds=10 * b + rng.randint(0, 9)), " ".join(words)))
+            line_id += 1
+    df = spark.createDataFrame(rows, "line_id bigint, received_at timestamp, value string")
+    k = 3
+    want, running = {}, Counter()
+    for b in sorted({int((ts - t0).total_seconds()) // 10 for _, ts, _ in rows}):
+        for _, ts, text in rows:
+            if int((ts - t0).total_seconds()) // 10 == b:
+                running.update([w for w in text.split(" ")] if text else [""])
+        want[b] = sorted(sorted(running.items(), key=lambda wc: (-wc[1], wc[0]))[:k])
+    got = {}
+    for r in running_top_words(df, k=k, shards=shards, ranges=ranges).collect():
+        got.setdefault(int((r["batch_start"] - t0).total_seconds()) // 10, []).append((r["word"], r["count"]))
+    assert {b: sorted(v) for b, v in got.items()} == want
