@@ -14,6 +14,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -159,6 +160,22 @@ def socket_top_words(spark: SparkSession, host: str, port: int, sink: str, check
     return start_folder_top_words(socket_lines(spark, host, port).select("value"), sink, checkpoint, k, seconds)
 
 
+def _previous_top(spark: SparkSession, sink: str, epoch_id: int) -> DataFrame | None:
+    """The list written by micro-batch ``epoch_id - 1``, read from its own folder.
+
+    Micro-batch ids are consecutive, also across restarts from the checkpoint, so the
+    previous list is found without listing the sink, which grows with the stream's age. A
+    batch writes no folder only while the top is still empty, so a missing folder means an
+    empty previous list.
+    """
+    if epoch_id == 0:
+        return None
+    try:
+        return spark.read.parquet(f"{sink}/batch_id={epoch_id - 1}").select("word", "count")
+    except AnalysisException:
+        return None
+
+
 def start_stream_running_top_words(lines: DataFrame, sink: str, checkpoint: str, k: int = 10,
                                    seconds: int = BATCH_SECONDS, trigger: dict | None = None) -> StreamingQuery:
     """After every micro-batch, the ``k`` most frequent words over everything received so far.
@@ -174,13 +191,8 @@ def start_stream_running_top_words(lines: DataFrame, sink: str, checkpoint: str,
 
     def emit(batch: DataFrame, epoch_id: int) -> None:
         candidates = batch.select("word", "count")
-        try:
-            done = spark.read.parquet(sink)
-            prior = done.where(F.col("batch_id") < epoch_id).agg(F.max("batch_id")).first()[0]
-        except Exception:
-            done, prior = None, None
-        if prior is not None:
-            previous = done.where(F.col("batch_id") == prior).select("word", "count")
+        previous = _previous_top(spark, sink, epoch_id)
+        if previous is not None:
             changed = candidates.select("word")
             candidates = candidates.unionByName(previous.join(changed, "word", "left_anti"))
         top = candidates.orderBy(F.desc("count"), F.asc("word")).limit(k).withColumn("batch_id", F.lit(epoch_id))
