@@ -62,6 +62,25 @@ def test_running_counts_survive_a_restart(spark):
     assert got == {"c": 4, "b": 3}
 
 
+def test_running_counts_after_a_batch_without_words(spark):
+    # Made-up deliveries: the first holds only spaces, so its top list is empty and unwritten.
+    t0 = dt.datetime(2026, 3, 2, 8, 0, 0)
+    src = new_path(spark, "test-running-empty-src")
+    sink, ckpt = new_path(spark, "test-running-empty-sink"), new_path(spark, "test-running-empty-ckpt")
+    schema = "line_id bigint, received_at timestamp, value string"
+    write_part(spark, src, [(1, t0, "   ")], "p1")
+    for part, rows in (("p2", [(2, t0, "x y y")]), ("p3", [(3, t0, "x z")])):
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(src)
+        st.start_stream_running_top_words(stream, sink, ckpt, k=2, trigger={"availableNow": True}).awaitTermination()
+        write_part(spark, src, rows, part)
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(src)
+    st.start_stream_running_top_words(stream, sink, ckpt, k=2, trigger={"availableNow": True}).awaitTermination()
+    out = spark.read.parquet(sink)
+    assert sorted(r["batch_id"] for r in out.select("batch_id").distinct().collect()) == [1, 2]
+    got = {r["word"]: r["count"] for r in out.where(out.batch_id == 2).collect()}
+    assert got == {"x": 2, "y": 2}
+
+
 def test_running_top_words_match_brute_force(spark):
     from quarry.operators.running import running_top_words
 
