@@ -3,90 +3,106 @@
 Counts only grow, so a word that is outside a set's top ``k`` and gets no new tokens stays
 outside it. Hence the top ``k`` after a batch is among the previous top ``k`` and the words
 seen in that batch. Words are hash-sharded; each shard replays its own (batch, word) counts
-in batch order and keeps its shard top ``k`` (ties broken by word), emitting it whenever it
-changes. The overall top ``k`` of a batch is the top ``k`` of the shard lists in force at that
-batch. Work per shard is its share of (batch, word) pairs; a word holding a third of all
-tokens adds one pair per batch, not one row per token.
-
-The merge never spells out every shard's list for every batch (shards times the output).
-The batch timeline is cut into ranges at quantiles of the batches; each range receives the
-lists in force at its start (at most one per shard) and the list changes inside it, and
-replays them in batch order, keeping the candidates sorted and emitting the top ``k`` for
-every batch that has rows. Its input is at most shards x k carried rows plus its own share
-of changes and batches.
+in batch order and keeps its shard top ``k`` (ties broken by word). The overall top ``k`` of
+a batch is the top ``k`` of the shard lists in force at that batch. Work per shard is its
+share of (batch, word) pairs; a word holding a third of all tokens adds one pair per batch,
+not one row per token.
+
+The batch timeline is cut into ranges at quantiles of the batches. A shard emits only what
+changes in its list (a word's new count, or its leaving), which is at most one row per
+(batch, word) pair it received, and a snapshot of its list at the start of every range
+(at most shards x ranges x k rows). Each range then replays its snapshots and changes in
+batch order, keeping the candidates sorted, and emits the top ``k`` for every batch that
+has rows. No shard list is copied to every batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import bisect
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.words import BATCH_SECONDS, batch_word_counts
-from quarry.session import work_root
 
 _TOP_SCHEMA = "bidx bigint, word string, count bigint"
+# kind 0: a word of a shard's list at the start of range q; kind 1: a word's new count in a
+# shard's list at batch bidx (null count: it left the list); kind 2: a batch with rows.
+_EVENT_SCHEMA = "q int, kind int, bidx bigint, word string, count bigint"
+
 
+def _shard_changes(k: int, bounds: list[int]):
+    """Replay one shard: the changes of its top ``k`` per batch, and its list at the start
+    of every range after the first (ranges start at ``bounds``)."""
 
-def _shard_top(k: int):
     def replay(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
         running: dict[str, int] = {}
-        top: list[tuple[str, int]] = []
-        out_b, out_w, out_c = [], [], []
+        top: dict[str, int] = {}
+        out: list[tuple] = []
+        snapped = 0
+
+        def snapshot_until(q: int) -> None:
+            nonlocal snapped
+            while snapped < q:
+                snapped += 1
+                start = bounds[snapped - 1]
+                out.extend((snapped, 0, start - 1, w, c) for w, c in top.items())
+
         pdf = pdf.sort_values("bidx", kind="stable")
         for bidx, grp in pdf.groupby("bidx", sort=True):
-            for w, c in zip(grp["word"].tolist(), grp["count"].tolist()):
+            b = int(bidx)
+            q = bisect.bisect_right(bounds, b)
+            snapshot_until(q)
+            words = grp["word"].tolist()
+            for w, c in zip(words, grp["count"].tolist()):
                 running[w] = running.get(w, 0) + int(c)
-            cand = {w: running[w] for w, _ in top}
-            for w in grp["word"].tolist():
+            cand = {w: running[w] for w in top}
+            for w in words:
                 cand[w] = running[w]
-            new_top = sorted(cand.items(), key=lambda wc: (-wc[1], wc[0]))[:k]
-            if new_top != top:
-                top = new_top
-                for w, c in top:
-                    out_b.append(int(bidx))
-                    out_w.append(w)
-                    out_c.append(c)
-        return pd.DataFrame({"shard": [int(key[0])] * len(out_b), "bidx": out_b, "word": out_w, "count": out_c},
-                            columns=["shard", "bidx", "word", "count"])
+            new_top = dict(sorted(cand.items(), key=lambda wc: (-wc[1], wc[0]))[:k])
+            out.extend((q, 1, b, w, None) for w in top if w not in new_top)
+            out.extend((q, 1, b, w, c) for w, c in new_top.items() if top.get(w) != c)
+            top = new_top
+        snapshot_until(len(bounds))
+        return pd.DataFrame(
+            {
+                "q": [r[0] for r in out],
+                "kind": [r[1] for r in out],
+                "bidx": [r[2] for r in out],
+                "word": [r[3] for r in out],
+                "count": pd.array([r[4] for r in out], dtype="Int64"),
+            },
+            columns=["q", "kind", "bidx", "word", "count"],
+        )
 
     return replay
 
 
 def _sweep_top(k: int):
-    """Replay one time range: list changes (``kind`` 0, carried-in ones first by their
-    earlier batch) replace their shard's list; every batch marker (``kind`` 1) emits the
-    top ``k`` of all current lists. Candidates stay sorted by (-count, word)."""
+    """Replay one range in batch order: snapshots and changes set a word's count in the
+    candidates (or remove it); every batch marker emits the top ``k`` candidates. Each word
+    belongs to one shard, so candidates are kept per word, sorted by (-count, word)."""
 
     def sweep(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["bidx", "kind", "shard"], kind="stable")
-        lists: dict[int, list[tuple[int, str]]] = {}
+        pdf = pdf.sort_values(["bidx", "kind"], kind="stable")
+        current: dict[str, int] = {}
         order: list[tuple[int, str]] = []
         out_b, out_w, out_c = [], [], []
-        cols = [pdf[c].tolist() for c in ("bidx", "kind", "shard", "word", "count")]
-        i, n = 0, len(pdf)
-        while i < n:
-            b, kind, shard = cols[0][i], cols[1][i], cols[2][i]
-            j = i
-            while j < n and cols[0][j] == b and cols[1][j] == kind and cols[2][j] == shard:
-                j += 1
-            if kind == 0:
-                for entry in lists.get(shard, []):
-                    del order[bisect.bisect_left(order, entry)]
-                new = [(-int(cols[4][t]), cols[3][t]) for t in range(i, j)]
-                for entry in new:
-                    bisect.insort(order, entry)
-                lists[shard] = new
-            else:
-                for neg, w in order[:k]:
+        for b, kind, w, c in zip(pdf["bidx"].tolist(), pdf["kind"].tolist(), pdf["word"].tolist(),
+                                 pdf["count"].tolist()):
+            if kind == 2:
+                for neg, word in order[:k]:
                     out_b.append(int(b))
-                    out_w.append(w)
+                    out_w.append(word)
                     out_c.append(-neg)
-            i = j
+                continue
+            old = current.pop(w, None)
+            if old is not None:
+                del order[bisect.bisect_left(order, (-old, w))]
+            if c is not None and not pd.isna(c):
+                current[w] = int(c)
+                bisect.insort(order, (-int(c), w))
         return pd.DataFrame({"bidx": out_b, "word": out_w, "count": out_c}, columns=["bidx", "word", "count"])
 
     return sweep
@@ -108,11 +124,6 @@ def running_top_words(lines: DataFrame, k: int = 10, time_col: str = "received_a
     n = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     r = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     step = seconds * 1_000_000
-    counts = batch_word_counts(lines, time_col, seconds).select(
-        F.floor(F.unix_micros("batch_start") / F.lit(step)).cast("bigint").alias("bidx"), "word", "count"
-    )
-    sharded = counts.withColumn("shard", F.pmod(F.xxhash64("word"), F.lit(n)).cast("int"))
-    emitted = sharded.groupBy("shard").applyInPandas(_shard_top(k), schema="shard int, " + _TOP_SCHEMA)
     batches = lines.select(
         F.floor(F.unix_micros(time_col) / F.lit(step)).cast("bigint").alias("bidx")
     ).distinct()
@@ -124,27 +135,15 @@ def running_top_words(lines: DataFrame, k: int = 10, time_col: str = "received_a
     if stats["first"] is None:
         return spark.createDataFrame([], "batch_start timestamp, word string, count bigint")
     bounds = sorted(set(int(x) for x in stats["cuts"] if x > stats["first"]))
-    last_range = len(bounds)
-
-    # The shard replays feed three branches below; write them once to the shared checkpoint
-    # folder so they run once and a lost executor does not repeat them.
-    work_root(spark)
-    changes = emitted.withColumn("q", _range_of(F.col("bidx"), bounds)).checkpoint(eager=True)
-    # The last change of each shard within each range is in force at the start of the
-    # following ranges, up to and including the range of the shard's next change.
-    last = changes.groupBy("shard", "q").agg(F.max("bidx").alias("bidx"))
-    spans = last.withColumn(
-        "until_q", F.coalesce(F.lead("q").over(Window.partitionBy("shard").orderBy("q")), F.lit(last_range))
-    ).where(F.col("q") < F.col("until_q"))
-    carried_to = spans.select("shard", "bidx", F.explode(F.sequence(F.col("q") + 1, "until_q")).alias("to_q"))
-    carried = changes.join(carried_to, ["shard", "bidx"]).select(
-        F.col("to_q").alias("q"), F.lit(0).alias("kind"), "shard", "bidx", "word", "count"
+
+    counts = batch_word_counts(lines, time_col, seconds).select(
+        F.floor(F.unix_micros("batch_start") / F.lit(step)).cast("bigint").alias("bidx"), "word", "count"
     )
-    inside = changes.select("q", F.lit(0).alias("kind"), "shard", "bidx", "word", "count")
+    sharded = counts.withColumn("shard", F.pmod(F.xxhash64("word"), F.lit(n)).cast("int"))
+    changes = sharded.groupBy("shard").applyInPandas(_shard_changes(k, bounds), schema=_EVENT_SCHEMA)
     markers = batches.select(
-        _range_of(F.col("bidx"), bounds).alias("q"), F.lit(1).alias("kind"), F.lit(-1).alias("shard"), "bidx",
+        _range_of(F.col("bidx"), bounds).alias("q"), F.lit(2).alias("kind"), "bidx",
         F.lit(None).cast("string").alias("word"), F.lit(None).cast("bigint").alias("count"),
     )
-    events = carried.unionByName(inside).unionByName(markers)
-    top = events.groupBy("q").applyInPandas(_sweep_top(k), schema=_TOP_SCHEMA)
+    top = changes.unionByName(markers).groupBy("q").applyInPandas(_sweep_top(k), schema=_TOP_SCHEMA)
     return top.select(F.timestamp_micros(F.col("bidx") * F.lit(step)).alias("batch_start"), "word", "count")
