@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from quarry.llm.store import id_and_text
-from quarry.llm.tokens import ChunkEncoder, slices
+from quarry.llm.tokens import encoder, slices
 
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -104,10 +104,9 @@ def pack(
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer)
         windows = Windows(length, open_windows, smallest_piece, TaskContext.get().partitionId() << 33)
         for batch in slices(batches):
-            flat, counts = encoder.encode(batch["text"], end_id)
+            flat, counts = encoder(tokenizer).encode(batch["text"], end_id)
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), np.split(flat, np.cumsum(counts)[:-1])):
                 windows.add(doc_id, ids)
                 if len(windows.rows) >= BATCH_PIECES:

@@ -1,13 +1,15 @@
 """Token ids stored by frequency rank in one to four bytes, with the lengths kept apart.
 
-Ids are replaced by their frequency rank, so the commonest 256 take one byte and nearly all
-others two. A block holds the bytes of many documents' ranks one after another (``data``)
-and, apart from them, two bits per id that say how many bytes it takes (``control``, four ids
-to a byte). Readers turn control bytes into lengths through a 256-row table and gather the
-values with numpy, without a loop over ids.
-
-A store is a folder with two Parquet tables: ``ranks`` (id, rank) and ``blocks``. Spark's
-writer commits whole tasks, so a lost executor leaves no partial block behind.
+Within a block of documents, ids are replaced by their frequency rank, so the commonest 256
+take one byte and nearly all others two. The block holds the bytes of all ranks one after
+another (``data``) and, apart from them, two bits per id that say how many bytes it takes
+(``control``, four ids to a byte). Readers turn control bytes into lengths through a 256-row
+table and gather the values with numpy, without a loop over ids.
+
+Every block carries its own rank table (``id_at_rank``), so texts are tokenized once, blocks
+can be read alone, and nothing passes through the driver but one count per writing task. The
+store is a Parquet folder: Spark commits whole tasks, so a lost executor leaves no partial
+block behind.
 """
 
 from __future__ import annotations
@@ -16,14 +18,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.store import id_and_text
-from quarry.llm.tokens import ChunkEncoder, slices
+from quarry.llm.tokens import encoder, slices
 
-BLOCKS = "part int, ids_before long, n_ids long, doc_ids binary, doc_lengths binary, control binary, data binary"
+BLOCKS = (
+    "part int, ids_before long, n_ids long, doc_ids binary, doc_lengths binary, "
+    "id_at_rank binary, control binary, data binary"
+)
+NO_ID = np.iinfo(np.int64).min  # stands for a null doc_id
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3).astype(np.int64) + 1
 
 
@@ -51,62 +58,39 @@ def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out
 
 
-def id_counts(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    """How often each token id occurs: one partial row per id and task, then a sum."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, total = ChunkEncoder(tokenizer), np.zeros(0, np.int64)
-        for batch in slices(batches):
-            own = np.bincount(encoder.encode(batch["text"], end_id)[0], minlength=len(total))
-            own[: len(total)] += total
-            total = own
-        ids = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(total[ids])], ["id", "n"])
-
-    partial = id_and_text(docs).mapInArrow(run, "id long, n long")
-    return partial.groupBy("id").agg(F.sum("n").alias("n"))
+def ranked(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids by falling frequency (ties: smaller first), and each id's place among them."""
+    counts = np.bincount(ids)
+    id_at_rank = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)].astype("<u4")
+    rank_of = np.zeros(len(counts), np.uint32)
+    rank_of[id_at_rank] = np.arange(len(id_at_rank), dtype=np.uint32)
+    return id_at_rank, rank_of[ids]
 
 
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) -> None:
     """Write the token store of ``docs`` to the new folder ``path``, in ascending doc_id order.
 
     ``end_id`` closes every document; a null or empty text is that id alone. Rows with a null
-    doc_id come first; repeated rows are written as often as they occur. The rank table has at
-    most one row per vocabulary entry and is the only thing gathered on the driver.
+    doc_id come first; repeated rows are written as often as they occur. An empty table gives an
+    empty store. Other columns are not read.
     """
-    spark = docs.sparkSession
-    ranked = id_counts(docs, tokenizer, end_id).withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.desc("n"), "id")) - 1
-    )
-    ranked.select("id", "rank").coalesce(1).write.parquet(f"{path}/ranks")
-    table = _rank_table(spark, path)
-    rank_of = np.zeros(int(table.max(initial=0)) + 1, np.uint32)
-    rank_of[table] = np.arange(len(table), dtype=np.uint32)
-    shared = spark.sparkContext.broadcast(rank_of)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = ChunkEncoder(tokenizer), TaskContext.get().partitionId(), 0
+        part, before = TaskContext.get().partitionId(), 0
         for batch in slices(batches):
-            flat, counts = encoder.encode(batch["text"], end_id)
-            control, data = encode_ranks(shared.value[flat])
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)
-            known = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
-            # A null id is written as the smallest integer, which is not used as an id.
-            ids = np.where(known, ids, np.iinfo(np.int64).min).astype("<i8")
-            row = [part, before, len(flat), ids.tobytes(), counts.astype("<i8").tobytes(), control, data]
+            flat, counts = encoder(tokenizer).encode(batch["text"], end_id)
+            id_at_rank, ranks = ranked(flat)
+            control, data = encode_ranks(ranks)
+            doc_ids = pc.fill_null(batch["doc_id"], NO_ID).to_numpy().astype("<i8")
+            arrays = [doc_ids, counts.astype("<i8"), id_at_rank]
+            row = [part, before, len(flat), *(a.tobytes() for a in arrays), control, data]
             before += len(flat)
-            types = [pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 4]
-            names = [x.split()[0] for x in BLOCKS.split(", ")]
+            types = [pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 5]
+            names = [column.split()[0] for column in BLOCKS.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
 
     ordered = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(run, BLOCKS).write.parquet(f"{path}/blocks")
-
-
-def _rank_table(spark: SparkSession, path: str) -> np.ndarray:
-    """The token id at each rank: at most one entry per vocabulary entry."""
-    rows = spark.read.parquet(f"{path}/ranks").orderBy("rank").select("id").toArrow()
-    return rows["id"].to_numpy().astype(np.uint32)
+    ordered.mapInArrow(run, BLOCKS).write.parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:
@@ -114,29 +98,23 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     ``ids`` are little-endian unsigned 32-bit.
     """
-    id_at = spark.sparkContext.broadcast(_rank_table(spark, path))
-    blocks = spark.read.schema(BLOCKS).parquet(f"{path}/blocks")
-    # One row per writing task.
+    blocks = spark.read.schema(BLOCKS).parquet(path)
     parts = sorted(blocks.groupBy("part").agg(F.sum("n_ids").alias("n")).collect())
     offsets = dict(zip((p for p, _ in parts), np.cumsum([0, *(n for _, n in parts)]).tolist()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in range(batch.num_rows):
-                b = {name: batch[name][row].as_py() for name in batch.schema.names}
-                ids = id_at.value[decode_ranks(b["control"], b["data"], b["n_ids"])].astype("<u4")
-                doc_ids = np.frombuffer(b["doc_ids"], "<i8")
-                lengths = np.frombuffer(b["doc_lengths"], "<i8")
+            for block in (batch.slice(i, 1).to_pylist()[0] for i in range(batch.num_rows)):
+                id_at_rank = np.frombuffer(block["id_at_rank"], "<u4")
+                ids = id_at_rank[decode_ranks(block["control"], block["data"], block["n_ids"])]
+                doc_ids = np.frombuffer(block["doc_ids"], "<i8")
+                lengths = np.frombuffer(block["doc_lengths"], "<i8")
                 ends = np.cumsum(lengths)
-                cells = pa.Array.from_buffers(
-                    pa.large_binary(),
-                    len(ends),
-                    [None, pa.py_buffer(np.concatenate([[0], ends * 4]).astype(np.int64)), pa.py_buffer(ids)],
-                )
+                borders = pa.py_buffer(np.concatenate([[0], ends * 4]).astype(np.int32))
                 out = [
-                    pa.array(doc_ids, mask=doc_ids == np.iinfo(np.int64).min),
-                    pa.array(ends - lengths + offsets[b["part"]] + b["ids_before"]),
-                    cells.cast(pa.binary()),
+                    pa.array(doc_ids, mask=doc_ids == NO_ID),
+                    pa.array(ends - lengths + offsets[block["part"]] + block["ids_before"]),
+                    pa.Array.from_buffers(pa.binary(), len(ends), [None, borders, pa.py_buffer(ids)]),
                 ]
                 yield pa.RecordBatch.from_arrays(out, ["doc_id", "start", "ids"])
 

@@ -1,4 +1,4 @@
-"""Token ids of whole texts, each distinct space-separated chunk encoded once per task.
+"""Token ids of whole texts, each distinct space-separated chunk encoded once per worker.
 
 A byte-level BPE tokenizer first splits a text by its pattern, and such a split always falls
 before a space that follows other text. So a text can be cut at its spaces, and equal chunks
@@ -8,8 +8,10 @@ characters, whose split depends on what follows it: such texts are encoded whole
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,25 +33,50 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch.slice(start, end - start)
 
 
+@lru_cache(maxsize=1)
+def encoder(path: str) -> ChunkEncoder:
+    """The encoder of this Python worker, which keeps its chunks from task to task."""
+    return ChunkEncoder(path)
+
+
 class ChunkEncoder:
-    """Encodes arrays of texts with the tokenizer stored at ``path``."""
+    """Encodes arrays of texts with the tokenizer stored at ``path``.
+
+    ``known`` numbers the chunks seen so far; chunk ``i`` has the ids ``pool[begins[i]:][:sizes[i]]``.
+    """
 
     def __init__(self, path: str):
+        # Spark runs one task per core, so the tokenizer's own threads would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, list[int]] = {}
-
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _chunk_ids(self, chunks: list[str]) -> list[list[int]]:
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.pool = np.zeros(0, np.uint32)
+        self.begins = self.sizes = np.zeros(0, np.int64)
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Encode new chunks, all in one call: the tokenizer takes them as ready-made words."""
+        coded = self.tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(coded.word_ids, np.int64), minlength=len(chunks))
+        self.known.update(zip(chunks, range(len(self.sizes), len(self.sizes) + len(chunks))))
+        self.begins = np.concatenate([self.begins, len(self.pool) + np.cumsum(sizes) - sizes])
+        self.sizes = np.concatenate([self.sizes, sizes])
+        self.pool = np.concatenate([self.pool, np.array(coded.ids, np.uint32)])
+
+    def _numbers(self, chunks: list[str]) -> np.ndarray:
+        """The number of each chunk."""
         if len(self.known) > CACHED_CHUNKS:
-            self.known = {}
-        known = self.known
-        new = [c for c in chunks if c not in known]
-        known.update(zip(new, self._encode(new)))
-        return [known[c] for c in chunks]
+            self._forget()
+        found = np.fromiter(map(self.known.get, chunks, repeat(-1)), np.int64, len(chunks))
+        new = np.flatnonzero(found < 0)
+        if len(new):
+            found[new] = np.arange(len(new)) + len(self.sizes)
+            self._learn([chunks[i] for i in new.tolist()])
+        return found
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All ids (uint32, text after text) and how many belong to each text.
@@ -58,45 +85,45 @@ class ChunkEncoder:
         """
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         split = pc.split_pattern(texts, " ")
-        ends = split.offsets.to_numpy()[1:] - split.offsets.to_numpy()[0]
-        firsts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
+        ends = split.offsets.to_numpy()[1:].astype(np.int64) - split.offsets.to_numpy()[0]
+        firsts = np.concatenate([[0], ends[:-1]])
         coded = split.flatten().dictionary_encode()
-        # A text's first chunk has no space before it; key 2i+1 stands for chunk i without, 2i with it.
+        # A text's first chunk has no space before it; key 2i stands for chunk i with one, 2i+1 without.
         key = coded.indices.to_numpy().astype(np.int64) * 2
         key[firsts] += 1
         seen = np.zeros(2 * len(coded.dictionary), bool)
         seen[key] = True
         used = np.flatnonzero(seen)
-        words = coded.dictionary.take(pa.array(used >> 1)).to_pylist()
-        chunks = [w if k & 1 else " " + w for k, w in zip(used.tolist(), words)]
-        lists = self._chunk_ids(chunks)
+        words = coded.dictionary.take(pa.array(used >> 1)).to_numpy(zero_copy_only=False).tolist()
+        chunks = [w if bare else " " + w for w, bare in zip(words, (used & 1).tolist())]
         place = np.zeros(len(seen), np.int64)
         place[used] = np.arange(len(used))
         which = place[key]
 
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        pool = np.fromiter(chain.from_iterable(lists), np.uint32, int(sizes.sum()))
-        begins = np.cumsum(sizes) - sizes
-        n = sizes[which]
+        odd = self._long_runs(chunks, which, firsts)
+        number = self._numbers(chunks)
+        n = self.sizes[number][which]
         total = np.cumsum(n)
-        flat = pool[np.repeat(begins[which] - (total - n), n) + np.arange(total[-1])]
+        flat = self.pool[np.repeat(self.begins[number][which] - (total - n), n) + np.arange(total[-1])]
         counts = np.add.reduceat(n, firsts)
+        if len(odd):
+            parts = np.split(flat, np.cumsum(counts)[:-1])
+            for i in odd.tolist():
+                parts[i] = np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint32)
+            flat, counts = np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts))
+        if end_id is not None:
+            flat = np.insert(flat, np.cumsum(counts), np.uint32(end_id))
+            counts = counts + 1
+        return flat, counts
 
+    @staticmethod
+    def _long_runs(chunks: list[str], which: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """The texts in which a lone space follows white space that is not at the text's start."""
+        if " " not in chunks:
+            return np.zeros(0, np.int64)
         blank = np.fromiter((c == " " for c in chunks), bool, len(chunks))
         spaced = np.fromiter((c[-1:].isspace() for c in chunks), bool, len(chunks))
-        long_run = np.zeros(len(which), bool)
-        long_run[1:] = blank[which[1:]] & spaced[which[:-1]]
-        long_run[firsts] = False
-        odd = np.flatnonzero(np.logical_or.reduceat(long_run, firsts))
-        if len(odd) or end_id is not None:
-            parts = np.split(flat, np.cumsum(counts)[:-1])
-            for i, ids in zip(odd.tolist(), self._encode(texts.take(pa.array(odd)).to_pylist())):
-                parts[i] = np.array(ids, np.uint32)
-            if end_id is not None:
-                end = np.array([end_id], np.uint32)
-                parts = [x for p in parts for x in (p, end)]
-                flat = np.concatenate(parts)
-                counts = np.fromiter(map(len, parts), np.int64, len(parts)).reshape(-1, 2).sum(1)
-            else:
-                flat, counts = np.concatenate(parts), np.fromiter(map(len, parts), np.int64, len(parts))
-        return flat, counts
+        run = np.zeros(len(which), bool)
+        run[1:] = blank[which[1:]] & spaced[which[:-1]]
+        run[firsts] = False
+        return np.flatnonzero(np.logical_or.reduceat(run, firsts))
