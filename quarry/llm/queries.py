@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
-    exact_dedup, licenses, mixing, near_dedup, packing, sharding, token_files, topk_search, toxicity,
+    exact_dedup, licenses, mixing, near_dedup, packing, repeats, sharding, token_files, topk_search, toxicity,
 )
 from quarry.llm.store import default_tokenizer
 from quarry.session import new_path
@@ -83,3 +83,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     path = F.concat_ws("/", F.coalesce("source", F.lit("unknown")), F.coalesce("lang", F.lit("unknown")), "doc_id")
     found = licenses.file_licenses(docs.select(path.alias("path"), "text"))
     return found.select(F.substring_index("path", "/", -1).cast("long").alias("doc_id"), "*")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 100-byte passages that occur earlier."""
+    left = repeats.without_repeats(read_table(spark, folder, "documents"), length=100)
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
