@@ -33,7 +33,8 @@ ANCHOR = 32
 HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 INDEX_BYTES = 2_000_000
 REMEMBERED = 500_000
-STRETCH = ["anchor", "doc_id", "start", "strings", "stretch"]
+SPOTS = "anchor long, doc_id long, place long"
+STRETCHES = "anchor long, doc_id long, start int, strings int, stretch binary"
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +77,11 @@ def anchors(data: np.ndarray, borders: np.ndarray, length: int) -> tuple[np.ndar
 
 
 def anchor_table(docs: DataFrame, length: int) -> DataFrame:
-    """anchor, doc_id, start and strings: the strings of each document by their anchors."""
+    """anchor, doc_id and place: the strings of each document by their anchors.
+
+    ``place`` is the first string's start times ``length`` plus the number of strings, which is
+    always smaller; one number keeps the largest shuffle narrow.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -85,11 +90,11 @@ def anchor_table(docs: DataFrame, length: int) -> DataFrame:
             text = np.searchsorted(borders, starts, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found.view(np.int64)), batch["doc_id"].take(pa.array(text)),
-                 pa.array((starts - borders[text]).astype(np.int32)), pa.array(strings.astype(np.int32))],
-                STRETCH[:4],
+                 pa.array((starts - borders[text]) * length + strings)],
+                ["anchor", "doc_id", "place"],
             )
 
-    return docs.mapInArrow(run, "anchor long, doc_id long, start int, strings int")
+    return docs.mapInArrow(run, SPOTS)
 
 
 def stretches(spots: DataFrame, length: int) -> DataFrame:
@@ -104,17 +109,19 @@ def stretches(spots: DataFrame, length: int) -> DataFrame:
             rows = []
             for doc_id, text, own in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "spots"))):
                 data = text.encode()
-                for spot in sorted(own, key=lambda s: s["start"]):
-                    stretch = data[spot["start"] : spot["start"] + spot["strings"] + length - 1]
+                for place, anchor in sorted((s["place"], s["anchor"]) for s in own):
+                    start, strings = divmod(place, length)
+                    stretch = data[start : start + strings + length - 1]
                     digest = hashlib.blake2b(stretch, digest_size=16).digest()
-                    rows.append((spot["anchor"], doc_id, spot["start"], spot["strings"], None if digest in seen else stretch))
+                    rows.append((anchor, doc_id, start, strings, None if digest in seen else stretch))
                     seen.add(digest)
             if len(seen) > REMEMBERED:
                 seen = set()
             types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], STRETCH)
+            names = [column.split()[0] for column in STRETCHES.split(", ")]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    return spots.mapInArrow(run, "anchor long, doc_id long, start int, strings int, stretch binary")
+    return spots.mapInArrow(run, STRETCHES)
 
 
 def marked(group: pa.Table, length: int) -> pa.RecordBatch:
@@ -183,13 +190,15 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     A byte goes if a string of ``length`` bytes covers it that also starts earlier: in a document
     with a smaller doc_id, or earlier in its own. Strings are judged on the input. ``n_spans``
     counts the maximal runs of removed bytes. Null texts count as empty; shorter texts stay
-    whole. doc_id must be neither null nor repeated: such rows have no order. An empty table
+    whole. Rows with a null doc_id have no order and are left out;
+    doc_id must not repeat. An empty table
     gives no rows; other columns are not read.
     """
-    texts = id_and_text(docs)
+    # Both joins below read these rows by doc_id; with equal filters Spark shuffles them once.
+    texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
     table = anchor_table(texts, length)
     shared = table.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    spots = table.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("spots"))
+    spots = table.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place")).alias("spots"))
     found = stretches(texts.join(spots, "doc_id").sortWithinPartitions("doc_id"), length)
     # Stretches without bytes need no company, so they are spread by document.
     key = F.when(F.col("stretch").isNull(), F.xxhash64("doc_id")).otherwise(F.col("anchor"))

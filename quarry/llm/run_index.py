@@ -36,7 +36,7 @@ class RunIndex:
         self.ranks: list[tuple[int, np.ndarray]] = []
         width = PACKED
         while True:
-            self.order = np.argsort(key, kind="stable")
+            self.order = np.argsort(key)
             ordered = key[self.order]
             rank = np.empty(n, np.int64)
             rank[self.order] = np.cumsum(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
