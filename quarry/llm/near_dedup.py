@@ -52,7 +52,10 @@ def signatures(text_of: np.ndarray, shingles: np.ndarray, weights: np.ndarray, t
 
 
 def document_bands(docs: DataFrame) -> DataFrame:
-    """doc_id, a digest of the text and one hash per band (none for a text without words)."""
+    """doc_id, a digest of the text, its number of distinct shingles and one hash per band.
+
+    A text without words has no bands.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
@@ -62,14 +65,14 @@ def document_bands(docs: DataFrame) -> DataFrame:
             bands = np.tile(np.arange(BANDS, dtype=np.uint64), (batch.num_rows, 1))
             for part in registers.reshape(-1, BANDS, BAND_REGISTERS).transpose(2, 0, 1):
                 bands = mixed(bands * BASE + part)
-            wordy = np.bincount(text_of, minlength=batch.num_rows) > 0
+            distinct = np.bincount(text_of, minlength=batch.num_rows)
             digests = [hashlib.blake2b(t.as_buffer(), digest_size=16).digest() for t in batch["text"]]
-            lists = [b if w else [] for b, w in zip(bands.view(np.int64), wordy)]
-            columns = [batch["doc_id"], pa.array(digests), pa.array(lists, pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "bands"])
+            lists = [b if w else [] for b, w in zip(bands.view(np.int64), distinct)]
+            columns = [batch["doc_id"], pa.array(digests), pa.array(distinct), pa.array(lists, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "shingles", "bands"])
 
     known = id_and_text(docs).where(F.col("doc_id").isNotNull())
-    return known.mapInArrow(run, "doc_id long, digest binary, bands array<long>")
+    return known.mapInArrow(run, "doc_id long, digest binary, shingles long, bands array<long>")
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 def near_links(docs: DataFrame, bands: DataFrame) -> DataFrame:
     """component and node for the distinct texts of ``bands`` that have a near-duplicate."""
-    entries = bands.select("doc_id", F.explode("bands").alias("bucket"))
+    entries = bands.select("doc_id", "shingles", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # A text that many others resemble lies in large buckets, so it is compared first.
     members = written(entries.join(shared, "bucket"), "buckets")
@@ -97,6 +100,8 @@ def near_links(docs: DataFrame, bands: DataFrame) -> DataFrame:
     members = written(members.drop("n").join(central, "doc_id"), "buckets")
     texts = written(id_and_text(docs).join(central.select("doc_id"), "doc_id", "left_semi"), "texts")
 
+    # Sets of too different sizes cannot be similar, whatever they hold.
+    alike = F.least("shingles", "size") >= SIMILARITY * F.greatest("shingles", "size")
     links = None
     groups = members.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).distinct()
     for turn in range(LEADER_ROUNDS + 1):
@@ -104,17 +109,18 @@ def near_links(docs: DataFrame, bands: DataFrame) -> DataFrame:
             "component", F.coalesce("component", "doc_id")
         )
         leaders = placed.groupBy("bucket").agg(
-            F.max(F.struct("weight", (-F.col("doc_id")).alias("id"), "component")).alias("leader"),
+            F.max(F.struct("weight", (-F.col("doc_id")).alias("id"), "component", "shingles")).alias("leader"),
             F.min("component").alias("low"),
             F.max("component").alias("high"),
-        ).where("low != high").select("bucket", (-F.col("leader.id")).alias("leader"), F.col("leader.component").alias("own"))
+        ).where("low != high").select("bucket", (-F.col("leader.id")).alias("leader"), F.col("leader.component").alias("own"), F.col("leader.shingles").alias("size"))
         placed = written(placed.join(leaders, "bucket"), "buckets")
         if turn < LEADER_ROUNDS:
-            pairs = placed.where("component != own").select("doc_id", F.col("leader"))
-            members = placed.where("doc_id != leader").select("doc_id", "bucket", "weight")
+            pairs = placed.where("component != own").where(alike).select("doc_id", F.col("leader"))
+            members = placed.where("doc_id != leader").select("doc_id", "bucket", "weight", "shingles")
         else:
-            other = placed.select("bucket", F.col("doc_id").alias("leader"), F.col("component").alias("own"))
-            pairs = placed.drop("leader", "own").join(other, "bucket").where("component < own").select("doc_id", "leader")
+            other = placed.select("bucket", F.col("doc_id").alias("leader"), F.col("component").alias("own"), F.col("shingles").alias("size"))
+            pairs = placed.drop("leader", "own", "size").join(other, "bucket").where("component < own").where(alike)
+            pairs = pairs.select("doc_id", "leader")
         pairs = pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
         pairs = written(pairs, "pairs")
         if pairs.isEmpty():
@@ -135,7 +141,7 @@ def mark_near_copies(docs: DataFrame) -> DataFrame:
     empty table gives no rows. Other columns are not read.
     """
     bands = written(document_bands(docs), "bands")
-    first = bands.groupBy("digest").agg(F.min(F.struct("doc_id", "bands")).alias("first"))
+    first = bands.groupBy("digest").agg(F.min(F.struct("doc_id", "shingles", "bands")).alias("first"))
     distinct = first.select("digest", "first.*")
     groups = near_links(docs, distinct).select(F.col("node").alias("doc_id"), "component")
     named = distinct.join(groups, "doc_id", "left").select(
