@@ -25,7 +25,12 @@ def finite_double(col: Column | str) -> Column:
     return F.when(c.rlike(DECIMAL_FULL) & (F.abs(x) < F.lit(_INF)), F.when(x == 0.0, F.lit(0.0)).otherwise(x))
 
 
+def is_whole_number(col: Column) -> Column:
+    """True when ``col`` consists only of ASCII digits, however many."""
+    return col.rlike(DIGITS_FULL)
+
+
 def whole_number(col: Column | str) -> Column:
-    """``col`` as a bigint when it consists only of ASCII digits, else null."""
+    """``col`` as a bigint when it consists only of ASCII digits and fits, else null."""
     c = F.col(col) if isinstance(col, str) else col
     return F.when(c.rlike(DIGITS_FULL), c.try_cast("bigint"))

@@ -21,7 +21,7 @@ from quarry.functions.codebooks import (
     encode,
 )
 from quarry.functions.columns import with_computed
-from quarry.functions.numbers import finite_double, whole_number
+from quarry.functions.numbers import finite_double, is_whole_number, whole_number
 from quarry.functions.text import split_fields
 
 CODE_COLUMNS = tuple(name for name, _, _ in CODED_FIELDS)
@@ -101,12 +101,16 @@ def unmatched_values(lines: DataFrame) -> DataFrame:
 
 
 def reading_summary(lines: DataFrame) -> DataFrame:
-    """Per reason code: encodable lines, whole-number readings, their mean and maximum."""
+    """Per reason code: encodable lines, whole-number readings, their mean and maximum.
+
+    Readings of any length count and enter the mean; the maximum is over those that fit a bigint.
+    """
     coded = with_codes(encodable(with_fields(lines))).withColumn("_r", whole_number("reading"))
+    digits = F.when(is_whole_number(F.col("reading")), F.col("reading").cast("double"))
     return coded.groupBy("reason").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count("_r").alias("readings"),
-        F.avg("_r").alias("mean_reading"),
+        F.count(digits).alias("readings"),
+        F.avg(digits).alias("mean_reading"),
         F.max("_r").alias("max_reading"),
     )
 
@@ -156,8 +160,8 @@ def reading_scores(lines: DataFrame) -> DataFrame:
     alcohol, else 0) and ``score`` (the reading), for ROC analysis."""
     split = encodable(with_fields(lines))
     reason = raw_field(0)
-    reading = whole_number(raw_field(READING_FIELD))
-    return split.where(reason.isin(*REASON) & reading.isNotNull()).select(
+    reading = raw_field(READING_FIELD)
+    return split.where(reason.isin(*REASON) & is_whole_number(reading)).select(
         F.when(reason == F.lit("Suspicion of Alcohol"), 1.0).otherwise(0.0).alias("label"),
         reading.cast("double").alias("score"),
     )

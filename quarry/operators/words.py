@@ -7,9 +7,6 @@ DataFrames; the tokenising and per-batch ones also work on streaming DataFrames.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,41 +96,15 @@ def batch_line_counts(lines: DataFrame, time_col: str = "received_at", seconds:
     )
 
 
-def _misra_gries(capacity: int):
-    """Per-partition Misra-Gries summary with at most ``capacity`` counters.
-
-    Each Arrow batch is counted exactly and merged into the summary; when the summary grows
-    past ``capacity``, the (capacity+1)-th largest counter is subtracted from all and
-    non-positive counters are dropped. Every counter then underestimates its word's count in
-    the partition by at most (partition tokens) / (capacity + 1).
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for pdf in batches:
-            summary = summary.add(pdf["word"].value_counts(), fill_value=0)
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({"word": summary.index.astype(object), "count": summary.to_numpy(dtype="int64")})
-
-    return summarise
-
-
-def approx_top_words(lines: DataFrame, k: int = 10, error: float = 0.0005, value_col: str = "value") -> DataFrame:
+def approx_top_words(lines: DataFrame, k: int = 10, tracked: int = 10_000, value_col: str = "value") -> DataFrame:
     """Estimate the ``k`` most frequent words in bounded memory.
 
-    Each partition keeps a Misra-Gries summary of ``ceil(1/error)`` counters; summaries are
-    added up by word and the ``k`` largest are reported. Each reported count is at most
-    ``error * T`` below the true count (T = all tokens), whatever the skew: a word holding a
-    third of all tokens stays one counter per partition.
+    Spark's frequent-items sketch keeps at most ``tracked`` words per partition, so a word
+    holding a third of all tokens stays one entry, and counts are exact while there are fewer
+    distinct words than that.
     """
-    capacity = max(int(1.0 / error) + 1, k)
-    summaries = words(lines, value_col=value_col).mapInPandas(
-        _misra_gries(capacity), schema="word string, count bigint"
-    )
-    merged = summaries.groupBy("word").agg(F.sum("count").cast("bigint").alias("count"))
-    return top_counts(merged, k)
+    top = words(lines, value_col=value_col).agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias("word"), F.col("count").cast("bigint").alias("count"))
 
 
 def redeliveries(lines: DataFrame, time_col: str = "received_at") -> DataFrame:

@@ -12,8 +12,8 @@ TABLE = "word_stream"
 
 
 def stream_top_words(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the per-batch top-ten stream over the table until its rows are exhausted, close
-    the batches still open, and return every batch's top ten from the sink."""
+    """Run the per-batch top-ten stream over the table until its rows are exhausted and
+    return every batch's top ten from the sink."""
     path = f"{folder.rstrip('/')}/{TABLE}.parquet"
     sink = new_path(spark, "stream-top-words")
     checkpoint = new_path(spark, "stream-top-words-checkpoint")
@@ -21,7 +21,6 @@ def stream_top_words(spark: SparkSession, folder: str) -> DataFrame:
         st.table_stream(spark, path), sink, checkpoint, trigger={"availableNow": True}
     )
     query.awaitTermination()
-    st.flush_open_batches(query, read_table(spark, folder, TABLE), sink)
     return st.read_top_words(spark, sink)
 
 
@@ -29,6 +28,5 @@ def stream_running_top_words(spark: SparkSession, folder: str) -> DataFrame:
     """After each 10-second batch of the table (by arrival time), the ten most frequent
     words over every row received up to and including that batch."""
     from quarry.operators.running import running_top_words
-    from quarry.sources.tables import read_lines_table
 
-    return running_top_words(read_lines_table(spark, folder, TABLE))
+    return running_top_words(read_table(spark, folder, TABLE))

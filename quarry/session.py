@@ -2,13 +2,11 @@
 
 Jobs that must write (text folders, quarantines, stream sinks and checkpoints) write under
 the shared folder named by ``spark.checkpoint.dir``, in a new sub-folder per run. On a
-cluster that setting must name a shared file system. Only a local-mode session without the
-setting gets a fresh temporary folder.
+cluster that setting must name a shared file system.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,11 +19,7 @@ def work_root(spark: SparkSession) -> str:
     """The shared working folder of this session (``spark.checkpoint.dir``)."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder on a shared file system")
-        # The setting is fixed once the context starts, so only the context's folder is set.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-work-"))
-        root = spark.sparkContext.getCheckpointDir()
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
@@ -43,13 +37,3 @@ def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK)
     finally:
         cached.unpersist()
 
-
-def right_sized(df: DataFrame, rows_per_partition: int = 50_000) -> DataFrame:
-    """``df`` with at most one partition per ``rows_per_partition`` rows.
-
-    Iterative fits run one small job per iteration; tiny partitions make that job mostly
-    scheduling. Coalescing never adds partitions, so large inputs keep their parallelism.
-    """
-    rows = df.count()
-    wanted = max(1, -(-rows // rows_per_partition))
-    return df.coalesce(wanted) if wanted < df.rdd.getNumPartitions() else df

@@ -17,8 +17,9 @@ from quarry.functions.numbers import DECIMAL, DECIMAL_FULL
 from quarry.functions.vectors import dense_range
 
 SKIPPED, VALID, INVALID = "skipped", "valid", "invalid"
-# A whole line: a decimal label, then space-separated index:value entries.
-_LINE_FULL = r"\A" + DECIMAL + r"(?: +[0-9]+:" + DECIMAL + r")*\z"
+# A whole line: a decimal label, then space-separated index:value entries. The possessive
+# repetition keeps the matcher from recursing once per entry on wide lines.
+_LINE_FULL = r"\A" + DECIMAL + r"(?: +[0-9]+:" + DECIMAL + r")*+\z"
 
 
 def parse_libsvm(lines: DataFrame, value_col: str = "value") -> DataFrame:

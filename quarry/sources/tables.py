@@ -9,19 +9,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer partitions than there are.
-
-    Parsing raw text is CPU-bound, and a small file scans as a single partition. Large inputs
-    already have more partitions than cores and are returned unchanged, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def read_lines_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A raw-line table, spread over all cores for parsing."""
-    return spread(read_table(spark, folder, name))

@@ -1,29 +1,22 @@
 """Top words per 10-second batch of a line stream.
 
-Batches are event-time windows on the arrival time: a stateful windowed count runs in
-append mode, so each batch's counts are emitted once, when the watermark passes the end of
-its window, and counts never carry over between batches. Each micro-batch of closed windows
-goes through ``foreachBatch``, which keeps the ``k`` most frequent words per window and
-overwrites that window's own output partition. A replayed micro-batch therefore rewrites
-the same partitions instead of adding rows, and a restart from the checkpoint neither
-loses nor repeats a batch.
+A batch is ten seconds of arrival time. Each micro-batch saves its own partial counts and then
+recomputes the top words of the hours it touched from all partial counts, so a late line
+corrects its batch however late it comes. Both writes overwrite their own partitions: a
+replayed micro-batch rewrites its counts instead of adding to them, and a restart from the
+checkpoint neither loses nor repeats lines.
 """
 
 from __future__ import annotations
 
-import logging
-from datetime import datetime, timezone
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.operators.words import BATCH_SECONDS, batch_top_words, top_per_group, words
-
-log = logging.getLogger(__name__)
+from quarry.operators.words import BATCH_SECONDS, top_per_group, words
 
-KEY = "batch_key"
+HOUR = "hour"
 
 
 def table_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -58,63 +51,39 @@ def folder_lines(spark: SparkSession, path: str, files_per_batch: int | None = N
     return reader.load(path).select("value", F.col("_metadata.file_modification_time").alias("received_at"))
 
 
-def _write_top(top: DataFrame, sink: str) -> None:
-    """Overwrite the output partition of each batch present in ``top``, keyed by the
-    batch start in epoch seconds (independent of the session time zone)."""
-    (
-        top.withColumn(KEY, F.unix_seconds("batch_start"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(KEY)
-        .parquet(sink)
-    )
+def _overwrite(df: DataFrame, path: str, *keys: str) -> None:
+    """Write ``df`` over the partitions that it has rows for."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
 def start_stream_top_words(lines: DataFrame, sink: str, checkpoint: str, k: int = 10,
-                           seconds: int = BATCH_SECONDS, lateness: str = "30 seconds",
-                           time_col: str = "received_at", trigger: dict | None = None) -> StreamingQuery:
+                           seconds: int = BATCH_SECONDS, time_col: str = "received_at",
+                           trigger: dict | None = None) -> StreamingQuery:
     """Start the streaming job; it runs until stopped (or until the input is exhausted when
-    ``trigger`` is ``{"availableNow": True}``). Rows later than ``lateness`` behind the
-    newest arrival are dropped."""
-    counts = (
-        words(lines.withWatermark(time_col, lateness), keep=(time_col,))
-        .groupBy(F.window(time_col, f"{seconds} seconds").alias("w"), "word")
-        .agg(F.count(F.lit(1)).alias("count"))
-        .select(F.col("w.start").alias("batch_start"), "word", "count")
-    )
+    ``trigger`` is ``{"availableNow": True}``). No line is too late to count."""
+    spark = lines.sparkSession
+    start = F.timestamp_seconds(F.floor(F.unix_seconds(time_col) / seconds) * seconds)
 
     def emit(batch: DataFrame, epoch_id: int) -> None:
-        _write_top(top_per_group(batch, "batch_start", k), sink)
+        tokens = words(batch.withColumn("batch_start", start), keep=("batch_start",))
+        counts = tokens.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count"))
+        hour = F.floor(F.unix_seconds("batch_start") / 3600).alias(HOUR)
+        partial = counts.select("*", hour, F.lit(epoch_id).alias("epoch"))
+        _overwrite(partial, f"{sink}/counts", HOUR, "epoch")
+        saved = spark.read.schema(partial.schema).parquet(f"{sink}/counts")
+        touched = [r[HOUR] for r in saved.where(F.col("epoch") == epoch_id).select(HOUR).distinct().collect()]
+        totals = saved.where(F.col(HOUR).isin(touched)).groupBy(HOUR, "batch_start", "word").agg(
+            F.sum("count").alias("count"))
+        _overwrite(top_per_group(totals, "batch_start", k), f"{sink}/top", HOUR)
 
-    writer = counts.writeStream.outputMode("append").foreachBatch(emit).option("checkpointLocation", checkpoint)
+    writer = lines.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": f"{seconds} seconds"}))
     return writer.start()
 
 
-def flush_open_batches(query: StreamingQuery, source: DataFrame, sink: str, k: int = 10,
-                       seconds: int = BATCH_SECONDS, time_col: str = "received_at") -> None:
-    """After a bounded run, emit the batches whose windows the watermark has not closed.
-
-    They are recomputed from the source rows at or after the first open window (a filter
-    that reaches the Parquet scan) and written to their own partitions, as a closing
-    watermark would.
-    """
-    marks = [(p.get("eventTime") or {}).get("watermark") for p in (query.recentProgress or [])]
-    marks = [m for m in marks if m]
-    mark = max(marks) if marks else None
-    start = None
-    if mark:
-        ts = datetime.fromisoformat(mark.replace("Z", "+00:00"))
-        epoch = int(ts.timestamp())
-        start = datetime.fromtimestamp(epoch - epoch % seconds, tz=timezone.utc)
-    log.info("closing batches from %s (watermark %s)", start, mark)
-    open_rows = source if start is None else source.where(F.col(time_col) >= F.lit(start))
-    top = batch_top_words(open_rows, k, time_col, seconds)
-    _write_top(top, sink)
-
-
 def read_top_words(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).select("batch_start", "word", "count")
+    rows = spark.read.schema(f"batch_start timestamp, word string, count bigint, {HOUR} bigint").parquet(f"{sink}/top")
+    return rows.select("batch_start", "word", "count")
 
 
 def start_folder_top_words(lines: DataFrame, sink: str, checkpoint: str, k: int = 10,

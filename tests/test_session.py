@@ -12,22 +12,22 @@ SCRIPT = textwrap.dedent(
     sys.path.insert(0, sys.argv[1])
     from pyspark.sql import SparkSession
     from quarry.session import new_path, work_root
-    from quarry.operators.ranking import rank_within
 
     spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
-    assert spark.conf.get("spark.checkpoint.dir", None) is None
-    first, second = work_root(spark), work_root(spark)
-    assert first == second and new_path(spark, "x").startswith(first + "/quarry/x-")
-    df = spark.createDataFrame([("a", "x2"), ("a", "x10"), ("b", "y")], "g string, name string")
-    print(sorted(tuple(r) for r in rank_within(df, "g", "name").collect()))
+    try:
+        work_root(spark)
+    except RuntimeError as error:
+        print(error)
+    spark.sparkContext.setCheckpointDir(sys.argv[2])
+    assert new_path(spark, "x").startswith(work_root(spark) + "/quarry/x-")
     """
 )
 
 
-def test_local_session_without_checkpoint_setting_gets_a_working_folder():
+def test_a_session_without_a_shared_folder_is_told_to_set_one():
     # A separate process with an empty configuration folder, so no defaults file names a folder.
     env = dict(os.environ, SPARK_CONF_DIR=tempfile.mkdtemp(prefix="quarry-noconf-"))
-    out = subprocess.run([sys.executable, "-c", SCRIPT, ROOT], env=env, capture_output=True, text=True,
-                         timeout=300)
+    out = subprocess.run([sys.executable, "-c", SCRIPT, ROOT, tempfile.mkdtemp(prefix="quarry-shared-")], env=env,
+                         capture_output=True, text=True, timeout=300)
     assert out.returncode == 0, out.stderr[-2000:]
-    assert "[('a', 'x10', 0), ('a', 'x2', 1), ('b', 'y', 0)]" in out.stdout
+    assert "set spark.checkpoint.dir" in out.stdout

@@ -83,3 +83,22 @@ def test_bitmap_validity_and_shapes(spark):
     assert [got[i]["label"] for i in range(8)] == [0, 1, 2, 4, 5, 3, None, None]
     assert got[6]["shape"] is None and got[0]["shape"] == "bars"
     assert shape_columns(parse_bitmaps(df)).where(F.col("valid") & F.col("pixels").isNull()).count() == 0
+
+
+def test_very_wide_lines_and_long_files_are_parsed_or_rejected(spark):
+    # Made-up inputs far wider than any real one.
+    from quarry.sources.bitmaps import parse_bitmaps
+    from quarry.sources.libsvm import parse_libsvm
+
+    wide = "1 " + " ".join(f"{i}:1" for i in range(1, 50_001))
+    row = parse_libsvm(spark.createDataFrame([(wide,)], "value string")).first()
+    assert row["status"] == "valid" and len(row["indices"]) == 50_000
+    long_file = " ".join(["1"] * 50_000) + "\n"
+    assert not parse_bitmaps(spark.createDataFrame([(long_file,)], "content string")).first()["valid"]
+
+
+def test_a_file_name_without_underscore_has_no_shape(spark):
+    from quarry.sources.bitmaps import shape_columns
+
+    rows = shape_columns(spark.createDataFrame([("bars",), ("bars_1.img",)], "file_name string")).collect()
+    assert [r["shape"] for r in rows] == [None, "bars"]

@@ -25,16 +25,32 @@ def test_restart_neither_loses_nor_repeats_batches(spark):
     write_part(spark, src, first, "p1")
     schema = "line_id bigint, received_at timestamp, value string"
     stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(src)
-    q = st.start_stream_top_words(stream, sink, ckpt, lateness="0 seconds", trigger={"availableNow": True})
+    q = st.start_stream_top_words(stream, sink, ckpt, trigger={"availableNow": True})
     q.awaitTermination()
     first_out = {(r["batch_start"].second, r["word"]): r["count"] for r in st.read_top_words(spark, sink).collect()}
-    assert first_out == {(0, "a"): 2, (0, "b"): 1}
+    assert first_out == {(0, "a"): 2, (0, "b"): 1, (10, "c"): 2, (10, "a"): 1}
     write_part(spark, src, second, "p2")
     stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(src)
-    q = st.start_stream_top_words(stream, sink, ckpt, lateness="0 seconds", trigger={"availableNow": True})
+    q = st.start_stream_top_words(stream, sink, ckpt, trigger={"availableNow": True})
     q.awaitTermination()
     out = {(r["batch_start"].second, r["word"]): r["count"] for r in st.read_top_words(spark, sink).collect()}
-    assert out == {(0, "a"): 2, (0, "b"): 1, (10, "c"): 3, (10, "a"): 1}
+    assert out == {(0, "a"): 2, (0, "b"): 1, (10, "c"): 3, (10, "a"): 1, (31 // 10 * 10, "z"): 1}
+
+
+def test_late_lines_correct_their_batch(spark):
+    # Made-up lines; each delivery is one micro-batch and the third is two hours late.
+    t0 = dt.datetime(2026, 3, 2, 8, 0, 0)
+    src = new_path(spark, "test-late-src")
+    sink, ckpt = new_path(spark, "test-late-sink"), new_path(spark, "test-late-ckpt")
+    deliveries = [[(1, t0, "a b b")], [(2, t0 + dt.timedelta(hours=2), "x")], [(3, t0 + dt.timedelta(seconds=3), "a a c")]]
+    for i, rows in enumerate(deliveries):
+        write_part(spark, src, rows, f"p{i}")
+        schema = "line_id bigint, received_at timestamp, value string"
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(src)
+        st.start_stream_top_words(stream, sink, ckpt, k=2, trigger={"availableNow": True}).awaitTermination()
+    got = {(r["batch_start"] - t0, r["word"]): r["count"] for r in st.read_top_words(spark, sink).collect()}
+    early, late = dt.timedelta(0), dt.timedelta(hours=2)
+    assert got == {(early, "a"): 3, (early, "b"): 2, (late, "x"): 1}
 
 
 def test_socket_source_declares_lines_without_connecting(spark):

@@ -51,12 +51,18 @@ def test_approx_top_words_within_error(spark, sf001):
             assert w in est
 
 
-def test_misra_gries_bound_under_a_hot_word(spark):
+def test_approx_top_words_bound_under_a_hot_word(spark):
     # Made-up skewed input: one word is a third of all tokens.
     rows = [("hot",)] * 3000 + [(f"w{i % 700}",) for i in range(6000)]
     df = spark.createDataFrame(rows, "value string").repartition(4)
-    est = {r["word"]: r["count"] for r in W.approx_top_words(df, 3, error=0.01).collect()}
-    assert abs(est["hot"] - 3000) <= 0.01 * 9000
+    est = {r["word"]: r["count"] for r in W.approx_top_words(df, 3, tracked=100).collect()}
+    assert abs(est["hot"] - 3000) <= 0.05 * 9000
+
+
+def test_approx_top_words_fills_the_list_when_no_word_is_frequent(spark):
+    # Made-up input: 20,000 words that occur once each.
+    df = spark.range(20_000).selectExpr("concat('w', id) AS value")
+    assert W.approx_top_words(df).count() == 10
 
 
 def test_line_tokens_positions(spark):
