@@ -37,11 +37,11 @@ def text_digests(docs: DataFrame) -> DataFrame:
 
 
 def merged_runs(digests: DataFrame) -> DataFrame:
-    """One row per distinct text: its key, ``first`` (struct of the smallest doc_id), ``copies``."""
+    """One row per distinct text: its key, ``first`` (with the smallest doc_id, null only if all are), ``copies``."""
     runs = (
         digests.withColumn("run", F.spark_partition_id())
         .groupBy("run", *KEY)
-        .agg(F.min(F.struct("doc_id")).alias("first"), F.count(F.lit(1)).alias("copies"))
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id")).alias("first"), F.count(F.lit(1)).alias("copies"))
     )
     for _ in range(ROUNDS):
         runs = (
@@ -73,6 +73,9 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, without later copies of a text."""
-    marks = mark_copies(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(marks, docs["doc_id"].eqNullSafe(marks["doc_id"]), "left_anti")
+    """The rows of ``docs``, all columns, without later copies of a text.
+
+    Rows with a null doc_id cannot be told apart and all stay.
+    """
+    dropped = mark_copies(docs).where(~F.col("kept")).select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
