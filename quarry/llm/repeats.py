@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.run_index import RunIndex
@@ -33,7 +33,7 @@ ANCHOR = 32
 HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 INDEX_BYTES = 2_000_000
 REMEMBERED = 500_000
-SPOTS = "anchor long, doc_id long, place long"
+SPOTS = "key long, doc_id long, place long"
 STRETCHES = "anchor long, doc_id long, start int, strings int, stretch binary"
 
 
@@ -46,11 +46,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def anchors(data: np.ndarray, borders: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, first string and number of strings of each anchor; strings never cross a border."""
+def anchors(data: np.ndarray, borders: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, place, first string and number of strings of each anchor; strings never cross a border."""
     n = len(data) - length + 1
     if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), *np.zeros((3, 0), np.int64)
     hashes, width, power = BYTE_VALUES[data], 1, int(BASE)
     while width < ANCHOR:
         hashes = hashes[:-width] * np.uint64(power) + hashes[width:]
@@ -73,25 +73,33 @@ def anchors(data: np.ndarray, borders: np.ndarray, length: int) -> tuple[np.ndar
     starts = np.flatnonzero(new)
     last = inside.copy()
     last[:-1] &= new[1:] | ~inside[1:]
-    return hashes[(least[starts] & ~HIGH_HALF).astype(np.int64)], starts, np.flatnonzero(last) - starts + 1
+    at = (least[starts] & ~HIGH_HALF).astype(np.int64)
+    return hashes[at], at, starts, np.flatnonzero(last) - starts + 1
 
 
 def anchor_table(docs: DataFrame, length: int) -> DataFrame:
-    """anchor, doc_id and place: the strings of each document by their anchors.
+    """key, doc_id and place: the strings of each document by their anchors.
 
-    ``place`` is the first string's start times ``length`` plus the number of strings, which is
-    always smaller; one number keeps the largest shuffle narrow.
+    ``place`` holds four numbers, which keeps the largest shuffle narrow: the first string's
+    start, the number of strings and the anchor's offset in the first string (both below
+    ``length``), and whether the anchor occurs again in the same slice of texts. Of such anchors
+    only the first keeps the anchor's hash as its key. The others need no further company, so
+    they get keys of their own, and an anchor in a third of all texts fills no single task.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             data, borders = text_bytes(batch["text"])
-            found, starts, strings = anchors(data, borders, length)
+            found, at, starts, strings = anchors(data, borders, length)
             text = np.searchsorted(borders, starts, "right") - 1
+            _, first, which, copies = np.unique(found, return_index=True, return_inverse=True, return_counts=True)
+            later = np.ones(len(found), bool)
+            later[first] = False
+            key = np.where(later, mixed(found + np.arange(len(found), dtype=np.uint64) * BASE), found)
+            place = ((starts - borders[text]) * length + strings) * length + at - starts
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.view(np.int64)), batch["doc_id"].take(pa.array(text)),
-                 pa.array((starts - borders[text]) * length + strings)],
-                ["anchor", "doc_id", "place"],
+                [pa.array(key.view(np.int64)), batch["doc_id"].take(pa.array(text)), pa.array(place * 2 + (copies[which] > 1))],
+                ["key", "doc_id", "place"],
             )
 
     return docs.mapInArrow(run, SPOTS)
@@ -109,12 +117,17 @@ def stretches(spots: DataFrame, length: int) -> DataFrame:
             rows = []
             for doc_id, text, own in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "spots"))):
                 data = text.encode()
-                for place, anchor in sorted((s["place"], s["anchor"]) for s in own):
-                    start, strings = divmod(place, length)
+                for place in sorted(own):
+                    first, offset = divmod(place // 2, length)
+                    start, strings = divmod(first, length)
                     stretch = data[start : start + strings + length - 1]
                     digest = hashlib.blake2b(stretch, digest_size=16).digest()
-                    rows.append((anchor, doc_id, start, strings, None if digest in seen else stretch))
+                    if digest in seen:
+                        rows.append((None, doc_id, start, strings, None))
+                        continue
                     seen.add(digest)
+                    anchor = hashlib.blake2b(stretch[offset : offset + ANCHOR], digest_size=8).digest()
+                    rows.append((int.from_bytes(anchor, "little", signed=True), doc_id, start, strings, stretch))
             if len(seen) > REMEMBERED:
                 seen = set()
             types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
@@ -197,12 +210,12 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     # Both joins below read these rows by doc_id; with equal filters Spark shuffles them once.
     texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
     table = anchor_table(texts, length)
-    shared = table.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
-    spots = table.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "place")).alias("spots"))
+    # A slice of texts adds one row at most to a key, so these groups stay small.
+    shared = table.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1 OR place % 2 = 1")
+    spots = shared.groupBy("doc_id").agg(F.collect_list("place").alias("spots"))
     found = stretches(texts.join(spots, "doc_id").sortWithinPartitions("doc_id"), length)
     # Stretches without bytes need no company, so they are spread by document.
-    key = F.when(F.col("stretch").isNull(), F.xxhash64("doc_id")).otherwise(F.col("anchor"))
-    found = found.withColumn("anchor", key).repartition("anchor").sortWithinPartitions("anchor")
+    found = found.withColumn("anchor", F.coalesce("anchor", F.xxhash64("doc_id"))).repartition("anchor").sortWithinPartitions("anchor")
     spans = repeated_spans(found, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

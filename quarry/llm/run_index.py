@@ -26,7 +26,11 @@ class RunIndex:
         self.run_starts = np.flatnonzero(starts)
 
     def _sort(self) -> None:
-        """``order`` of all suffixes, and their ranks by the first 7, 14, 28 ... symbols."""
+        """``order`` of all suffixes, and their ranks by the first 7, 14, 28 ... symbols.
+
+        A rank is the place of the first suffix that begins alike. So ranks of other suffixes stay
+        as they are when a round sorts only those that are still equal to a neighbour.
+        """
         n = len(self.text)
         # The end of the text sorts before every symbol, so no two suffixes stay equal.
         padded = np.concatenate([self.text.astype(np.int64) + 1, np.zeros(PACKED, np.int64)])
@@ -34,18 +38,21 @@ class RunIndex:
         for k in range(PACKED):
             key = key << 9 | padded[k : n + k]
         self.ranks: list[tuple[int, np.ndarray]] = []
-        width = PACKED
-        while True:
-            self.order = np.argsort(key)
-            ordered = key[self.order]
-            rank = np.empty(n, np.int64)
-            rank[self.order] = np.cumsum(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
+        self.order, rank = np.arange(n), np.zeros(n, np.int64)
+        places, suffixes, width = np.arange(n), np.arange(n), PACKED
+        while len(places):
+            by_key = np.argsort(key)
+            key, suffixes = key[by_key], suffixes[by_key]
+            self.order[places] = suffixes
+            new = np.ones(len(places) + 1, bool)
+            new[1:-1] = key[1:] != key[:-1]
+            firsts = np.flatnonzero(new)
+            rank[suffixes] = np.repeat(places[firsts[:-1]], np.diff(firsts))
             self.ranks.append((width, rank.astype(np.int32)))
-            if n == 0 or rank.max() == n:
-                return
-            following = np.zeros(n, np.int64)
-            following[: max(0, n - width)] = rank[width:]
-            key = rank * (n + 1) + following
+            equal = ~(new[1:] & new[:-1])
+            places, suffixes = places[equal], suffixes[equal]
+            following = suffixes + width
+            key = rank[suffixes] * (n + 1) + np.where(following < n, rank[np.minimum(following, n - 1)] + 1, 0)
             width *= 2
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
