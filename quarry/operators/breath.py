@@ -9,7 +9,7 @@ rows, so counts include each copy.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.codebooks import (
@@ -26,6 +26,8 @@ from quarry.functions.text import split_fields
 
 CODE_COLUMNS = tuple(name for name, _, _ in CODED_FIELDS)
 ENCODED_ORDER = ("gender", "reason", "day_type", "time_band", "reading", "age_band")
+CONDITIONS = ("day_type", "time_band", "age_band", "gender")
+MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 
 def with_fields(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -175,6 +177,75 @@ def numeric_records(coded: DataFrame, non_negative: bool = False) -> DataFrame:
     return out.where(F.col("reading_value") >= 0) if non_negative else out
 
 
+def dated_lines(lines: DataFrame) -> DataFrame:
+    """One row per line id: force_code, whether the line is encodable, its year and month
+    (both null unless both are well formed) and its whole-number reading."""
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), raw_field(1))
+    ok = F.col("field_count") >= MIN_FIELDS
+    dated = ok & (month > 0) & raw_field(2).rlike(r"\A[0-9]{4}\z")
+    reading = raw_field(READING_FIELD)
+    return with_fields(lines).select(
+        "line_id",
+        "force_code",
+        ok.alias("encodable"),
+        F.when(dated, raw_field(2).try_cast("int")).alias("year"),
+        F.when(dated, month.cast("int")).alias("month"),
+        F.when(is_whole_number(reading), reading.cast("double")).alias("reading"),
+    ).dropDuplicates(["line_id"])
+
+
+def month_counts(lines: DataFrame) -> DataFrame:
+    """Per force, year and month (null for lines without a date): encodable lines and their mean reading."""
+    return dated_lines(lines).groupBy("force_code", "year", "month").agg(
+        count_if(F.col("encodable")).alias("lines"), F.avg("reading").alias("mean_reading")
+    )
+
+
+def monthly_returns(counts: DataFrame) -> DataFrame:
+    """``month_counts`` with every force in every month that any force has, and the change in
+    lines since the calendar month before (null if that month is missing for all forces)."""
+    months = counts.where("month IS NOT NULL").select("year", "month").distinct()
+    # The calendar bounds the months, and the result is this very grid.
+    grid = counts.select("force_code").distinct().crossJoin(F.broadcast(months))
+    filled = grid.join(counts, ["force_code", "year", "month"], "left").fillna(0, ["lines"])
+    number = F.col("year") * 12 + F.col("month")
+    by_force = Window.partitionBy("force_code").orderBy("year", "month")
+    change = F.when(F.lag(number).over(by_force) == number - 1, F.col("lines") - F.lag("lines").over(by_force))
+    return filled.withColumn("change", change)
+
+
+def reason_rules(lines: DataFrame, min_percent: int = 1) -> DataFrame:
+    """Conditions on one to four coded columns and the reasons that go with them.
+
+    A condition's open columns are null. A rule is reported if its condition and reason hold
+    together in at least ``min_percent`` of all lines, each line id counted once. ``lift``
+    compares its ``confidence`` with the reason's share of all lines.
+    """
+    coded = record_codes(lines).select("line_id", *CONDITIONS, "reason").dropDuplicates(["line_id"])
+    # At most one row per combination of codes is left for the cube.
+    combined = coded.groupBy(*CONDITIONS, "reason").agg(F.count(F.lit(1)).alias("n"))
+    by_reason = [
+        F.struct(F.lit(r).alias("reason"), F.sum(F.when(F.col("reason") == r, F.col("n")).otherwise(0)).alias("lines"))
+        for r in range(len(REASON))
+    ]
+    cube = combined.cube(*CONDITIONS).agg(
+        F.grouping_id().alias("open"), F.sum("n").alias("met"), F.array(*by_reason).alias("by_reason")
+    )
+    rules = cube.select(*CONDITIONS, "open", "met", F.inline("by_reason"))
+    unconditional = F.col("open") == 2 ** len(CONDITIONS) - 1
+    same_reason = Window.partitionBy("reason")
+    rules = rules.withColumn("all_lines", F.max(F.when(unconditional, F.col("met"))).over(same_reason)).withColumn(
+        "reason_lines", F.max(F.when(unconditional, F.col("lines"))).over(same_reason)
+    )
+    for c in CONDITIONS:
+        rules = rules.where(F.col(c).isNull() | (F.col(c) != UNKNOWN_CODE))
+    confidence = F.col("lines") / F.col("met")
+    return rules.where(~unconditional & (F.col("lines") * 100 >= F.col("all_lines") * min_percent)).select(
+        *CONDITIONS, "reason", "lines", confidence.alias("confidence"),
+        (confidence / (F.col("reason_lines") / F.col("all_lines"))).alias("lift"),
+    )
+
+
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Line ids stored more than once, with how many copies and whether all copies agree."""
     return (

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
@@ -32,14 +31,11 @@ def centres_of(model: KMeansModel) -> list[list[float]]:
 
 def squared_distance(features: Column, centre: Sequence[float]) -> Column:
     """Squared Euclidean distance from an ``array<double>`` to a fixed centre."""
-    if len(centre) <= 64:
-        terms = [(F.get(features, i) - F.lit(v)) * (F.get(features, i) - F.lit(v)) for i, v in enumerate(centre)]
-        total = terms[0]
-        for t in terms[1:]:
-            total = total + t
-        return total
-    lit_centre = F.array(*[F.lit(float(v)) for v in centre])
-    return F.aggregate(F.zip_with(features, lit_centre, lambda x, c: (x - c) * (x - c)), F.lit(0.0), lambda a, b: a + b)
+    terms = [(F.get(features, i) - F.lit(v)) * (F.get(features, i) - F.lit(v)) for i, v in enumerate(centre)]
+    total = terms[0]
+    for t in terms[1:]:
+        total = total + t
+    return total
 
 
 def assign(points: DataFrame, centres: Sequence[Sequence[float]], features_col: str = "features") -> DataFrame:
@@ -78,15 +74,16 @@ def settle_centres(points: DataFrame, centres: Sequence[Sequence[float]], featur
     A fit can stop while a boundary row would still change cluster, so a centre need not be
     the mean of the rows nearest to it. Each round assigns the rows, compares every centre
     with its members' mean (one aggregation), and replaces the centres by the means until
-    each differs by at most ``tolerance`` times that dimension's range. Usually the first
-    round already agrees, costing one pass.
+    each differs by at most ``tolerance`` times that dimension's range. Usually the centres
+    agree at once, costing one pass. Centres that still disagree after ``max_rounds``
+    replacements raise an error.
     """
     dims = len(centres[0])
     x = [F.get(F.col(features_col), i) for i in range(dims)]
     spans = points.agg(*[(F.max(c) - F.min(c)).alias(f"s{i}") for i, c in enumerate(x)]).first()
     limit = [tolerance * float(spans[f"s{i}"] or 0.0) for i in range(dims)]
     current = [list(c) for c in centres]
-    for _ in range(max_rounds):
+    for _ in range(max_rounds + 1):
         means = {
             r["cluster"]: [r[f"m{i}"] for i in range(dims)]
             for r in assign(points, current, features_col)
@@ -98,16 +95,15 @@ def settle_centres(points: DataFrame, centres: Sequence[Sequence[float]], featur
             return current
         for c, m in means.items():
             current[c] = [float(v) for v in m]
-    return current
+    raise RuntimeError("k-means centres still differ from their members' means; allow more iterations")
 
 
 def kmeans_centres(points: DataFrame, features_col: str = "features", k: int = 3, max_iter: int = 50,
                    tol: float = 1e-4, seed: int = 1) -> list[list[float]]:
-    """Fit k-means on ``points`` and return centres that agree with their members. The
-    points are cached for the fit's iterations and the settling passes only."""
-    cached = points.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        model = fit_kmeans(cached, features_col, k, max_iter, tol, seed)
-        return settle_centres(cached, centres_of(model), features_col)
-    finally:
-        cached.unpersist()
+    """Fit k-means on ``points`` and return centres that agree with their members.
+
+    The fit and the settling rounds share ``max_iter`` iterations. Cache ``points`` if they
+    are costly to compute: several passes read them.
+    """
+    model = fit_kmeans(points, features_col, k, max_iter, tol, seed)
+    return settle_centres(points, centres_of(model), features_col, max_rounds=max_iter - model.summary.numIter)

@@ -115,6 +115,20 @@ def reading_auc_binned(spark: SparkSession, folder: str) -> DataFrame:
     return roc_auc(spark, breath.reading_scores(lines_of(spark, folder)), bins=1000)
 
 
+def breath_monthly_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each force's lines, mean reading and change month by month, empty months included, to
+    spot missing deliveries. Encodable lines without a month or year are counted in the log."""
+    counts = breath.month_counts(lines_of(spark, folder)).checkpoint()
+    undated = counts.where("month IS NULL").agg(F.sum("lines")).first()[0] or 0
+    log.info("encodable breath lines left out for their month or year: %d", undated)
+    return breath.monthly_returns(counts).select("force_code", "year", "month", "lines", "mean_reading", "change")
+
+
+def breath_reason_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Combinations of day type, time band, age band and gender, and the reasons they go with."""
+    return breath.reason_rules(lines_of(spark, folder))
+
+
 def breath_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Line ids stored more than once, so a load can be deduplicated before it is counted."""
     return breath.duplicate_lines(lines_of(spark, folder))

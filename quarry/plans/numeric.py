@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import logging
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import bayes, clustering
-from quarry.session import new_path
+from quarry.session import new_path, persisted
 from quarry.sources.numeric_csv import labelled_points, numeric_vectors, parse_numeric
 from quarry.sources.tables import read_table
 from quarry.sources.text import write_quarantine
@@ -50,15 +49,12 @@ def naive_bayes_labelled_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_numeric_kmeans(lines: DataFrame, k: int = 3, seed: int = 1):
     """Parse, count the invalid lines left out, and fit k-means on the valid ones; returns
-    the centres and the counts. The parsed lines are cached while they are read repeatedly.
+    the centres and the counts. The text is parsed once, into a cache that lasts for the fit.
     """
-    parsed = parse_numeric(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
+    with persisted(parse_numeric(lines).select("valid", F.col("numbers").alias("features"))) as parsed:
         counts = {bool(r["valid"]): int(r["n"]) for r in parsed.groupBy("valid").agg(F.count(F.lit(1)).alias("n")).collect()}
         log.info("numeric lines: %d valid, %d left out as invalid", counts.get(True, 0), counts.get(False, 0))
-        centres = clustering.kmeans_centres(parsed.where("valid").select(F.col("numbers").alias("features")), k=k, seed=seed)
-    finally:
-        parsed.unpersist()
+        centres = clustering.kmeans_centres(parsed.where("valid").select("features"), k=k, seed=seed)
     return centres, counts
 
 

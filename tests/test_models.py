@@ -49,9 +49,31 @@ def test_kmeans_encoded_records_laws(spark, sf0001):
 
 
 def test_kmeans_assignments_are_nearest(spark, sf0001):
-    got = numeric.kmeans_assignments(spark, sf0001)
-    assert got.count() == numeric.numeric_csv_vectors(spark, sf0001).count()
-    assert got.where((F.col("cluster") < 0) | (F.col("cluster") > 2) | (F.col("distance") < 0)).count() == 0
+    got = {r["line_id"]: r for r in numeric.kmeans_assignments(spark, sf0001).collect()}
+    points = {r["line_id"]: r["features"] for r in numeric.numeric_csv_vectors(spark, sf0001).collect()}
+    assert got.keys() == points.keys()
+    ids = sorted(points)
+    x, cluster = np.array([points[i] for i in ids]), np.array([got[i]["cluster"] for i in ids])
+    # Centres are their members' means to within 0.1% of the range, so distances agree nearly.
+    means = np.stack([x[cluster == c].mean(axis=0) for c in range(3)])
+    away = np.sqrt(((x[:, None] - means[None]) ** 2).sum(axis=2))
+    slack = 0.002 * np.linalg.norm(x.max(axis=0) - x.min(axis=0))
+    assert np.all(away[np.arange(len(ids)), cluster] <= away.min(axis=1) + slack)
+    assert np.allclose(np.sqrt([got[i]["distance"] for i in ids]), away.min(axis=1), atol=slack)
+
+
+def test_kmeans_counts_the_lines_it_leaves_out(spark):
+    # Made-up lines, two of them without six numbers.
+    values = ["0,1,0,2,35,4", "1,0,1,3,70,2", "2,3,0,5,0,1", "0,1,0,2,n/a,4", ""]
+    lines = spark.createDataFrame([(v,) for v in values], "value string")
+    assert numeric.fit_numeric_kmeans(lines, k=2)[1] == {True: 3, False: 2}
+
+
+def test_unsettled_centres_raise_an_error(spark):
+    points = spark.createDataFrame([([0.0],), ([1.0],), ([10.0],)], "features array<double>")
+    with pytest.raises(RuntimeError):
+        clustering.settle_centres(points, [[0.0], [4.0]], max_rounds=0)
+    assert clustering.settle_centres(points, [[0.0], [4.0]], max_rounds=3) == [[0.5], [10.0]]
 
 
 def test_assign_ties_go_to_lower_cluster(spark):
