@@ -7,9 +7,13 @@ so most shingles stop after one draw. Two texts agree in a register with a proba
 the probability Jaccard similarity of their weighted shingles.
 
 Texts that agree in all registers of a band share a bucket. Within a bucket, texts are compared
-with its most central member, not with each other; only while a bucket still spans several
-groups do further comparisons follow, so every link inside a bucket counts. Each comparison
-is the exact Jaccard similarity of the two whole texts' shingle sets.
+with its most central member, the leader, not with each other. Where that leaves followers of a
+leader in several groups, two of them are compared only if they share one of their rare
+shingles. In any common order, the first shared element of two similar sets stands early in
+both. The order puts the leader's shingles last, so two texts that differ too much from the
+leader to be its copies are not paired by what all its followers hold. Every link inside a bucket
+is found without listing its pairs. Each comparison is the exact Jaccard similarity of the two
+whole texts' shingle sets.
 """
 
 from __future__ import annotations
@@ -29,7 +33,8 @@ from quarry.llm.tokens import slices
 
 BANDS, BAND_REGISTERS = 24, 5
 SIMILARITY = 0.8
-LEADER_ROUNDS = 3
+#: Sets of too different sizes cannot be similar, whatever they hold.
+ALIKE = f"least(shingles, size) >= {SIMILARITY} * greatest(shingles, size)"
 
 
 def signatures(text_of: np.ndarray, shingles: np.ndarray, weights: np.ndarray, texts: int, registers: int) -> np.ndarray:
@@ -75,6 +80,12 @@ def document_bands(docs: DataFrame) -> DataFrame:
     return known.mapInArrow(run, "doc_id long, digest binary, shingles long, bands array<long>")
 
 
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` (a, b and more) with the whole texts of both sides, text_a and text_b."""
+    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").select(*pairs.columns, "text_a", "text_b")
+
+
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole texts have a shingle similarity of at least ``SIMILARITY``."""
 
@@ -84,51 +95,79 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             near = pa.array(jaccard(shingler, batch["text_a"], batch["text_b"]) >= SIMILARITY)
             yield batch.select(["a", "b"]).filter(near)
 
-    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(
-        run, "a long, b long"
-    )
+    return with_texts(pairs.select("a", "b"), texts).mapInArrow(run, "a long, b long")
+
+
+def rare_shingles(shingler: Shingler, texts: pa.Array, leaders: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, hash and place of the shingles of which two similar followers of a leader share one.
+
+    Places count from 0 by hash, the leader's shingles last. Similar sets differ in at most a
+    fifth of their elements, so one more than that is enough.
+    """
+    text_of, shingles, _ = counted(*shingler.hashes(texts))
+    keyed = lambda row, value: mixed(value + row.astype(np.uint64) * BASE)
+    common = np.isin(keyed(text_of, shingles), keyed(*shingler.hashes(leaders)))
+    order = np.lexsort((shingles, common, text_of))
+    sizes = np.bincount(text_of, minlength=len(texts))
+    place = np.arange(len(order)) - (np.cumsum(sizes) - sizes)[text_of]
+    early = place <= (1 - SIMILARITY) * sizes[text_of] + 1e-6
+    return text_of[order[early]], shingles[order[early]], place[early]
+
+
+def pairs_by_rare_shingles(followers: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (a, b) of followers of one leader that may be similar and lie in different groups.
+
+    ``followers`` has a (the follower), b (its leader), shingles, and the groups of both,
+    component and own.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler = Shingler()
+        for batch in slices(batches, "text_a"):
+            row, shingles, place = rare_shingles(shingler, batch["text_a"], batch["text_b"])
+            leader = batch["b"].to_numpy().astype(np.uint64)
+            keys = pa.array(mixed(shingles + mixed(leader)[row]).view(np.int64))
+            rest = batch.select(["a", "shingles", "component", "own"]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([keys, pa.array(place), *rest.columns], ["key", "place", *rest.schema.names])
+
+    schema = "key long, place long, a long, shingles long, component long, own long"
+    keys = written(with_texts(followers, texts).mapInArrow(run, schema), "rare-shingles")
+    groups = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    keys = keys.join(groups.where("low != high").select("key"), "key")
+    # The leader's own group may be large; only texts outside it look for partners.
+    others = keys.select("key", F.col("a").alias("b"), F.col("shingles").alias("size"),
+                         F.col("component").alias("other"), F.col("place").alias("other_place"))
+    # Similar sets share at least this many elements, none of which stands before the first shared one.
+    least_shared = (F.col("shingles") + F.col("size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    early = (F.col("shingles") - F.col("place") >= least_shared) & (F.col("size") - F.col("other_place") >= least_shared)
+    pairs = keys.where("component != own").join(others, "key").where("component != other").where(early)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_links(docs: DataFrame, bands: DataFrame) -> DataFrame:
     """component and node for the distinct texts of ``bands`` that have a near-duplicate."""
     entries = bands.select("doc_id", "shingles", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    # A text that many others resemble lies in large buckets, so it is compared first.
     members = written(entries.join(shared, "bucket"), "buckets")
+    # A text that many others resemble lies in large buckets, so it leads them.
     central = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
-    members = written(members.drop("n").join(central, "doc_id"), "buckets")
+    leaders = members.join(central, "doc_id").groupBy("bucket").agg(
+        F.max(F.struct("weight", (-F.col("doc_id")).alias("id"), "shingles")).alias("leader"))
+    followers = members.join(leaders, "bucket").select(
+        F.col("doc_id").alias("a"), (-F.col("leader.id")).alias("b"), "shingles", F.col("leader.shingles").alias("size"))
+    followers = written(followers.distinct(), "followers")
     texts = written(id_and_text(docs).join(central.select("doc_id"), "doc_id", "left_semi"), "texts")
 
-    # Sets of too different sizes cannot be similar, whatever they hold.
-    alike = F.least("shingles", "size") >= SIMILARITY * F.greatest("shingles", "size")
-    links = None
-    groups = members.select(F.col("doc_id").alias("node"), F.col("doc_id").alias("component")).distinct()
-    for turn in range(LEADER_ROUNDS + 1):
-        placed = members.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id")
-        )
-        leaders = placed.groupBy("bucket").agg(
-            F.max(F.struct("weight", (-F.col("doc_id")).alias("id"), "component", "shingles")).alias("leader"),
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-        ).where("low != high").select("bucket", (-F.col("leader.id")).alias("leader"), F.col("leader.component").alias("own"), F.col("leader.shingles").alias("size"))
-        placed = written(placed.join(leaders, "bucket"), "buckets")
-        if turn < LEADER_ROUNDS:
-            pairs = placed.where("component != own").where(alike).select("doc_id", F.col("leader"))
-            members = placed.where("doc_id != leader").select("doc_id", "bucket", "weight", "shingles")
-        else:
-            other = placed.select("bucket", F.col("doc_id").alias("leader"), F.col("component").alias("own"), F.col("shingles").alias("size"))
-            pairs = placed.drop("leader", "own", "size").join(other, "bucket").where("component < own").where(alike)
-            pairs = pairs.select("doc_id", "leader")
-        pairs = pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
-        pairs = written(pairs, "pairs")
-        if pairs.isEmpty():
-            break
-        found = written(verified(pairs, texts), "links")
-        links = found if links is None else links.union(found)
-        groups = written(component_of(links), "groups")
-    return groups
+    links = written(verified(followers.where("a != b").where(ALIKE), texts), "links")
+    groups = written(component_of(links), "groups")
+    group_of = lambda node, name: groups.select(F.col("node").alias(node), F.col("component").alias(name))
+    placed = followers.join(group_of("a", "component"), "a", "left").join(group_of("b", "own"), "b", "left").select(
+        "a", "b", "shingles", F.coalesce("component", "a").alias("component"), F.coalesce("own", "b").alias("own"))
+    placed = written(placed, "followers")
+    divided = placed.where("component != own").select("b").distinct()
+    pairs = written(pairs_by_rare_shingles(placed.join(divided, "b", "left_semi"), texts), "pairs")
+    found = written(verified(pairs, texts), "links")
+    return groups if found.isEmpty() else written(component_of(links.union(found)), "groups")
 
 
 def mark_near_copies(docs: DataFrame) -> DataFrame:

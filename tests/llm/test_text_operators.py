@@ -4,10 +4,12 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import exact_dedup, near_dedup, packing, repeats, token_files
 from quarry.llm.run_index import RunIndex
+from quarry.llm.shingles import Shingler, counted
 from quarry.llm.store import default_tokenizer
 from quarry.llm.tokens import ChunkEncoder
 from quarry.session import new_path
@@ -71,6 +73,26 @@ def test_near_copies_match_all_pairs(spark, rows):
     assert got == group
 
 
+def test_similar_followers_share_an_early_rare_shingle():
+    # Made-up edits of one text: the leader and pairs of followers of any similarity.
+    rng, shingler, similar = random.Random(8), Shingler(), 0
+    for turn in range(300):
+        leader = prose(turn, 120).split(" ")
+        edited = lambda words, n: [rng.choice("xyz") * 3 + str(rng.random()) if i in rng.sample(range(120), n) else w
+                                   for i, w in enumerate(words)]
+        left = edited(leader, 1)
+        texts = pa.array([" ".join(left), " ".join(edited(left, rng.randrange(2))[rng.randrange(9):])])
+        row, shingles, place = near_dedup.rare_shingles(shingler, texts, pa.array([" ".join(leader)] * 2))
+        if near_dedup.jaccard(shingler, texts[:1], texts[1:])[0] < near_dedup.SIMILARITY:
+            continue
+        similar += 1
+        sizes = np.bincount(counted(*shingler.hashes(texts))[0])
+        least_shared = sizes.sum() * near_dedup.SIMILARITY / (1 + near_dedup.SIMILARITY) - 1e-6
+        early = [set(shingles[(row == i) & (sizes[i] - place >= least_shared)].tolist()) for i in (0, 1)]
+        assert early[0] & early[1]
+    assert similar > 50
+
+
 def test_run_index_finds_every_repeat():
     rng = random.Random(5)
     for _ in range(100):
