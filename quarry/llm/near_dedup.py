@@ -149,8 +149,9 @@ def near_links(docs: DataFrame, bands: DataFrame) -> DataFrame:
     entries = bands.select("doc_id", "shingles", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = written(entries.join(shared, "bucket"), "buckets")
-    # A text that many others resemble lies in large buckets, so it leads them.
-    central = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    # A text that many others resemble lies in large buckets, so it leads them. Written first, the
+    # ids have a known size, and while they are few Spark picks their texts without a shuffle.
+    central = written(members.groupBy("doc_id").agg(F.sum("n").alias("weight")), "weights")
     leaders = members.join(central, "doc_id").groupBy("bucket").agg(
         F.max(F.struct("weight", (-F.col("doc_id")).alias("id"), "shingles")).alias("leader"))
     followers = members.join(leaders, "bucket").select(
@@ -181,7 +182,7 @@ def mark_near_copies(docs: DataFrame) -> DataFrame:
     """
     bands = written(document_bands(docs), "bands")
     first = bands.groupBy("digest").agg(F.min(F.struct("doc_id", "shingles", "bands")).alias("first"))
-    distinct = first.select("digest", "first.*")
+    distinct = written(first.select("digest", "first.*"), "distinct")
     groups = near_links(docs, distinct).select(F.col("node").alias("doc_id"), "component")
     named = distinct.join(groups, "doc_id", "left").select(
         "digest", F.coalesce("component", "doc_id").alias("keep_id")
