@@ -26,6 +26,7 @@ from quarry.llm.store import id_and_text
 BUCKETS = 2**16
 KEPT_TERMS = 512
 MAX_TRAINING_ROWS = 20_000
+FIT_PARTITIONS = 8  # the sample is bounded, and every step of the fit runs one task per partition
 CHANCE = 20.0  # chi-square with one degree of freedom; under one of 65,536 unrelated terms exceeds it
 
 
@@ -66,7 +67,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -
     try:
         chosen = VectorSlicer(inputCol="terms", outputCol="features", indices=separating_terms(rows, KEPT_TERMS))
         machine = FMClassifier(factorSize=4, maxIter=200, stepSize=0.05, regParam=1e-4, seed=7)
-        model = machine.fit(chosen.transform(rows).select("label", "features"))
+        model = machine.fit(chosen.transform(rows).select("label", "features").coalesce(FIT_PARTITIONS))
     finally:
         rows.unpersist()
     return PipelineModel([words, terms, chosen, model])
