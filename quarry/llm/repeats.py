@@ -26,15 +26,33 @@ from pyspark.sql import functions as F
 
 from quarry.llm.run_index import RunIndex
 from quarry.llm.shingles import BASE, BYTE_VALUES, mixed
-from quarry.llm.store import id_and_text
+from quarry.llm.store import id_and_text, written
 from quarry.llm.tokens import slices
 
 ANCHOR = 32
 HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 INDEX_BYTES = 2_000_000
 REMEMBERED = 500_000
-SPOTS = "key long, doc_id long, place long"
-STRETCHES = "anchor long, doc_id long, start int, strings int, stretch binary"
+
+
+def told_apart(texts: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``texts`` and the columns that name one row of it.
+
+    That is doc_id alone if no id repeats. Otherwise ``copy`` numbers the rows of an id by their
+    texts; equal rows may swap numbers when they are computed again, which changes nothing.
+    """
+    ids = texts.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    ids = written(ids, "repeated-ids")
+    if ids.isEmpty():
+        return texts, ["doc_id"]
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("text")).cast("long")
+    single = texts.join(ids, "doc_id", "left_anti").withColumn("copy", F.lit(1).cast("long"))
+    return single.unionByName(texts.join(ids, "doc_id", "left_semi").withColumn("copy", copy)), ["doc_id", "copy"]
+
+
+def longs(names: list[str]) -> str:
+    """The schema of columns that hold whole numbers."""
+    return ", ".join(f"{name} long" for name in names)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,8 +95,8 @@ def anchors(data: np.ndarray, borders: np.ndarray, length: int) -> tuple[np.ndar
     return hashes[at], at, starts, np.flatnonzero(last) - starts + 1
 
 
-def anchor_table(docs: DataFrame, length: int) -> DataFrame:
-    """key, doc_id and place: the strings of each document by their anchors.
+def anchor_table(docs: DataFrame, names: list[str], length: int) -> DataFrame:
+    """key, the row's ``names`` and place: the strings of each document by their anchors.
 
     ``place`` holds four numbers, which keeps the largest shuffle narrow: the first string's
     start, the number of strings and the anchor's offset in the first string (both below
@@ -98,15 +116,16 @@ def anchor_table(docs: DataFrame, length: int) -> DataFrame:
             key = np.where(later, mixed(found + np.arange(len(found), dtype=np.uint64) * BASE), found)
             place = ((starts - borders[text]) * length + strings) * length + at - starts
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), batch["doc_id"].take(pa.array(text)), pa.array(place * 2 + (copies[which] > 1))],
-                ["key", "doc_id", "place"],
+                [pa.array(key.view(np.int64)), *batch.select(names).take(pa.array(text)).columns,
+                 pa.array(place * 2 + (copies[which] > 1))],
+                ["key", *names, "place"],
             )
 
-    return docs.mapInArrow(run, SPOTS)
+    return docs.mapInArrow(run, longs(["key", *names, "place"]))
 
 
-def stretches(spots: DataFrame, length: int) -> DataFrame:
-    """The bytes around each anchor of ``spots`` (doc_id, text, spots), in ascending doc_id order.
+def stretches(spots: DataFrame, names: list[str], length: int) -> DataFrame:
+    """The bytes around each anchor of ``spots`` (``names``, text, spots), in ascending order of ``names``.
 
     A stretch seen before in the partition has null bytes: all its strings are repeats.
     """
@@ -115,7 +134,7 @@ def stretches(spots: DataFrame, length: int) -> DataFrame:
         seen: set[bytes] = set()
         for batch in slices(batches):
             rows = []
-            for doc_id, text, own in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "spots"))):
+            for *row, text, own in zip(*(batch[c].to_pylist() for c in (*names, "text", "spots"))):
                 data = text.encode()
                 for place in sorted(own):
                     first, offset = divmod(place // 2, length)
@@ -123,23 +142,23 @@ def stretches(spots: DataFrame, length: int) -> DataFrame:
                     stretch = data[start : start + strings + length - 1]
                     digest = hashlib.blake2b(stretch, digest_size=16).digest()
                     if digest in seen:
-                        rows.append((None, doc_id, start, strings, None))
+                        rows.append((None, *row, start, strings, None))
                         continue
                     seen.add(digest)
                     anchor = hashlib.blake2b(stretch[offset : offset + ANCHOR], digest_size=8).digest()
-                    rows.append((int.from_bytes(anchor, "little", signed=True), doc_id, start, strings, stretch))
+                    rows.append((int.from_bytes(anchor, "little", signed=True), *row, start, strings, stretch))
             if len(seen) > REMEMBERED:
                 seen = set()
-            types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()]
-            names = [column.split()[0] for column in STRETCHES.split(", ")]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+            types = [pa.int64()] * (1 + len(names)) + [pa.int32(), pa.int32(), pa.binary()]
+            columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", *names, "start", "strings", "stretch"])
 
-    return spots.mapInArrow(run, STRETCHES)
+    return spots.mapInArrow(run, f"{longs(['anchor', *names])}, start int, strings int, stretch binary")
 
 
-def marked(group: pa.Table, length: int) -> pa.RecordBatch:
-    """doc_id, first and end of the bytes covered by repeated strings, for whole anchors."""
-    group = group.sort_by([("doc_id", "ascending"), ("start", "ascending")]).combine_chunks()
+def marked(group: pa.Table, names: list[str], length: int) -> pa.RecordBatch:
+    """The row's ``names``, first and end of the bytes covered by repeated strings, for whole anchors."""
+    group = group.sort_by([(name, "ascending") for name in (*names, "start")]).combine_chunks()
     coded = group["stretch"].combine_chunks().dictionary_encode()
     which = coded.indices.to_numpy()
     data, borders = text_bytes(coded.dictionary)
@@ -159,14 +178,14 @@ def marked(group: pa.Table, length: int) -> pa.RecordBatch:
     first, last = np.flatnonzero(cut[:-1]), np.flatnonzero(cut[1:])
     starts = group["start"].to_numpy()[row[first]]
     return pa.RecordBatch.from_arrays(
-        [group["doc_id"].combine_chunks().take(pa.array(row[first])), pa.array((starts + place[first]).astype(np.int32)),
-         pa.array((starts + place[last] + length).astype(np.int32))],
-        ["doc_id", "first", "end"],
+        [*(group[name].combine_chunks().take(pa.array(row[first])) for name in names),
+         pa.array((starts + place[first]).astype(np.int32)), pa.array((starts + place[last] + length).astype(np.int32))],
+        [*names, "first", "end"],
     )
 
 
-def repeated_spans(found: DataFrame, length: int) -> DataFrame:
-    """doc_id, first, end of the repeated bytes; ``found`` is sorted by anchor in each partition."""
+def repeated_spans(found: DataFrame, names: list[str], length: int) -> DataFrame:
+    """The row's ``names``, first, end of the repeated bytes; ``found`` is sorted by anchor in each partition."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -175,7 +194,7 @@ def repeated_spans(found: DataFrame, length: int) -> DataFrame:
             known = batch.filter(pc.is_null(batch["stretch"]))
             if known.num_rows:
                 ends = pc.add(pc.add(known["start"], known["strings"]), pa.scalar(length - 1, pa.int32()))
-                yield pa.RecordBatch.from_arrays([known["doc_id"], known["start"], ends], ["doc_id", "first", "end"])
+                yield pa.RecordBatch.from_arrays([*known.select([*names, "start"]).columns, ends], [*names, "first", "end"])
             batch = batch.filter(pc.is_valid(batch["stretch"]))
             if not batch.num_rows:
                 continue
@@ -187,14 +206,14 @@ def repeated_spans(found: DataFrame, length: int) -> DataFrame:
                 batch = batch.slice(more)
                 if not batch.num_rows:
                     continue
-                yield marked(pa.Table.from_batches(held), length)
+                yield marked(pa.Table.from_batches(held), names, length)
                 held, size = [], 0
             held.append(batch)
             size += batch["stretch"].nbytes
         if held:
-            yield marked(pa.Table.from_batches(held), length)
+            yield marked(pa.Table.from_batches(held), names, length)
 
-    return found.mapInArrow(run, "doc_id long, first int, end int")
+    return found.mapInArrow(run, f"{longs(names)}, first int, end int")
 
 
 def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -203,20 +222,20 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     A byte goes if a string of ``length`` bytes covers it that also starts earlier: in a document
     with a smaller doc_id, or earlier in its own. Strings are judged on the input. ``n_spans``
     counts the maximal runs of removed bytes. Null texts count as empty; shorter texts stay
-    whole. Rows with a null doc_id have no order and are left out;
-    doc_id must not repeat. An empty table
-    gives no rows; other columns are not read.
+    whole. Rows that share a doc_id are documents of their own, in the order of their texts, so
+    of equal rows one keeps its text. Rows with a null doc_id have no order and are left out. An
+    empty table gives no rows; other columns are not read.
     """
-    # Both joins below read these rows by doc_id; with equal filters Spark shuffles them once.
-    texts = id_and_text(docs).where(F.col("doc_id").isNotNull())
-    table = anchor_table(texts, length)
+    # Both joins below read these rows by the same names; with equal filters Spark shuffles them once.
+    texts, names = told_apart(id_and_text(docs).where(F.col("doc_id").isNotNull()))
+    table = anchor_table(texts, names, length)
     # A slice of texts adds one row at most to a key, so these groups stay small.
     shared = table.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1 OR place % 2 = 1")
-    spots = shared.groupBy("doc_id").agg(F.collect_list("place").alias("spots"))
-    found = stretches(texts.join(spots, "doc_id").sortWithinPartitions("doc_id"), length)
+    spots = shared.groupBy(*names).agg(F.collect_list("place").alias("spots"))
+    found = stretches(texts.join(spots, names).sortWithinPartitions(*names), names, length)
     # Stretches without bytes need no company, so they are spread by document.
-    found = found.withColumn("anchor", F.coalesce("anchor", F.xxhash64("doc_id"))).repartition("anchor").sortWithinPartitions("anchor")
-    spans = repeated_spans(found, length).groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+    found = found.withColumn("anchor", F.coalesce("anchor", F.xxhash64(*names))).repartition("anchor").sortWithinPartitions("anchor")
+    spans = repeated_spans(found, names, length).groupBy(*names).agg(F.collect_list(F.struct("first", "end")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -235,6 +254,6 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
             names = ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    return texts.join(spans, "doc_id", "left").mapInArrow(
+    return texts.join(spans, names, "left").mapInArrow(
         run, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long"
     )

@@ -123,6 +123,14 @@ def test_repeated_passages_match_brute_force(spark, rows):
             kept, len(data), int(gone.sum()), spans)
 
 
+def test_repeated_rows_keep_one_text(spark):
+    # Made-up texts: a row stored three times, another text with the same id, and a later copy.
+    text, other = prose(6, 60), prose(7, 60)
+    docs = documents(spark, [(1, text), (1, text), (1, other), (1, text), (2, other), (3, "short"), (3, "short")])
+    got = sorted((r["doc_id"], bytes(r["kept"]).decode()) for r in repeats.without_repeats(docs).collect())
+    assert got == sorted([(1, ""), (1, ""), (1, text), (1, other), (2, ""), (3, "short"), (3, "short")])
+
+
 def test_chunk_encoder_equals_the_tokenizer():
     import pyarrow as pa
 
