@@ -10,7 +10,10 @@ smallest hash inside it. Equal strings have equal anchors, so
 4. the marks return to their documents, which drop the covered bytes.
 
 Equal stretches within a partition are sent once, the later ones being repeats already, so a
-passage that stands in a third of all documents reaches its task a few times only.
+passage that stands in a third of all documents reaches its task a few times only. At its edges
+every document continues differently. So the strings around very common anchors are sent one by
+one, as digests, to the task of the whole string: equal strings still meet, and no task gets all
+that surrounds such an anchor.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +37,9 @@ ANCHOR = 32
 HIGH_HALF = np.uint64(0xFFFFFFFF00000000)
 INDEX_BYTES = 2_000_000
 REMEMBERED = 500_000
+DIGEST = 16
+#: One in ``SAMPLED`` pieces of text is searched for common anchors: those found over ``COMMON`` times.
+SAMPLED, PIECE, COMMON = 64, 1_024, 125
 
 
 def told_apart(texts: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -95,6 +102,36 @@ def anchors(data: np.ndarray, borders: np.ndarray, length: int) -> tuple[np.ndar
     return hashes[at], at, starts, np.flatnonzero(last) - starts + 1
 
 
+def anchor_hashes(texts: list[bytes]) -> np.ndarray:
+    """The hashes that ``anchors`` gives to these strings of ``ANCHOR`` bytes."""
+    data = np.frombuffer(b"".join(texts), np.uint8).reshape(-1, ANCHOR)
+    hashes = np.zeros(len(data), np.uint64)
+    for column in data.T:
+        hashes = hashes * BASE + BYTE_VALUES[column]
+    return mixed(hashes)
+
+
+def common_anchors(docs: DataFrame, length: int) -> set[int]:
+    """Hashes of the anchors with so many occurrences that their surroundings could fill a task.
+
+    The sample decides only how strings are dealt to tasks, never which ones count as repeats.
+    Each hash stands for thousands of occurrences, so the set is small beside the corpus.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in slices(batches):
+            data, _ = text_bytes(batch["text"])
+            pieces = data[: len(data) // PIECE * PIECE].reshape(-1, PIECE)
+            sample = pieces[rng.random(len(pieces)) * SAMPLED < 1].ravel()
+            found = anchors(sample, np.arange(0, len(sample) + 1, PIECE), length)[0]
+            keys, times = np.unique(found, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(times)], ["key", "times"])
+
+    sampled = docs.select("text").mapInArrow(run, "key long, times long")
+    return {r["key"] for r in sampled.groupBy("key").agg(F.sum("times").alias("n")).where(F.col("n") > COMMON).collect()}
+
+
 def anchor_table(docs: DataFrame, names: list[str], length: int) -> DataFrame:
     """key, the row's ``names`` and place: the strings of each document by their anchors.
 
@@ -124,31 +161,49 @@ def anchor_table(docs: DataFrame, names: list[str], length: int) -> DataFrame:
     return docs.mapInArrow(run, longs(["key", *names, "place"]))
 
 
-def stretches(spots: DataFrame, names: list[str], length: int) -> DataFrame:
+def stretches(spots: DataFrame, names: list[str], common: set[int], length: int) -> DataFrame:
     """The bytes around each anchor of ``spots`` (``names``, text, spots), in ascending order of ``names``.
 
-    A stretch seen before in the partition has null bytes: all its strings are repeats.
+    A stretch seen before in the partition has null bytes: all its strings are repeats. Around a
+    ``common`` anchor, each string is a row of its own, with a digest for its bytes and anchor.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[bytes] = set()
+
+        def new(data: bytes) -> bytes | None:
+            """The digest of ``data`` if it was not seen before."""
+            nonlocal seen
+            digest = hashlib.blake2b(data, digest_size=DIGEST).digest()
+            if digest in seen:
+                return None
+            if len(seen) > REMEMBERED:
+                seen = set()
+            seen.add(digest)
+            return digest
+
         for batch in slices(batches):
-            rows = []
+            rows, fresh, middles = [], [], []
             for *row, text, own in zip(*(batch[c].to_pylist() for c in (*names, "text", "spots"))):
                 data = text.encode()
                 for place in sorted(own):
                     first, offset = divmod(place // 2, length)
                     start, strings = divmod(first, length)
                     stretch = data[start : start + strings + length - 1]
-                    digest = hashlib.blake2b(stretch, digest_size=16).digest()
-                    if digest in seen:
+                    if new(stretch) is None:
                         rows.append((None, *row, start, strings, None))
                         continue
-                    seen.add(digest)
-                    anchor = hashlib.blake2b(stretch[offset : offset + ANCHOR], digest_size=8).digest()
-                    rows.append((int.from_bytes(anchor, "little", signed=True), *row, start, strings, stretch))
-            if len(seen) > REMEMBERED:
-                seen = set()
+                    fresh.append((row, start, strings, stretch))
+                    middles.append(stretch[offset : offset + ANCHOR])
+            for anchor, (row, start, strings, stretch) in zip(anchor_hashes(middles).view(np.int64).tolist(), fresh):
+                if anchor not in common:
+                    rows.append((anchor, *row, start, strings, stretch))
+                    continue
+                for i in range(strings):
+                    # The mark keeps a string apart from the stretch of one string noted above.
+                    digest = new(stretch[i : i + length] + b"1")
+                    key = digest and int.from_bytes(digest[:8], "little", signed=True)
+                    rows.append((key, *row, start + i, 1, digest))
             types = [pa.int64()] * (1 + len(names)) + [pa.int32(), pa.int32(), pa.binary()]
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
             yield pa.RecordBatch.from_arrays(columns, ["anchor", *names, "start", "strings", "stretch"])
@@ -161,11 +216,14 @@ def marked(group: pa.Table, names: list[str], length: int) -> pa.RecordBatch:
     group = group.sort_by([(name, "ascending") for name in (*names, "start")]).combine_chunks()
     coded = group["stretch"].combine_chunks().dictionary_encode()
     which = coded.indices.to_numpy()
-    data, borders = text_bytes(coded.dictionary)
+    # Digests equal each other or nothing, so only the stretches need an index.
+    whole = pc.greater_equal(pc.binary_length(coded.dictionary), length)
+    data, borders = text_bytes(coded.dictionary.filter(whole))
     # One separator after each distinct stretch; first occurrences stand in corpus order.
     text = np.insert(data.astype(np.int16) + 1, borders[1:], 0)
-    begins = borders[:-1] + np.arange(len(borders) - 1)
-    repeat = RunIndex(text).repeated(length)
+    begins = np.full(len(coded.dictionary), len(text))
+    begins[whole.to_numpy(zero_copy_only=False)] = borders[:-1] + np.arange(len(borders) - 1)
+    repeat = np.append(RunIndex(text).repeated(length), False)
     seen_before = np.ones(len(which), bool)
     seen_before[np.unique(which, return_index=True)[1]] = False
     strings = group["strings"].to_numpy().astype(np.int64)
@@ -232,7 +290,7 @@ def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
     # A slice of texts adds one row at most to a key, so these groups stay small.
     shared = table.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("key"))).where("n > 1 OR place % 2 = 1")
     spots = shared.groupBy(*names).agg(F.collect_list("place").alias("spots"))
-    found = stretches(texts.join(spots, names).sortWithinPartitions(*names), names, length)
+    found = stretches(texts.join(spots, names).sortWithinPartitions(*names), names, common_anchors(texts, length), length)
     # Stretches without bytes need no company, so they are spread by document.
     found = found.withColumn("anchor", F.coalesce("anchor", F.xxhash64(*names))).repartition("anchor").sortWithinPartitions("anchor")
     spans = repeated_spans(found, names, length).groupBy(*names).agg(F.collect_list(F.struct("first", "end")).alias("spans"))

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm import exact_dedup, near_dedup, packing, repeats, token_files
 from quarry.llm.run_index import RunIndex
@@ -106,8 +107,8 @@ def test_run_index_finds_every_repeat():
                 seen.add(string)
 
 
-def test_repeated_passages_match_brute_force(spark, rows):
-    length, seen = 100, set()
+def check_repeats(spark, rows, length=100):
+    seen = set()
     got = {r["doc_id"]: r for r in repeats.without_repeats(documents(spark, rows), length).collect()}
     for i, text in rows:
         data = (text or "").encode()
@@ -123,6 +124,27 @@ def test_repeated_passages_match_brute_force(spark, rows):
             kept, len(data), int(gone.sum()), spans)
 
 
+def test_repeated_passages_match_brute_force(spark, rows):
+    check_repeats(spark, rows)
+
+
+def test_no_task_gets_all_that_surrounds_a_common_passage(spark, monkeypatch):
+    # Made-up texts: one passage stands in all of them, each time between other words.
+    monkeypatch.setattr(repeats, "SAMPLED", 1, raising=False)
+    monkeypatch.setattr(repeats, "COMMON", 50, raising=False)
+    largest, spans = [], repeats.repeated_spans
+
+    def watched(found, *rest):
+        sizes = found.where("stretch IS NOT NULL").groupBy("anchor").agg(F.sum(F.length("stretch")).alias("n"))
+        largest.append(sizes.agg(F.max("n")).first()[0])
+        return spans(found, *rest)
+
+    monkeypatch.setattr(repeats, "repeated_spans", watched)
+    passage = prose(20, 60)
+    check_repeats(spark, [(i, f"{prose(100 + i, 150)} {passage} {prose(900 + i, 150)}") for i in range(400)])
+    assert largest[0] < 10_000
+
+
 def test_repeated_rows_keep_one_text(spark):
     # Made-up texts: a row stored three times, another text with the same id, and a later copy.
     text, other = prose(6, 60), prose(7, 60)
