@@ -14,14 +14,11 @@ from quarry.llm import exact_dedup, mixing, near_dedup, packing, toxicity
 from quarry.llm.store import default_tokenizer, written
 from quarry.sources.tables import read_table
 
-TOXIC = 0.5
-
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that a model fitted on the labelled ones scores below ``TOXIC``."""
+    """The documents that a model fitted on the labelled ones does not call toxic."""
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("toxic").alias("label"))
-    toxic = toxicity.score(toxicity.fit(docs, labels), docs).where(F.col("score") >= TOXIC)
-    return docs.join(toxic.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return toxicity.drop_toxic(toxicity.fit(docs, labels), docs)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.store import named_rows
+
 FAN_IN = 16
 ROUNDS = 2
 KEY = ["digest", "n_bytes", "second_hash"]
@@ -73,9 +75,7 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, without later copies of a text.
-
-    Rows with a null doc_id cannot be told apart and all stay.
-    """
-    dropped = mark_copies(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs``, all columns, one for each text, also where ids are null or repeated."""
+    rows = named_rows(docs)
+    dropped = mark_copies(rows).where(~F.col("kept")).select("doc_id")
+    return rows.join(dropped, "doc_id", "left_anti").select("row.*")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import component_of
 from quarry.llm.shingles import BASE, Shingler, counted, jaccard, mixed
-from quarry.llm.store import id_and_text, written
+from quarry.llm.store import id_and_text, named_rows, written
 from quarry.llm.tokens import slices
 
 BANDS, BAND_REGISTERS = 24, 5
@@ -196,6 +196,7 @@ def mark_near_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, all columns, with one document of each group of near-duplicates."""
-    dropped = mark_near_copies(docs).where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs``, all columns, one of each group of near-duplicates, whatever their ids."""
+    rows = named_rows(docs)
+    dropped = mark_near_copies(rows).where(~F.col("kept")).select("doc_id")
+    return rows.join(dropped, "doc_id", "left_anti").select("row.*")

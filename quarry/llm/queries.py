@@ -54,7 +54,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id",
         toxicity.held_out(F.col("doc_id")).alias("held_out"),
         "score",
-        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        (F.col("score") >= toxicity.TOXIC).cast("int").alias("predicted"),
     )
 
 

@@ -28,6 +28,7 @@ KEPT_TERMS = 512
 MAX_TRAINING_ROWS = 20_000
 FIT_PARTITIONS = 8  # the sample is bounded, and every step of the fit runs one task per partition
 CHANCE = 20.0  # chi-square with one degree of freedom; under one of 65,536 unrelated terms exceeds it
+TOXIC = 0.3  # texts that score at least this count as toxic
 
 
 def held_out(doc_id: Column) -> Column:
@@ -80,3 +81,9 @@ def score(model: PipelineModel, docs: DataFrame) -> DataFrame:
     """
     scored = model.transform(id_and_text(docs))
     return scored.select("doc_id", vector_to_array("probability")[1].alias("score"))
+
+
+def drop_toxic(model: PipelineModel, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns, whose own text scores below ``TOXIC``."""
+    rows = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
+    return model.transform(rows).where(vector_to_array("probability")[1] < TOXIC).select("row.*")

@@ -93,6 +93,9 @@ def test_toxicity_learns_pairs_of_terms(spark):
     assert sum(right) > 0.97 * len(right)
     assert all(0 <= scores[i] <= 1 for i in (9000, 9001, None))
     assert toxicity.score(model, odd.limit(0)).count() == 0
+    # Each row is judged by its own text, whatever its id.
+    shared = spark.createDataFrame([(None, "dolts martians"), (1, "dolts martians"), (1, "w1 w2"), (None, None)], "doc_id long, text string")
+    assert {tuple(r) for r in toxicity.drop_toxic(model, shared).collect()} == {(1, "w1 w2"), (None, None)}
 
 
 def test_licences_are_stated_or_inherited(spark):

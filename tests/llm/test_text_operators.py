@@ -57,6 +57,17 @@ def test_exact_copies_of_repeated_rows_and_null_ids(spark):
         (0, 0, 1, True), (0, 1, 3, False), (1, 1, 3, True), (1, 1, 3, True)]
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_copies, near_dedup.drop_near_copies])
+@pytest.mark.parametrize("last", [9, 2**63 - 1])
+def test_one_row_of_each_text_stays_whatever_its_id(spark, drop, last):
+    # Made-up rows: stored twice, without ids, and different texts under one id.
+    a, b, c, d = (prose(30 + i, 30) for i in range(4))
+    docs = documents(spark, [(1, a), (1, a), (None, b), (None, b), (2, c), (3, c), (3, d), (last, a), (None, c)])
+    left = drop(docs)
+    assert left.columns == docs.columns
+    assert sorted(r["text"] for r in left.collect()) == sorted([a, b, c, d])
+
+
 def test_near_copies_match_all_pairs(spark, rows):
     import re
 
