@@ -13,6 +13,7 @@ token budget ends. ``position`` spreads each source evenly over the mixture.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from quarry.llm.store import written
 
 BLOCKS = 1_024
-MAX_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -50,19 +50,49 @@ def fitted_exponent(shares: np.ndarray, max_passes: float | None = None, min_ent
 
     An entropy above that of equal weights cannot be reached and gives 0.
     """
-    low, high = 0.0, 1.0
-    if max_passes is not None and passes(shares, 0.0).max() <= max_passes:
+    if max_passes is None:
+        return even_enough(lambda exponent: entropy(tempered(shares, exponent)), min_entropy)
+    if passes(shares, 0.0).max() <= max_passes:
         return 0.0
-    if max_passes is None and entropy(shares) >= min_entropy:
-        return 1.0
+    return bisected(lambda exponent: passes(shares, exponent).max() > max_passes)[1]
+
+
+def bisected(raise_it: Callable[[float], bool]) -> tuple[float, float]:
+    """The exponents on both sides of the point from which ``raise_it`` is false."""
+    low, high = 0.0, 1.0
     for _ in range(60):
         middle = (low + high) / 2
-        if max_passes is not None:
-            raise_it = passes(shares, middle).max() > max_passes
-        else:
-            raise_it = entropy(tempered(shares, middle)) >= min_entropy
-        low, high = (middle, high) if raise_it else (low, middle)
-    return high if max_passes is not None else low
+        low, high = (middle, high) if raise_it(middle) else (low, middle)
+    return low, high
+
+
+def even_enough(entropy_at: Callable[[float], float], min_entropy: float) -> float:
+    """The largest exponent whose entropy reaches ``min_entropy``."""
+    return 1.0 if entropy_at(1.0) >= min_entropy else bisected(lambda exponent: entropy_at(exponent) >= min_entropy)[0]
+
+
+def source_reads(totals: DataFrame, max_passes: float | None, min_entropy: float | None) -> DataFrame:
+    """``totals`` (source, n) with ``reads``: how often each source is read.
+
+    The totals stay in Spark. The least and the most repeated source decide on a limit of
+    passes; an entropy takes one small aggregate for each step of the bisection.
+    """
+    counted = totals.where("n > 0")
+    least, most = counted.agg(F.min("n"), F.max("n")).first()
+    if most is None:
+        return totals.withColumn("reads", F.lit(1.0))
+    share = F.col("n") / F.lit(float(most))
+
+    def entropy_at(exponent: float) -> float:
+        power = F.pow(share, F.lit(exponent))
+        total, logs = counted.agg(F.sum(power), F.sum(power * exponent * F.log(share))).first()
+        return math.log(total) - logs / total
+
+    if max_passes is None:
+        exponent = even_enough(entropy_at, min_entropy)
+    else:
+        exponent = fitted_exponent(np.array([least, most]) / (least + most), max_passes)
+    return totals.withColumn("reads", F.when(F.col("n") > 0, F.pow(share, F.lit(exponent - 1))).otherwise(1.0))
 
 
 def mixture(docs: DataFrame, max_passes: float | None = 2.0, min_entropy: float | None = None, seed: int = 7) -> DataFrame:
@@ -71,7 +101,7 @@ def mixture(docs: DataFrame, max_passes: float | None = 2.0, min_entropy: float
     Read in the order of ``position``, the rows hold the sources in their target weights
     throughout. ``tokens`` counts the words of the text. A null source is a source of its own; a
     source without words is read once. Repeated rows are separate documents; an empty table
-    gives no rows. More than ``MAX_SOURCES`` sources raise an error.
+    gives no rows. There may be any number of sources.
     """
     rows = docs.select(
         "doc_id", "source", word_count(F.col("text")).alias("tokens"),
@@ -92,20 +122,11 @@ def mixed_documents(docs: DataFrame, max_passes: float = 2.0, seed: int = 7) ->
 
 def _uses(rows: DataFrame, max_passes: float | None, min_entropy: float | None, seed: int) -> DataFrame:
     """``rows`` once per use, with pass_number and position."""
-    spark = rows.sparkSession
     blocks = written(rows.groupBy("source", "block").agg(F.sum("tokens").alias("block_tokens")), "blocks")
-    totals = blocks.groupBy("source").agg(F.sum("block_tokens").alias("n")).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
-    counted = [r for r in totals if r["n"]]
-    reads = {r["source"]: 1.0 for r in totals}
-    if counted:
-        shares = np.array([r["n"] for r in counted]) / sum(r["n"] for r in counted)
-        exponent = fitted_exponent(shares, max_passes, min_entropy)
-        reads |= {r["source"]: float(p) for r, p in zip(counted, passes(shares, exponent))}
-    plan = spark.createDataFrame(
-        [(s, p, list(range(math.ceil(p - 1e-9)))) for s, p in reads.items()],
-        "read_source string, reads double, all_passes array<int>",
+    totals = written(blocks.groupBy("source").agg(F.sum("block_tokens").alias("n")), "sources")
+    plan = source_reads(totals, max_passes, min_entropy).select(
+        F.col("source").alias("read_source"), "reads",
+        F.sequence(F.lit(0), F.ceil(F.col("reads") - 1e-9).cast("int") - 1).alias("all_passes"),
     )
     order = Window.partitionBy("source", "pass_number").orderBy(F.xxhash64(F.lit(seed), "pass_number", "block"), "block")
     whole = Window.partitionBy("source", "pass_number")

@@ -76,6 +76,19 @@ def test_mixture_meets_its_targets(spark):
     assert mixing.mixture(df.limit(0)).count() == 0
 
 
+def test_any_number_of_sources_is_mixed(spark):
+    # Made-up documents: one source of eight words and 120,000 of one or two.
+    n = 120_000
+    totals = spark.range(n).select(F.col("id").cast("string").alias("source"), F.when(F.col("id") == 0, 8).otherwise(1 + F.col("id") % 2).alias("n"))
+    shares = np.array([8, *(1 + i % 2 for i in range(1, n))]) / (8 + sum(1 + i % 2 for i in range(1, n)))
+    for target in ({"max_passes": 2.0, "min_entropy": None}, {"max_passes": None, "min_entropy": 11.66}):
+        reads = mixing.passes(shares, mixing.fitted_exponent(shares, **target))
+        got = {r["source"]: r["reads"] for r in mixing.source_reads(totals, **target).collect()}
+        assert np.allclose([got[str(i)] for i in range(n)], reads, rtol=1e-6)
+    docs = totals.select(F.col("source").cast("long").alias("doc_id"), F.repeat(F.lit("w "), F.col("n").cast("int")).alias("text"), "source")
+    assert mixing.mixture(docs).select("doc_id").distinct().count() == n
+
+
 def test_toxicity_learns_pairs_of_terms(spark):
     # Made-up texts, toxic only if an insult stands next to a group's name.
     rng = random.Random(4)
