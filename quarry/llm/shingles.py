@@ -1,12 +1,15 @@
 """Hashes of word shingles, computed for many texts at once.
 
-Words are runs of ASCII letters and digits and of all non-ASCII characters, in lower case. A
-word's hash is a polynomial in its bytes, taken from running sums over the whole array of
+Words are runs of letters, marks and digits, in lower case. In scripts written without spaces each
+character is a word of its own, and so is every non-ASCII symbol. A word's hash is a polynomial in its bytes, taken from running sums over the whole array of
 texts, so no Python code runs per word.
 """
 
 from __future__ import annotations
 
+import unicodedata
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +17,61 @@ import pyarrow.compute as pc
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 BYTE_VALUES = np.random.default_rng(1).integers(1, 2**63, 256, dtype=np.uint64)
-IN_WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
+IN_WORD = np.array([b < 128 and chr(b).isalnum() for b in range(256)])
+#: Scripts written without spaces between words: first and last character of their blocks.
+UNSPACED = [
+    (0x0E00, 0x109F),  # Thai, Lao, Tibetan, Myanmar
+    (0x1780, 0x17FF),  # Khmer
+    (0x1950, 0x19DF),  # Tai Le, New Tai Lue
+    (0x1A20, 0x1AAF),  # Tai Tham
+    (0x1B00, 0x1B7F),  # Balinese
+    (0x2E80, 0x312F),  # Han radicals, kana, Bopomofo
+    (0x31A0, 0x9FFF),  # more Bopomofo and kana, Han
+    (0xA000, 0xA4CF),  # Yi
+    (0xA980, 0xA9FF),  # Javanese, Myanmar
+    (0xAA60, 0xAADF),  # Myanmar, Tai Viet
+    (0xF900, 0xFAFF),  # Han
+    (0xFF66, 0xFF9F),  # half-width kana
+    (0x1AFF0, 0x1B16F),  # kana
+    (0x20000, 0x3FFFF),  # Han
+]
+BETWEEN, INSIDE, ALONE = 0, 1, 2
+
+
+@lru_cache(maxsize=1)
+def character_kinds() -> np.ndarray:
+    """For every code point whether it stands between words, inside one, or is one alone."""
+    groups = "".join(unicodedata.category(chr(c))[0] for c in range(0x110000))
+    group = np.frombuffer(groups.encode(), np.uint8)
+    kinds = np.full(len(group), INSIDE, np.uint8)
+    kinds[group == ord("S")] = ALONE
+    for first, last in UNSPACED:
+        kinds[first : last + 1] = ALONE
+    kinds[(group == ord("P")) | (group == ord("Z"))] = BETWEEN
+    kinds[0x80:0xA0] = BETWEEN  # control characters, a line end among them
+    kinds[0x200B] = BETWEEN  # the space without width
+    return kinds
+
+
+def word_bytes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which bytes of UTF-8 text belong to words, and which of them continue the word of the byte before."""
+    word = IN_WORD[data]
+    parted = np.zeros(len(data) + 1, bool)
+    lead = np.flatnonzero(data >= 0xC0)
+    if len(lead):
+        code = data[lead].astype(np.int32)
+        size = 2 + (code >= 0xE0) + (code >= 0xF0)
+        code &= 0x7F >> size
+        for k in range(1, 4):
+            longer = size > k
+            code[longer] = code[longer] << 6 | data[lead[longer] + k] & 0x3F
+        kind = character_kinds()[code]
+        for k in range(4):
+            longer = size > k
+            word[lead[longer] + k] = kind[longer] != BETWEEN
+        alone = kind == ALONE
+        parted[lead[alone]] = parted[(lead + size)[alone]] = True
+    return word, word[1:] & word[:-1] & ~parted[1:-1]
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -52,8 +109,7 @@ class Shingler:
         data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
         begins = offsets[:-1] - offsets[0]
         self._grow(n)
-        word = IN_WORD[data]
-        joined = word[1:] & word[:-1]
+        word, joined = word_bytes(data)
         cuts = begins[(begins > 0) & (begins < n)]
         joined[cuts - 1] = False
         first = word.copy()

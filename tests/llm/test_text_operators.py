@@ -85,6 +85,17 @@ def test_near_copies_match_all_pairs(spark, rows):
     assert got == group
 
 
+def test_texts_without_spaces_have_many_words():
+    # Made-up strings of Han, kana and Thai characters; one character in the middle differs.
+    shingler, rng = Shingler(), random.Random(9)
+    for first, last in [(0x4E00, 0x9FA5), (0x3041, 0x3096), (0x0E01, 0x0E2E), (0x20000, 0x2A6D6)]:
+        text = "".join(chr(rng.randint(first, last)) for _ in range(200))
+        changed = text[:100] + chr(first + (text[100] == chr(first))) + text[101:]
+        assert near_dedup.jaccard(shingler, pa.array([text]), pa.array([changed]))[0] > 0.9
+    same = pa.array(["one two three four five six", "été à la plage"]), pa.array(["one，two。three “four”—five\u3000six", "été… à «la» plage！"])
+    assert near_dedup.jaccard(shingler, *same).tolist() == [1, 1]
+
+
 def test_similar_followers_share_an_early_rare_shingle():
     # Made-up edits of one text: the leader and pairs of followers of any similarity.
     rng, shingler, similar = random.Random(8), Shingler(), 0
