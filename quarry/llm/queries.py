@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
-    exact_dedup, licenses, mixing, near_dedup, packing, repeats, sharding, token_files, topk_search, toxicity,
+    divergence, exact_dedup, licenses, mixing, near_dedup, near_vectors, packing, repeats, sharding, token_files,
+    topk_search, toxicity, vector_codes,
 )
 from quarry.llm.store import default_tokenizer
 from quarry.session import new_path
@@ -89,3 +90,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 100-byte passages that occur earlier."""
     left = repeats.without_repeats(read_table(spark, folder, "documents"), length=100)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the word use of each source lies from that of its language and of the other sources."""
+    return divergence.source_divergences(read_table(spark, folder, "documents"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as four codebook indexes, with the error that this compression leaves."""
+    return vector_codes.vector_codes(read_table(spark, folder, "embeddings"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every vector, its near-duplicates of the same label and which vector of the group stays."""
+    return near_vectors.mark_near_vectors(read_table(spark, folder, "embeddings"))
