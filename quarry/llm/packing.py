@@ -23,7 +23,8 @@ from quarry.llm.tokens import encoder, slices
 PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 )
-BATCH_PIECES = 2_000
+BATCH_PIECES = 1_000
+TEXT_BYTES = 1_000_000  # of text encoded at once
 
 
 class Windows:
@@ -105,7 +106,7 @@ def pack(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows = Windows(length, open_windows, smallest_piece, TaskContext.get().partitionId() << 33)
-        for batch in slices(batches):
+        for batch in slices(batches, size=TEXT_BYTES):
             flat, counts = encoder(tokenizer).encode(batch["text"], end_id)
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), np.split(flat, np.cumsum(counts)[:-1])):
                 windows.add(doc_id, ids)

@@ -17,17 +17,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_CHUNKS = 1_000_000
+CACHED_CHUNKS = 400_000
+LEARNED_AT_ONCE = 20_000
 SLICE_BYTES = 4_000_000
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``SLICE_BYTES`` of text, at least one row."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``size`` bytes of text, at least one row."""
     for batch in batches:
         if not batch.num_rows:
             continue
         sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        part = np.cumsum(sizes, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             yield batch.slice(start, end - start)
@@ -57,6 +58,18 @@ class ChunkEncoder:
         self.known: dict[str, int] = {}
         self.pool = np.zeros(0, np.uint32)
         self.begins = self.sizes = np.zeros(0, np.int64)
+        self.recurred = np.zeros(0, bool)
+
+    def _make_room(self) -> None:
+        """Keep the chunks that came again after they were learned, unless even these fill half the room."""
+        kept, names = np.flatnonzero(self.recurred), list(self.known)
+        sizes, begins, pool = self.sizes[kept], self.begins[kept], self.pool
+        self._forget()
+        if 0 < len(kept) <= CACHED_CHUNKS // 2:
+            ends = np.cumsum(sizes)
+            self.known = {names[i]: n for n, i in enumerate(kept.tolist())}
+            self.pool = pool[np.repeat(begins - (ends - sizes), sizes) + np.arange(ends[-1])]
+            self.begins, self.sizes, self.recurred = ends - sizes, sizes, np.zeros(len(kept), bool)
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode new chunks, all in one call: the tokenizer takes them as ready-made words."""
@@ -66,16 +79,20 @@ class ChunkEncoder:
         self.begins = np.concatenate([self.begins, len(self.pool) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.pool = np.concatenate([self.pool, np.array(coded.ids, np.uint32)])
+        self.recurred = np.concatenate([self.recurred, np.zeros(len(chunks), bool)])
 
     def _numbers(self, chunks: list[str]) -> np.ndarray:
         """The number of each chunk."""
         if len(self.known) > CACHED_CHUNKS:
-            self._forget()
+            self._make_room()
         found = np.fromiter(map(self.known.get, chunks, repeat(-1)), np.int64, len(chunks))
+        self.recurred[found[found >= 0]] = True
         new = np.flatnonzero(found < 0)
         if len(new):
             found[new] = np.arange(len(new)) + len(self.sizes)
-            self._learn([chunks[i] for i in new.tolist()])
+            # The tokenizer's own result takes far more memory than the ids kept of it.
+            for start in range(0, len(new), LEARNED_AT_ONCE):
+                self._learn([chunks[i] for i in new[start : start + LEARNED_AT_ONCE].tolist()])
         return found
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
