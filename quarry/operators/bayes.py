@@ -66,10 +66,18 @@ def split_fit_report(spark: SparkSession, points: DataFrame, weights=(0.7, 0.3),
     """Split ``points`` at random, fit on the first part, and report one row: train_rows,
     test_rows and the test accuracy in percent (null without test rows); ``points`` too
     when ``with_points``. The points are cached while the fit and the report read them."""
-    from quarry.operators.splits import TEST, TRAIN, random_split
+    from quarry.operators.splits import random_split
+
+    return fit_report(random_split(points, weights, seed, key=key), with_points)
+
+
+def fit_report(points: DataFrame, with_points: bool = False) -> DataFrame:
+    """Fit on the ``points`` whose ``split`` is train and report as ``split_fit_report`` does."""
+    from quarry.operators.splits import TEST, TRAIN
     from quarry.session import persisted
 
-    with persisted(random_split(points, weights, seed, key=key)) as split:
+    spark = points.sparkSession
+    with persisted(points) as split:
         fit = fit_naive_bayes(split.where(F.col("split") == TRAIN))
         is_test = F.col("split") == TEST
         row = predict(fit, split).agg(

@@ -9,12 +9,16 @@ no join and no Python.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.columns import with_computed
+from quarry.session import persisted
+
 
 def fit_kmeans(points: DataFrame, features_col: str = "features", k: int = 3, max_iter: int = 50,
                tol: float = 1e-4, seed: int = 1) -> KMeansModel:
@@ -107,3 +111,54 @@ def kmeans_centres(points: DataFrame, features_col: str = "features", k: int = 3
     """
     model = fit_kmeans(points, features_col, k, max_iter, tol, seed)
     return settle_centres(points, centres_of(model), features_col, max_rounds=max_iter - model.summary.numIter)
+
+
+def silhouette(points: DataFrame, centres: Sequence[Sequence[float]], features_col: str = "features") -> tuple[list[int], float, float]:
+    """The clusters that have rows, the cost, and the mean silhouette by squared distance.
+
+    The summed squared distance from a row to a cluster of m rows is m times its squared distance
+    to their mean plus their own spread around it. So each cluster's size, mean and spread, from
+    one pass, give every row's score in a second one, and no two rows are ever compared.
+    """
+    dims = range(len(centres[0]))
+    stats = assign(points, centres, features_col).groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("distance").alias("cost"),
+        *[F.avg(F.get(F.col(features_col), i)).alias(f"m{i}") for i in dims]).orderBy("cluster").collect()
+    mean = {r["cluster"]: [r[f"m{i}"] for i in dims] for r in stats}
+    # The spread around the mean is the cost less what the centre is off the mean.
+    spread = {r["cluster"]: max(0.0, r["cost"] - r["n"] * sum((m - c) ** 2 for m, c in zip(mean[r["cluster"]], centres[r["cluster"]])))
+              for r in stats}
+    cost = sum(r["cost"] for r in stats)
+    if len(stats) < 2:
+        return list(mean), cost, 0.0
+    # Each row's mean squared distance to the rows of every cluster, its own position among them, and its size.
+    away = F.array(*[squared_distance(F.col(features_col), mean[r["cluster"]]) + spread[r["cluster"]] / r["n"] for r in stats])
+    place = F.array_position(F.array(*[F.lit(r["cluster"]) for r in stats]), F.col("cluster")).cast("int") - 1
+    size = F.get(F.array(*[F.lit(r["n"]) for r in stats]), F.col("place"))
+    rows = with_computed(assign(points, centres, features_col), away=away, place=place)
+    own = F.get("away", F.col("place")) * F.col("size") / F.greatest(F.col("size") - 1, F.lit(1))
+    other = F.array_min(F.filter("away", lambda _, i: i != F.col("place")))
+    rows = with_computed(with_computed(rows, size=size), own=own, other=other)
+    larger = F.greatest("own", "other")
+    score = F.when((F.col("size") > 1) & (larger > 0), (F.col("other") - F.col("own")) / larger).otherwise(0.0)
+    return list(mean), cost, rows.agg(F.avg(score)).first()[0]
+
+
+def compare_cluster_counts(points: DataFrame, counts: Sequence[int], max_iter: int = 50, seed: int = 1, parallelism: int = 4) -> DataFrame:
+    """One row per number of clusters in ``counts``: k, centres (of clusters with rows), cost,
+    silhouette, and best for the highest silhouette (ties: the fewest clusters)."""
+    with persisted(points.select("features")) as rows:
+
+        def fitted(k: int) -> tuple:
+            centres = centres_of(fit_kmeans(rows, k=k, max_iter=max_iter, seed=seed))
+            centres = settle_centres(rows, centres, max_rounds=max_iter)
+            used, cost, score = silhouette(rows, centres)
+            return k, [centres[c] for c in used], cost, score
+
+        found = []
+        if not rows.isEmpty():
+            with ThreadPoolExecutor(parallelism) as pool:
+                found = list(pool.map(fitted, sorted(counts)))
+    best = max(found, key=lambda r: (r[3], -r[0]), default=None)
+    return points.sparkSession.createDataFrame(
+        [(*r, r is best) for r in found], "k int, centres array<array<double>>, cost double, silhouette double, best boolean")

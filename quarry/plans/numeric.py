@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import bayes, clustering
+from quarry.operators.splits import hash_split
 from quarry.session import new_path, persisted
 from quarry.sources.numeric_csv import labelled_points, numeric_vectors, parse_numeric
 from quarry.sources.tables import read_table
@@ -41,10 +43,11 @@ def labelled_csv_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def naive_bayes_labelled_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Naive Bayes predicting the gender code from the other five codes: 70/30 random split
-    with seed 13, one row of train_rows, test_rows and test accuracy in percent."""
+    """Naive Bayes predicting the gender code from the other five codes: 70/30 split by a
+    hash of the line id, one row of train_rows, test_rows and test accuracy in percent.
+    Lines with a negative feature are left out."""
     pts = labelled_points(lines_of(spark, folder)).where(~F.exists("features", lambda x: x < 0))
-    return bayes.split_fit_report(spark, pts.select("line_id", "label", "features"), (0.7, 0.3), 13)
+    return bayes.fit_report(hash_split(pts.select("line_id", "label", "features"), "line_id"))
 
 
 def fit_numeric_kmeans(lines: DataFrame, k: int = 3, seed: int = 1):
@@ -73,3 +76,9 @@ def kmeans_assignments(spark: SparkSession, folder: str) -> DataFrame:
     return clustering.assign(numeric_vectors(lines), centres).select(
         "line_id", "cluster", "distance"
     )
+
+
+def kmeans_cluster_count(spark: SparkSession, folder: str, counts: Sequence[int] = range(2, 9)) -> DataFrame:
+    """How well two to eight clusters suit the valid numeric lines: centres, cost and silhouette
+    of each fit, and which number of clusters has the highest silhouette."""
+    return clustering.compare_cluster_counts(numeric_vectors(lines_of(spark, folder)), counts)

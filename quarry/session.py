@@ -37,3 +37,10 @@ def persisted(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK)
     finally:
         cached.unpersist()
 
+
+
+def saved(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder and read back, so that later jobs don't compute it again."""
+    path = new_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

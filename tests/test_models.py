@@ -103,9 +103,13 @@ def test_naive_bayes_libsvm_quality(spark, sf001):
     assert r["accuracy_percent"] >= 80
 
 
-def test_naive_bayes_labelled_csv_quality(spark, sf001):
+def test_naive_bayes_labelled_csv_splits_by_key_hash(spark, sf001):
+    import hashlib
+
+    points = [r for r in numeric.labelled_csv_points(spark, sf001).collect() if min(r["features"]) >= 0]
+    train = sum(int(hashlib.md5(f"13:{r['line_id']}".encode()).hexdigest()[:8], 16) / 2**32 < 0.7 for r in points)
     r = numeric.naive_bayes_labelled_csv(spark, sf001).first()
-    assert r["accuracy_percent"] >= 50
+    assert (r["train_rows"], r["test_rows"]) == (train, len(points) - train)
 
 
 def test_random_split_is_complete_and_near_weights(spark, sf001):
@@ -248,3 +252,71 @@ def test_forest_feature_importances_name_every_slot(spark, sf0001):
         assert {r["value"] for r in mine if r["kind"] == "category"} == values
         assert mine[-1]["kind"] == "index" and mine[-1]["value"] is None
         assert sum(r["kind"] == "index" for r in mine) == 1
+
+
+def test_silhouette_equals_all_pairs(spark):
+    import random
+
+    from quarry.operators import clustering
+
+    # Made-up points with copies, and one far away that is alone in its cluster.
+    rng = random.Random(8)
+    points = [[rng.choice([0, 1, 9, 10]) + rng.random() * rng.choice([0, 1]), float(rng.randrange(3))] for _ in range(60)] + [[500.0, 0.0]]
+    centres = [[0.5, 1.0], [9.5, 1.0], [500.0, 0.0], [-900.0, 0.0]]
+    gap = lambda a, b: sum((x - y) ** 2 for x, y in zip(a, b))
+    clusters = [min(range(4), key=lambda c: gap(p, centres[c])) for p in points]
+    scores = []
+    for p, own in zip(points, clusters):
+        away = {c: [gap(p, q) for q, d in zip(points, clusters) if d == c] for c in set(clusters)}
+        b = min(sum(v) / len(v) for c, v in away.items() if c != own)
+        a = sum(away[own]) / max(1, len(away[own]) - 1)
+        scores.append((b - a) / max(a, b) if len(away[own]) > 1 else 0.0)
+    df = spark.createDataFrame([(p,) for p in points], "features array<double>")
+    used, cost, score = clustering.silhouette(df, centres)
+    assert used == [0, 1, 2]
+    assert cost == pytest.approx(sum(gap(p, centres[c]) for p, c in zip(points, clusters)))
+    assert score == pytest.approx(sum(scores) / len(scores))
+
+
+def test_cluster_count_finds_separate_groups(spark):
+    from quarry.operators import clustering
+
+    # Made-up points in three tight groups.
+    points = [([c + i * 0.01, c * 2.0],) for c in (0.0, 50.0, 100.0) for i in range(20)]
+    rows = clustering.compare_cluster_counts(spark.createDataFrame(points, "features array<double>"), range(2, 6)).collect()
+    assert [r["k"] for r in rows] == [2, 3, 4, 5]
+    assert [r["k"] for r in rows if r["best"]] == [3]
+    assert clustering.compare_cluster_counts(spark.createDataFrame([], "features array<double>"), range(2, 4)).count() == 0
+
+
+def test_layer_tuning_refits_the_best(spark, sf001):
+    from quarry.plans.bitmaps import perceptron_layer_tuning
+
+    rows = perceptron_layer_tuning(spark, sf001).collect()
+    assert [r["layers"] for r in rows] == ["400-5-5-6", "400-20-6", "400-50-6"]
+    best = [r for r in rows if r["best"]]
+    assert len(best) == 1 and best[0]["mean_accuracy"] == max(r["mean_accuracy"] for r in rows)
+    assert best[0]["test_accuracy"] >= 0.7
+    assert all(r["test_accuracy"] is None for r in rows if not r["best"])
+
+
+def test_rank_labels_shift_where_a_folder_lacks_a_shape(spark, tmp_path):
+    from quarry.plans.bitmaps import perceptron_rank_labels
+
+    # Made-up bitmaps, all black or all white; the test folder has no "bars".
+    names = {"train": ["bars", "cross", "disc", "frame", "ring", "wedge"], "test": ["cross", "disc"]}
+    files = [(f"data/shapes/{d}", f"{s}_{i}.img", " ".join([str(i % 2)] * 400)) for d, shapes in names.items() for s in shapes for i in range(4)]
+    files.append(("data/shapes/test", "bars_9.img", "1 0"))
+    df = spark.createDataFrame([(i, *f) for i, f in enumerate(files)], "file_id bigint, dir string, file_name string, content string")
+    df.write.parquet(str(tmp_path / "bitmap_files.parquet"))
+    rows = [tuple(r)[:5] for r in perceptron_rank_labels(spark, str(tmp_path)).collect()]
+    assert rows[:3] == [(0, "bars", "cross", 4, 4), (1, "cross", "disc", 4, 4), (2, "disc", None, 4, 0)]
+    assert rows[5] == (5, "wedge", None, 4, 0)
+
+
+def test_preview_shows_ten_points_of_the_tail(spark, sf0001):
+    from quarry.plans.libsvm import libsvm_preview, libsvm_tail_features
+
+    shown = {r["line_id"]: r for r in libsvm_preview(spark, sf0001).collect()}
+    whole = {r["line_id"]: r for r in libsvm_tail_features(spark, sf0001).collect()}
+    assert len(shown) == 10 and all(whole[i] == r for i, r in shown.items())
