@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.words import BATCH_SECONDS, batch_word_counts
+from quarry.operators.words import BATCH_SECONDS, batch_start, batch_word_counts
 
 _TOP_SCHEMA = "bidx bigint, word string, count bigint"
 # kind 0: a word of a shard's list at the start of range q; kind 1: a word's new count in a
@@ -120,13 +120,23 @@ def running_top_words(lines: DataFrame, k: int = 10, time_col: str = "received_a
                       ranges: int | None = None) -> DataFrame:
     """``batch_start``, ``word``, ``count``: the ``k`` most frequent words over all rows whose
     batch is at or before each batch that has rows (ties filled in word order)."""
-    spark = lines.sparkSession
+    batches = lines.select(batch_start(time_col, seconds).alias("batch_start")).distinct()
+    return running_top_counts(batch_word_counts(lines, time_col, seconds), batches, None, k, seconds, shards, ranges)
+
+
+def running_top_counts(counts: DataFrame, batches: DataFrame, base: DataFrame | None = None, k: int = 10,
+                       seconds: int = BATCH_SECONDS, shards: int | None = None, ranges: int | None = None) -> DataFrame:
+    """``running_top_words`` from each batch's word counts (batch_start, word, count).
+
+    ``batches`` holds every batch_start that gets a list, once. ``base`` has the counts (word, count)
+    of everything before the first of them.
+    """
+    spark = counts.sparkSession
     n = shards or int(spark.conf.get("spark.sql.shuffle.partitions"))
     r = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     step = seconds * 1_000_000
-    batches = lines.select(
-        F.floor(F.unix_micros(time_col) / F.lit(step)).cast("bigint").alias("bidx")
-    ).distinct()
+    index = F.floor(F.unix_micros("batch_start") / F.lit(step)).cast("bigint").alias("bidx")
+    batches = batches.select(index)
     fractions = [i / r for i in range(1, r)]
     stats = batches.agg(
         F.min("bidx").alias("first"),
@@ -136,9 +146,9 @@ def running_top_words(lines: DataFrame, k: int = 10, time_col: str = "received_a
         return spark.createDataFrame([], "batch_start timestamp, word string, count bigint")
     bounds = sorted(set(int(x) for x in stats["cuts"] if x > stats["first"]))
 
-    counts = batch_word_counts(lines, time_col, seconds).select(
-        F.floor(F.unix_micros("batch_start") / F.lit(step)).cast("bigint").alias("bidx"), "word", "count"
-    )
+    counts = counts.select(index, "word", "count")
+    if base is not None:
+        counts = counts.unionByName(base.select(F.lit(stats["first"] - 1).cast("bigint").alias("bidx"), "word", "count"))
     sharded = counts.withColumn("shard", F.pmod(F.xxhash64("word"), F.lit(n)).cast("int"))
     changes = sharded.groupBy("shard").applyInPandas(_shard_changes(k, bounds), schema=_EVENT_SCHEMA)
     markers = batches.select(

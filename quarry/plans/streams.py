@@ -35,11 +35,11 @@ def stream_top_words(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_running_top_words(spark: SparkSession, folder: str) -> DataFrame:
-    """After each 10-second batch of the table (by arrival time), the ten most frequent
-    words over every row received up to and including that batch."""
-    from quarry.operators.running import running_top_words
-
-    return running_top_words(read_table(spark, folder, TABLE))
+    """After each 10-second batch (by arrival time), the ten most frequent words over
+    everything received up to it."""
+    sink, checkpoint = new_path(spark, "running-top-words"), new_path(spark, "running-top-words-checkpoint")
+    st.start_batch_running_top_words(table_rows(spark, folder), sink, checkpoint, trigger=TO_THE_END).awaitTermination()
+    return st.read_top_words(spark, sink)
 
 
 def stream_trending_words(spark: SparkSession, folder: str) -> DataFrame:

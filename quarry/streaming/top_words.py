@@ -10,11 +10,13 @@ checkpoint neither loses nor repeats lines.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.operators.running import running_top_counts
 from quarry.operators.words import BATCH_SECONDS, top_per_group, words
+from quarry.session import persisted
 
 HOUR = "hour"
 
@@ -56,6 +58,23 @@ def _overwrite(df: DataFrame, path: str, *keys: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
+def hour_of(time: str) -> Column:
+    return F.floor(F.unix_seconds(time) / 3600)
+
+
+def save_counts(partial: DataFrame, path: str) -> list[int]:
+    """Save a micro-batch's counts by hour and epoch; returns the hours that it touches."""
+    with persisted(partial) as rows:
+        _overwrite(rows, path, HOUR, "epoch")
+        return sorted(r[HOUR] for r in rows.select(HOUR).distinct().collect())
+
+
+def read_hours(like: DataFrame, path: str, hours: list[int]) -> DataFrame:
+    """The rows saved for ``hours``, with the columns of ``like``. No other folder is listed."""
+    reader = like.sparkSession.read.schema(like.schema).option("basePath", path)
+    return reader.parquet(*[f"{path}/{HOUR}={h}" for h in hours])
+
+
 def start_stream_top_words(lines: DataFrame, sink: str, checkpoint: str, k: int = 10,
                            seconds: int = BATCH_SECONDS, time_col: str = "received_at",
                            trigger: dict | None = None) -> StreamingQuery:
@@ -67,14 +86,11 @@ def start_stream_top_words(lines: DataFrame, sink: str, checkpoint: str, k: int
     def emit(batch: DataFrame, epoch_id: int) -> None:
         tokens = words(batch.withColumn("batch_start", start), keep=("batch_start",))
         counts = tokens.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count"))
-        hour = F.floor(F.unix_seconds("batch_start") / 3600).alias(HOUR)
-        partial = counts.select("*", hour, F.lit(epoch_id).alias("epoch"))
-        _overwrite(partial, f"{sink}/counts", HOUR, "epoch")
-        saved = spark.read.schema(partial.schema).parquet(f"{sink}/counts")
-        touched = [r[HOUR] for r in saved.where(F.col("epoch") == epoch_id).select(HOUR).distinct().collect()]
-        totals = saved.where(F.col(HOUR).isin(touched)).groupBy(HOUR, "batch_start", "word").agg(
-            F.sum("count").alias("count"))
-        _overwrite(top_per_group(totals, "batch_start", k), f"{sink}/top", HOUR)
+        partial = counts.select("*", hour_of("batch_start").alias(HOUR), F.lit(epoch_id).alias("epoch"))
+        hours = save_counts(partial, f"{sink}/counts")
+        if hours:
+            totals = read_hours(partial, f"{sink}/counts", hours).groupBy(HOUR, "batch_start", "word").agg(F.sum("count").alias("count"))
+            _overwrite(top_per_group(totals, "batch_start", k), f"{sink}/top", HOUR)
 
     writer = lines.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": f"{seconds} seconds"}))
@@ -170,3 +186,49 @@ def start_stream_running_top_words(lines: DataFrame, sink: str, checkpoint: str,
     writer = counts.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": f"{seconds} seconds"}))
     return writer.start()
+
+
+def saved_hours(spark: SparkSession, path: str) -> set[int]:
+    """The hours that ``path`` has folders for; empty if nothing was saved yet."""
+    try:
+        return {r[HOUR] for r in spark.read.parquet(path).select(F.col(HOUR).cast("bigint")).distinct().collect()}
+    except AnalysisException:
+        return set()
+
+
+def start_batch_running_top_words(lines: DataFrame, sink: str, checkpoint: str, k: int = 10,
+                                  seconds: int = BATCH_SECONDS, trigger: dict | None = None) -> StreamingQuery:
+    """After each batch of arrival time, the ``k`` most frequent words over everything up to it.
+
+    Every hour's counts are saved, with the total of all hours before it. A micro-batch works out
+    the lists of the hours that it touches from these; only where lines come late do later hours
+    follow. Replays overwrite, and a restart goes on from what is saved.
+    """
+    spark = lines.sparkSession
+    start = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / seconds) * seconds)
+    known = saved_hours(spark, f"{sink}/counts")
+
+    def emit(batch: DataFrame, epoch_id: int) -> None:
+        placed = batch.withColumn("batch_start", start)
+        # A row without a word marks a batch that has lines.
+        tokens = words(placed, keep=("batch_start",)).unionByName(placed.select("batch_start", F.lit(None).cast("string").alias("word")))
+        counts = tokens.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("count"))
+        partial = counts.select("*", hour_of("batch_start").alias(HOUR), F.lit(epoch_id).alias("epoch"))
+        touched = save_counts(partial, f"{sink}/counts")
+        known.update(touched)
+        for hour in sorted(h for h in known if touched and h >= touched[0]):
+            before = max((h for h in known if h < hour), default=None)
+            base = None
+            if before is not None:
+                past = read_hours(partial, f"{sink}/counts", [before]).where("word IS NOT NULL").select("word", "count")
+                if before != min(known):
+                    past = past.unionByName(spark.read.schema("word string, count bigint").parquet(f"{sink}/before/{HOUR}={before}"))
+                past.groupBy("word").agg(F.sum("count").alias("count")).write.mode("overwrite").parquet(f"{sink}/before/{HOUR}={hour}")
+                base = spark.read.schema("word string, count bigint").parquet(f"{sink}/before/{HOUR}={hour}")
+            own = read_hours(partial, f"{sink}/counts", [hour])
+            totals = own.where("word IS NOT NULL").groupBy("batch_start", "word").agg(F.sum("count").alias("count"))
+            top = running_top_counts(totals, own.select("batch_start").distinct(), base, k, seconds)
+            _overwrite(top.withColumn(HOUR, F.lit(hour)), f"{sink}/top", HOUR)
+
+    writer = lines.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": f"{seconds} seconds"})).start()

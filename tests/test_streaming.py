@@ -144,3 +144,29 @@ def test_running_top_words_any_shards_and_ranges(spark, shards, ranges):
     for r in running_top_words(df, k=k, shards=shards, ranges=ranges).collect():
         got.setdefault(int((r["batch_start"] - t0).total_seconds()) // 10, []).append((r["word"], r["count"]))
     assert {b: sorted(v) for b, v in got.items()} == want
+
+
+def test_running_lists_follow_late_lines_and_restarts(spark):
+    from collections import Counter
+
+    # Made-up lines over four hours in five deliveries, the last of them for the first hours.
+    rng = random.Random(9)
+    t0 = dt.datetime(2026, 3, 2, 8, 0, 0)
+    at = lambda hours: t0 + dt.timedelta(seconds=rng.uniform(0, 90) + 3600 * hours)
+    parts = [[(rng.randrange(9**9), at(h), " ".join(rng.choices("abcde", k=3))) for _ in range(8)] for h in (1, 1, 3, 4, 0)]
+    parts[1].append((1, t0 + dt.timedelta(hours=2), "  "))
+    src, sink, ckpt = (new_path(spark, f"test-running-lists-{n}") for n in ("src", "sink", "ckpt"))
+    schema = "line_id bigint, received_at timestamp, value string"
+    for i, rows in enumerate(parts):
+        write_part(spark, src, rows, f"p{i}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(src)
+        st.start_batch_running_top_words(stream, sink, ckpt, k=3, trigger={"availableNow": True}).awaitTermination()
+    got = {}
+    for r in st.read_top_words(spark, sink).collect():
+        got.setdefault(int((r["batch_start"] - t0).total_seconds()) // 10, []).append((r["word"], r["count"]))
+    want, running = {}, Counter()
+    lines = sorted((int((ts - t0).total_seconds()) // 10, text) for rows in parts for _, ts, text in rows)
+    for b, text in lines:
+        running.update(text.split() or [])
+        want[b] = sorted(sorted(running.items(), key=lambda wc: (-wc[1], wc[0]))[:3])
+    assert {b: sorted(v) for b, v in got.items()} == want
