@@ -5,9 +5,9 @@ together, such as an insult next to the mention of a group. A factorization mach
 learns a weight for every pair of terms, from a short factor vector per term.
 
 Texts are split into lower-case words, which are hashed to ``BUCKETS`` presence features. The
-``KEPT_TERMS`` buckets that best separate the labels on the training rows go into the model,
-less those whose link to the label could be chance; whole texts are read, and one insult
-weighs as much in a long text as in a short one.
+buckets that show any link to the label on the training rows go into the model. The bar is low,
+since a term that is toxic only in pairs has a weak link of its own. Whole texts are read, and one
+insult weighs as much in a long text as in a short one.
 """
 
 from __future__ import annotations
@@ -24,10 +24,9 @@ from pyspark.sql import functions as F
 from quarry.llm.store import id_and_text
 
 BUCKETS = 2**16
-KEPT_TERMS = 512
 MAX_TRAINING_ROWS = 20_000
 FIT_PARTITIONS = 8  # the sample is bounded, and every step of the fit runs one task per partition
-CHANCE = 20.0  # chi-square with one degree of freedom; under one of 65,536 unrelated terms exceeds it
+CHANCE = 6.6  # chi-square with one degree of freedom; one unrelated term in a hundred exceeds it
 TOXIC = 0.3  # texts that score at least this count as toxic
 
 
@@ -36,8 +35,8 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def separating_terms(rows: DataFrame, kept: int) -> list[int]:
-    """At most ``kept`` buckets whose presence depends most on the label, by the chi-square statistic.
+def separating_terms(rows: DataFrame) -> list[int]:
+    """The buckets whose presence depends on the label, by the chi-square statistic.
 
     At least one bucket is returned, even if none depends on the label.
     """
@@ -49,24 +48,26 @@ def separating_terms(rows: DataFrame, kept: int) -> list[int]:
     share = (df0 + df1) / (n0 + n1)
     gap = df1 / n1 - df0 / n0
     chi_square = gap**2 / np.maximum(share * (1 - share) * (1 / n0 + 1 / n1), 1e-12)
-    best = np.argsort(-chi_square, kind="stable")[: min(kept, max(1, int((chi_square > CHANCE).sum())))]
-    return sorted(best.tolist())
+    return np.flatnonzero(chi_square > CHANCE).tolist() or [int(chi_square.argmax())]
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> PipelineModel:
     """Fit on the documents that ``labels`` (doc_id, label 0 or 1) covers.
 
     At most ``max_rows`` labels are used, picked by a hash of doc_id, so the sample to broadcast
-    is bounded. Rows with a null label or id are left out. At least one row must remain.
+    is bounded. Rows with a null label or id are left out. An empty clean text is always added, so
+    that without any labels nothing counts as toxic.
     """
     usable = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
     sample = usable.select("doc_id", F.col("label").cast("double")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     words = RegexTokenizer(inputCol="text", outputCol="words", pattern=r"[^\p{L}\p{N}]+")
     terms = HashingTF(inputCol="words", outputCol="terms", numFeatures=BUCKETS, binary=True)
-    rows = terms.transform(words.transform(id_and_text(docs).join(F.broadcast(sample), "doc_id")))
+    texts = id_and_text(docs).join(F.broadcast(sample), "doc_id").select("label", "text")
+    texts = texts.union(docs.sparkSession.createDataFrame([(0.0, "")], texts.schema))
+    rows = terms.transform(words.transform(texts))
     rows = rows.select("label", "terms").persist()
     try:
-        chosen = VectorSlicer(inputCol="terms", outputCol="features", indices=separating_terms(rows, KEPT_TERMS))
+        chosen = VectorSlicer(inputCol="terms", outputCol="features", indices=separating_terms(rows))
         machine = FMClassifier(factorSize=4, maxIter=200, stepSize=0.05, regParam=1e-4, seed=7)
         model = machine.fit(chosen.transform(rows).select("label", "features").coalesce(FIT_PARTITIONS))
     finally:

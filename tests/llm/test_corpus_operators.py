@@ -111,6 +111,29 @@ def test_toxicity_learns_pairs_of_terms(spark):
     assert {tuple(r) for r in toxicity.drop_toxic(model, shared).collect()} == {(1, "w1 w2"), (None, None)}
 
 
+def test_toxicity_catches_many_different_pairs(spark):
+    # Made-up texts with 30 insults and 30 group names, toxic only where one of each stands together.
+    rng = random.Random(5)
+    rows = []
+    for i in range(10_000):
+        insult, group = rng.random() < 0.28, rng.random() < 0.28
+        words = [f"w{rng.randrange(1000)}" for _ in range(30)] + [f"dolt{rng.randrange(30)}"] * insult + [f"martian{rng.randrange(30)}"] * group
+        rng.shuffle(words)
+        rows.append((i, " ".join(words), int(insult and group)))
+    df = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit(df.drop("label"), df.where("doc_id < 8500").select("doc_id", "label"))
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score(model, df.where("doc_id >= 8500")).collect()}
+    caught = [scores[i] >= toxicity.TOXIC for i, _, label in rows[8500:] if label]
+    alarms = [scores[i] >= toxicity.TOXIC for i, _, label in rows[8500:] if not label]
+    assert sum(caught) >= 0.9 * len(caught) and sum(alarms) <= 0.02 * len(alarms)
+
+
+def test_without_labels_nothing_is_toxic(spark):
+    docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
+    model = toxicity.fit(docs, spark.createDataFrame([], "doc_id long, label int"))
+    assert toxicity.drop_toxic(model, docs).count() == 2
+
+
 def test_licences_are_stated_or_inherited(spark):
     files = [
         ("a/LICENSE", "Released under the MIT License."), ("a/b/x.py", "code"), ("a/b/c/COPYING", "Licensed under CC BY 4.0"),
