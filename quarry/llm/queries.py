@@ -79,11 +79,13 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """The licence of every document: stated, or inherited from its language's or source's folder."""
+    """The licence that every document states, or that a licence file of its source's language folder states."""
     docs = read_table(spark, folder, "documents")
-    path = F.concat_ws("/", F.coalesce("source", F.lit("unknown")), F.coalesce("lang", F.lit("unknown")), "doc_id")
+    # Documents without an id are told apart by their texts.
+    name = F.coalesce(F.col("doc_id").cast("string"), F.concat(F.lit("text-"), F.sha2(F.coalesce("text", F.lit("")), 256)))
+    path = F.concat_ws("/", F.coalesce("source", F.lit("unknown")), F.coalesce("lang", F.lit("unknown")), name)
     found = licenses.file_licenses(docs.select(path.alias("path"), "text"))
-    return found.select(F.substring_index("path", "/", -1).cast("long").alias("doc_id"), "*")
+    return found.select(F.substring_index("path", "/", -1).try_cast("long").alias("doc_id"), "*")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

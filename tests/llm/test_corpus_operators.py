@@ -149,3 +149,33 @@ def test_licences_are_stated_or_inherited(spark):
         None: ("MIT", None), "a/driver.txt": ("MIT", "a/"),
     }
     assert licenses.file_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def test_standard_notices_get_their_own_licence(spark):
+    gnu = "free software; you can redistribute it and/or modify\n * it under the terms of the GNU {} as published by\n * the Free Software Foundation; either version {} of the License, or\n * (at your option) any later version."
+    notices = {
+        "BSD-2-Clause": "Copyright 2020 A. All rights reserved.\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n1. Keep this notice.",
+        "AGPL-3.0": "/* This program is " + gnu.format("Affero General Public License", 3),
+        "GPL-2.0": "/* This program is " + gnu.format("General Public License", 2),
+        "GPL-3.0": "/* This program is " + gnu.format("General Public License", 3),
+        "LGPL-2.1": "/* This library is " + gnu.format("Lesser General Public License", 2.1),
+        "CC-BY-NC-SA-4.0": "This work is licensed under a Creative Commons\nAttribution-NonCommercial-ShareAlike 4.0 International License.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "EPL-2.0": "This program and the accompanying materials are made available under the\nterms of the Eclipse Public License 2.0.",
+        "Proprietary": "All rights reserved.",
+        None: "Nothing is said here.",
+    }
+    # Many files with the same notices must not change what they are recognised as.
+    rows = [(f"src/en/{n}-{i}", text) for n, text in enumerate(notices.values()) for i in range(30)]
+    found = licenses.file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()
+    names = list(notices)
+    assert {(names[int(r["path"].split("/")[2].split("-")[0])], r["license"]) for r in found} == {(n, n) for n in names}
+
+
+def test_documents_without_ids_have_their_own_licence(spark, tmp_path):
+    from quarry.llm.queries import document_licenses
+
+    rows = [(None, "Released under the MIT License.", "en", "a"), (None, None, "en", "a"), (1, "All rights reserved.", None, None), (2, "x", None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {(r["doc_id"], r["license"]) for r in document_licenses(spark, str(tmp_path)).collect()}
+    assert got == {(None, "MIT"), (None, None), (1, "Proprietary"), (2, None)}
