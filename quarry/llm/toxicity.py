@@ -27,6 +27,7 @@ BUCKETS = 2**16
 MAX_TRAINING_ROWS = 20_000
 FIT_PARTITIONS = 8  # the sample is bounded, and every step of the fit runs one task per partition
 CHANCE = 6.6  # chi-square with one degree of freedom; one unrelated term in a hundred exceeds it
+LEAST_TEXTS = 5  # in fewer training texts a term's link to the label means nothing
 TOXIC = 0.3  # texts that score at least this count as toxic
 
 
@@ -48,7 +49,8 @@ def separating_terms(rows: DataFrame) -> list[int]:
     share = (df0 + df1) / (n0 + n1)
     gap = df1 / n1 - df0 / n0
     chi_square = gap**2 / np.maximum(share * (1 - share) * (1 / n0 + 1 / n1), 1e-12)
-    return np.flatnonzero(chi_square > CHANCE).tolist() or [int(chi_square.argmax())]
+    linked = (chi_square > CHANCE) & (df0 + df1 >= LEAST_TEXTS)
+    return np.flatnonzero(linked).tolist() or [int(chi_square.argmax())]
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> PipelineModel:
