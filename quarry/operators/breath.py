@@ -27,6 +27,7 @@ from quarry.functions.text import split_fields
 CODE_COLUMNS = tuple(name for name, _, _ in CODED_FIELDS)
 ENCODED_ORDER = ("gender", "reason", "day_type", "time_band", "reading", "age_band")
 CONDITIONS = ("day_type", "time_band", "age_band", "gender")
+STOP = ("reason", "day_type", "time_band")
 MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 
@@ -177,19 +178,32 @@ def numeric_records(coded: DataFrame, non_negative: bool = False) -> DataFrame:
     return out.where(F.col("reading_value") >= 0) if non_negative else out
 
 
+def line_date() -> tuple[Column, Column]:
+    """``year`` and ``month`` of a split line, both null unless it is encodable and both are well formed."""
+    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), raw_field(1))
+    dated = (F.col("field_count") >= MIN_FIELDS) & (month > 0) & raw_field(2).rlike(r"\A[0-9]{4}\z")
+    return F.when(dated, raw_field(2).try_cast("int")).alias("year"), F.when(dated, month.cast("int")).alias("month")
+
+
+def dated_records(lines: DataFrame) -> DataFrame:
+    """year, month and the six encoded values (``features``) of every line whose reading is a number,
+    each line id once."""
+    coded = with_codes(encodable(with_fields(lines))).select("line_id", *line_date(), *ENCODED_ORDER)
+    values = [F.col("reading_value" if c == "reading" else c).cast("double") for c in ENCODED_ORDER]
+    records = numeric_records(coded).select("line_id", "year", "month", F.array(*values).alias("features"))
+    return records.dropDuplicates(["line_id"]).drop("line_id")
+
+
 def dated_lines(lines: DataFrame) -> DataFrame:
     """One row per line id: force_code, whether the line is encodable, its year and month
     (both null unless both are well formed) and its whole-number reading."""
-    month = F.array_position(F.array(*[F.lit(m) for m in MONTHS]), raw_field(1))
     ok = F.col("field_count") >= MIN_FIELDS
-    dated = ok & (month > 0) & raw_field(2).rlike(r"\A[0-9]{4}\z")
     reading = raw_field(READING_FIELD)
     return with_fields(lines).select(
         "line_id",
         "force_code",
         ok.alias("encodable"),
-        F.when(dated, raw_field(2).try_cast("int")).alias("year"),
-        F.when(dated, month.cast("int")).alias("month"),
+        *line_date(),
         F.when(is_whole_number(reading), reading.cast("double")).alias("reading"),
     ).dropDuplicates(["line_id"])
 
@@ -246,6 +260,28 @@ def reason_rules(lines: DataFrame, min_percent: int = 1) -> DataFrame:
     )
 
 
+def force_comparison(lines: DataFrame) -> DataFrame:
+    """Each force's mean reading against the mean that its own mix of stops leads one to expect.
+
+    Stops with the same reason, day type and time band are alike; a line's expected reading is the
+    mean over all forces' stops like it. Each line id counts once.
+    """
+    coded = with_codes(encodable(with_fields(lines))).where(is_whole_number(F.col("reading")))
+    readings = coded.select("line_id", "force_code", *STOP, F.col("reading").cast("double").alias("reading"))
+    # At most one row per force and combination of codes is left to compare.
+    sums = readings.dropDuplicates(["line_id"]).groupBy("force_code", *STOP).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("reading").alias("total"))
+    alike = Window.partitionBy(*STOP)
+    expected = F.col("n") * F.sum("total").over(alike) / F.sum("n").over(alike)
+    forces = sums.withColumn("expected", expected).groupBy("force_code").agg(
+        F.sum("n").alias("readings"), F.sum("total").alias("total"), F.sum("expected").alias("expected"))
+    return forces.select(
+        "force_code", "readings", (F.col("total") / F.col("readings")).alias("mean_reading"),
+        (F.col("expected") / F.col("readings")).alias("expected_reading"),
+        F.when(F.col("expected") != 0, F.col("total") / F.col("expected")).alias("ratio"),
+    )
+
+
 def duplicate_lines(lines: DataFrame) -> DataFrame:
     """Line ids stored more than once, with how many copies and whether all copies agree."""
     return (

@@ -129,6 +129,11 @@ def breath_reason_rules(spark: SparkSession, folder: str) -> DataFrame:
     return breath.reason_rules(lines_of(spark, folder))
 
 
+def breath_force_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Each force's mean reading, and the mean expected from its own mix of reasons, day types and time bands."""
+    return breath.force_comparison(lines_of(spark, folder))
+
+
 def breath_duplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Line ids stored more than once, so a load can be deduplicated before it is counted."""
     return breath.duplicate_lines(lines_of(spark, folder))

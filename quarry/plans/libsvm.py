@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import bayes, neural
+from quarry.operators.feature_choice import accuracy_with, best_features
 from quarry.operators.metrics import accuracy_percent, classification_summary
 from quarry.operators.splits import TEST, TRAIN, hash_split, random_split
 from quarry.session import new_path, persisted
@@ -147,6 +148,19 @@ def naive_bayes_libsvm(spark: SparkSession, folder: str) -> DataFrame:
     return bayes.split_fit_report(spark, tail_points(spark, folder), (0.7, 0.3), 13, with_points=True)
 
 
+def naive_bayes_feature_choice(spark: SparkSession, folder: str) -> DataFrame:
+    """Test accuracy of Naive Bayes on the last 150 features and on the 150 that best tell the labels apart."""
+    with persisted(svm.valid_points(parsed_lines(spark, folder)).select("line_id", "label", "indices", "values")) as pts:
+        width = svm.data_width(pts) or 0
+        split = hash_split(pts.where(~svm.has_negative(F.col("values"))), "line_id")
+        choices = {
+            "last": list(range(max(width - TAIL, 0) + 1, width + 1)),
+            "best": best_features(split.where(F.col("split") == TRAIN), width, TAIL),
+        }
+        rows = [(name, kept, accuracy_with(split, width, kept)) for name, kept in choices.items()]
+    return spark.createDataFrame(rows, "choice string, features array<int>, accuracy_percent double")
+
+
 def perceptron_libsvm_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Perceptron D-5-5-(largest label + 1) on full-width points, 60/40 random split (seed 1234)."""
     pts, width = points_and_width(spark, folder)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import new_path
 from quarry.sources.tables import read_table
-from quarry.streaming import deliveries, reason_scores
+from quarry.streaming import breath_load, deliveries, reason_scores
 from quarry.streaming import top_words as st
 
 TABLE = "word_stream"
@@ -71,3 +71,11 @@ def stream_reason_scores(spark: SparkSession, folder: str) -> DataFrame:
     lines = table_rows(spark, folder, "breath_test_lines")
     reason_scores.start_reason_scores(lines, model, sink, checkpoint, TO_THE_END).awaitTermination()
     return spark.read.schema("line_id long, reason int, probability array<double>").parquet(sink)
+
+
+def breath_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all breath-test lines as they arrive, and report per file what was loaded, rejected or is missing."""
+    sink, checkpoint = new_path(spark, "breath-load"), new_path(spark, "breath-load-checkpoint")
+    lines = table_rows(spark, folder, "breath_test_lines")
+    breath_load.start_breath_load(lines, sink, checkpoint, TO_THE_END).awaitTermination()
+    return breath_load.load_ledger(spark, sink)

@@ -87,3 +87,15 @@ def test_reading_scores_keep_known_reasons_only(spark):
     got = sorted(tuple(r) for r in breath.reading_scores(lines_df(spark)).collect())
     assert got == [(0.0, 0.0), (1.0, 75.0)]
     assert breath.reading_scores(lines_df(spark)).where(F.col("score") < 0).count() == 0
+
+
+def test_force_comparison_by_hand(spark):
+    # Made-up lines of two forces: weekday stops read 10, 10 and 40, weekend stops 80; one line is stored twice.
+    line = "Other,Jan,2020,{},12am-4am,{},16-19,Male"
+    rows = [(1, "A", line.format("Weekday", 10)), (2, "A", line.format("Weekday", 10)), (2, "A", line.format("Weekday", 10)),
+            (3, "B", line.format("Weekday", 40)), (4, "B", line.format("Weekend", 80)), (5, "C", line.format("Weekend", "n/a"))]
+    lines = spark.createDataFrame(rows, "line_id bigint, force_code string, value string")
+    got = {r["force_code"]: tuple(r)[1:] for r in breath.force_comparison(lines).collect()}
+    assert got == {"A": (2, 10.0, 20.0, 0.5), "B": (2, 60.0, 50.0, 1.2)}
+    zero = spark.createDataFrame([(1, "A", line.format("Weekday", 0))], lines.schema)
+    assert tuple(breath.force_comparison(zero).first()) == ("A", 1, 0.0, 0.0, None)
