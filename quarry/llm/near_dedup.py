@@ -10,10 +10,11 @@ Texts that agree in all registers of a band share a bucket. Within a bucket, tex
 with its most central member, the leader, not with each other. Where that leaves followers of a
 leader in several groups, two of them are compared only if they share one of their rare
 shingles. In any common order, the first shared element of two similar sets stands early in
-both. The order puts the leader's shingles last, so two texts that differ too much from the
-leader to be its copies are not paired by what all its followers hold. Every link inside a bucket
-is found without listing its pairs. Each comparison is the exact Jaccard similarity of the two
-whole texts' shingle sets.
+both, and earlier still in the smaller one. The order puts the leader's shingles last, so two texts
+that differ too much from the leader to be its copies are not paired by what all its followers hold.
+Every link inside a bucket is found without listing its pairs. Each comparison is the exact Jaccard
+similarity of the two whole texts' weighted shingles. The probability Jaccard similarity of the same
+weights is never lower, so texts that pass the comparison share a band almost surely.
 """
 
 from __future__ import annotations
@@ -27,14 +28,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import component_of
-from quarry.llm.shingles import BASE, Shingler, counted, jaccard, mixed
+from quarry.llm.shingles import BASE, Shingler, jaccard, mixed, weighted
 from quarry.llm.store import id_and_text, named_rows, written
 from quarry.llm.tokens import slices
 
 BANDS, BAND_REGISTERS = 24, 5
 SIMILARITY = 0.8
-#: Sets of too different sizes cannot be similar, whatever they hold.
-ALIKE = f"least(shingles, size) >= {SIMILARITY} * greatest(shingles, size)"
+ROUNDING = 1e-6  # what sums of weights may be off
+#: Texts of too different weights cannot be similar, whatever they hold.
+ALIKE = f"least(shingles, size) >= {SIMILARITY} * greatest(shingles, size) - {ROUNDING}"
+#: How much of a text's weight may stand before the first shingle it shares with a similar text of
+#: at least its own weight, and with one of at most its own weight.
+BEFORE_IN_SMALLER, BEFORE_IN_LARGER = (1 - SIMILARITY) / (1 + SIMILARITY), 1 - SIMILARITY
 
 
 def signatures(text_of: np.ndarray, shingles: np.ndarray, weights: np.ndarray, texts: int, registers: int) -> np.ndarray:
@@ -57,7 +62,7 @@ def signatures(text_of: np.ndarray, shingles: np.ndarray, weights: np.ndarray, t
 
 
 def document_bands(docs: DataFrame) -> DataFrame:
-    """doc_id, a digest of the text, its number of distinct shingles and one hash per band.
+    """doc_id, a digest of the text, the weight of its shingles and one hash per band.
 
     A text without words has no bands.
     """
@@ -65,19 +70,19 @@ def document_bands(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in slices(batches):
-            text_of, shingles, counts = counted(*shingler.hashes(batch["text"]))
-            registers = signatures(text_of, shingles, 1 + np.log(counts), batch.num_rows, BANDS * BAND_REGISTERS)
+            text_of, shingles, weights = weighted(*shingler.hashes(batch["text"]))
+            registers = signatures(text_of, shingles, weights, batch.num_rows, BANDS * BAND_REGISTERS)
             bands = np.tile(np.arange(BANDS, dtype=np.uint64), (batch.num_rows, 1))
             for part in registers.reshape(-1, BANDS, BAND_REGISTERS).transpose(2, 0, 1):
                 bands = mixed(bands * BASE + part)
-            distinct = np.bincount(text_of, minlength=batch.num_rows)
+            weight = np.bincount(text_of, weights, batch.num_rows).astype(float)
             digests = [hashlib.blake2b(t.as_buffer(), digest_size=16).digest() for t in batch["text"]]
-            lists = [b if w else [] for b, w in zip(bands.view(np.int64), distinct)]
-            columns = [batch["doc_id"], pa.array(digests), pa.array(distinct), pa.array(lists, pa.list_(pa.int64()))]
+            lists = [b if w else [] for b, w in zip(bands.view(np.int64), weight)]
+            columns = [batch["doc_id"], pa.array(digests), pa.array(weight), pa.array(lists, pa.list_(pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "shingles", "bands"])
 
     known = id_and_text(docs).where(F.col("doc_id").isNotNull())
-    return known.mapInArrow(run, "doc_id long, digest binary, shingles long, bands array<long>")
+    return known.mapInArrow(run, "doc_id long, digest binary, shingles double, bands array<long>")
 
 
 def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -101,16 +106,16 @@ def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def rare_shingles(shingler: Shingler, texts: pa.Array, leaders: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, hash and place of the shingles of which two similar followers of a leader share one.
 
-    Places count from 0 by hash, the leader's shingles last. Similar sets differ in at most a
-    fifth of their elements, so one more than that is enough.
+    A place is the weight of all shingles before it, by hash, the leader's shingles last. At most a
+    fifth of a text's weight may be missing from a similar one, so shingles behind that are left out.
     """
-    text_of, shingles, _ = counted(*shingler.hashes(texts))
+    text_of, shingles, weights = weighted(*shingler.hashes(texts))
     keyed = lambda row, value: mixed(value + row.astype(np.uint64) * BASE)
     common = np.isin(keyed(text_of, shingles), keyed(*shingler.hashes(leaders)))
     order = np.lexsort((shingles, common, text_of))
-    sizes = np.bincount(text_of, minlength=len(texts))
-    place = np.arange(len(order)) - (np.cumsum(sizes) - sizes)[text_of]
-    early = place <= (1 - SIMILARITY) * sizes[text_of] + 1e-6
+    sizes = np.bincount(text_of, weights, len(texts))
+    place = np.cumsum(weights[order]) - weights[order] - (np.cumsum(sizes) - sizes)[text_of]
+    early = place <= BEFORE_IN_LARGER * sizes[text_of] + ROUNDING
     return text_of[order[early]], shingles[order[early]], place[early]
 
 
@@ -130,17 +135,21 @@ def pairs_by_rare_shingles(followers: DataFrame, texts: DataFrame) -> DataFrame:
             rest = batch.select(["a", "shingles", "component", "own"]).take(pa.array(row))
             yield pa.RecordBatch.from_arrays([keys, pa.array(place), *rest.columns], ["key", "place", *rest.schema.names])
 
-    schema = "key long, place long, a long, shingles long, component long, own long"
+    schema = "key long, place double, a long, shingles double, component long, own long"
     keys = written(with_texts(followers, texts).mapInArrow(run, schema), "rare-shingles")
     groups = keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    keys = keys.join(groups.where("low != high").select("key"), "key")
-    # The leader's own group may be large; only texts outside it look for partners.
+    keys = written(keys.join(groups.where("low != high").select("key"), "key"), "shared-shingles")
     others = keys.select("key", F.col("a").alias("b"), F.col("shingles").alias("size"),
                          F.col("component").alias("other"), F.col("place").alias("other_place"))
-    # Similar sets share at least this many elements, none of which stands before the first shared one.
-    least_shared = (F.col("shingles") + F.col("size")) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
+    # The leader's own group may be large; only texts outside it look for partners, first for those
+    # of at least their own weight, then for lighter ones.
+    outside = keys.where("component != own")
+    heavier = outside.where(F.col("place") <= BEFORE_IN_SMALLER * F.col("shingles") + ROUNDING).join(others, "key").where("shingles <= size")
+    lighter = outside.join(others.where(F.col("other_place") <= BEFORE_IN_SMALLER * F.col("size") + ROUNDING), "key").where("shingles > size")
+    # Similar texts share at least this weight, none of which stands before the first shared shingle.
+    least_shared = (F.col("shingles") + F.col("size")) * (SIMILARITY / (1 + SIMILARITY)) - ROUNDING
     early = (F.col("shingles") - F.col("place") >= least_shared) & (F.col("size") - F.col("other_place") >= least_shared)
-    pairs = keys.where("component != own").join(others, "key").where("component != other").where(early)
+    pairs = heavier.union(lighter).where("component != other").where(early)
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -174,8 +183,9 @@ def near_links(docs: DataFrame, bands: DataFrame) -> DataFrame:
 def mark_near_copies(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, keep_id (its group's smallest doc_id), group_size, kept.
 
-    Groups are the connected components of the links between documents whose sets of five-word
-    shingles have a Jaccard similarity of at least 0.8; equal texts always share a group. Texts
+    Groups are the connected components of the links between documents whose five-word shingles,
+    weighted by 1 plus the logarithm of how often they occur, have a Jaccard similarity of at least
+    0.8; equal texts always share a group. Texts
     without words (null and empty ones too) are near-duplicates of equal texts only. Rows with a
     null doc_id cannot be named and are left out; rows that repeat a doc_id count as copies. An
     empty table gives no rows. Other columns are not read.

@@ -144,10 +144,21 @@ def counted(text_of: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.nda
     return text_of[at], hashes[at], np.diff(np.append(at, len(hashes)))
 
 
+def weighted(text_of: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct (text, hash) pairs in order, and their weights: 1, and more by the logarithm of how often they occur."""
+    text_of, hashes, counts = counted(text_of, hashes)
+    return text_of, hashes, 1 + np.log(counts)
+
+
 def jaccard(shingler: Shingler, left: pa.Array, right: pa.Array) -> np.ndarray:
-    """The share of common shingles of each pair of texts; 0 where neither has any."""
-    sides = [counted(*shingler.hashes(side))[:2] for side in (left, right)]
-    union = counted(*(np.concatenate(x) for x in zip(*sides)))
-    either = np.bincount(union[0], minlength=len(left))
-    both = np.bincount(union[0][union[2] == 2], minlength=len(left))
-    return both / np.maximum(either, 1)
+    """The common share of the weighted shingles of each pair of texts; 0 where neither has any.
+
+    It sums the smaller weight of every shingle and divides by the sum of the larger ones.
+    """
+    sides = [weighted(*shingler.hashes(side)) for side in (left, right)]
+    text_of, hashes, weights = (np.concatenate(x) for x in zip(*sides))
+    order = np.lexsort((hashes, text_of))
+    text_of, hashes, weights = text_of[order], hashes[order], weights[order]
+    same = np.flatnonzero((hashes[1:] == hashes[:-1]) & (text_of[1:] == text_of[:-1]))
+    both = np.bincount(text_of[same], np.minimum(weights[same], weights[same + 1]), len(left))
+    return both / np.maximum(np.bincount(text_of, weights, len(left)) - both, 1)

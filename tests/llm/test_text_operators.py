@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import exact_dedup, near_dedup, packing, repeats, token_files
 from quarry.llm.run_index import RunIndex
-from quarry.llm.shingles import Shingler, counted
+from quarry.llm.shingles import Shingler, weighted
 from quarry.llm.store import default_tokenizer
 from quarry.llm.tokens import ChunkEncoder
 from quarry.session import new_path
@@ -68,21 +68,56 @@ def test_one_row_of_each_text_stays_whatever_its_id(spark, drop, last):
     assert sorted(r["text"] for r in left.collect()) == sorted([a, b, c, d])
 
 
-def test_near_copies_match_all_pairs(spark, rows):
+def groups_of_all_pairs(rows):
+    """The smallest id of each row's group, by comparing the weighted shingles of all pairs."""
     import re
+    from collections import Counter
+    from math import log
 
     shingles = {}
     for i, text in rows:
         w = re.findall(r"[0-9a-z\u0080-\U0010ffff]+", (text or "").lower())
-        shingles[i] = {tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))} if w else {text or ""}
+        found = Counter(tuple(w[j : j + 5]) for j in range(max(1, len(w) - 4))) if w else {text or "": 1}
+        shingles[i] = {s: 1 + log(n) for s, n in found.items()}
     group = {i: i for i in shingles}
-    for i in shingles:
+    for i, a in shingles.items():
         for j in range(i):
-            if len(shingles[i] & shingles[j]) >= 0.8 * len(shingles[i] | shingles[j]):
+            both = sum(min(x, shingles[j][s]) for s, x in a.items() if s in shingles[j])
+            if both >= 0.8 * (sum(a.values()) + sum(shingles[j].values()) - both) - 1e-9:
                 old, new = sorted((group[i], group[j]), reverse=True)
                 group = {k: new if g == old else g for k, g in group.items()}
+    return group
+
+
+def test_near_copies_match_all_pairs(spark, rows):
     got = {r["doc_id"]: r["keep_id"] for r in near_dedup.mark_near_copies(documents(spark, rows)).collect()}
-    assert got == group
+    assert got == groups_of_all_pairs(rows)
+
+
+def test_pairs_whose_differing_part_repeats_are_found(spark):
+    # Made-up texts: pairs that share their prose but repeat a line of their own 5, 20 or 100 times.
+    rows = []
+    for turn in range(90):
+        base, times = prose(1000 + turn, 150), (5, 20, 100)[turn % 3]
+        rows += [(2 * turn + side, " ".join([base] + [prose(5000 + 2 * turn + side, 3 + turn % 5)] * times)) for side in (0, 1)]
+    want = groups_of_all_pairs(rows)
+    got = {r["doc_id"]: r["keep_id"] for r in near_dedup.mark_near_copies(documents(spark, rows)).collect()}
+    pairs = {i for i, g in want.items() if g != i}
+    assert 10 < len(pairs) < 90
+    assert not {i for i, g in got.items() if g != i} - pairs
+    assert sum(got[i] == want[i] for i in pairs) >= 0.9 * len(pairs)
+
+
+def test_pages_of_one_template_are_not_all_paired(spark):
+    # Made-up pages: the same 260 words, and 40 of their own, so that no two are near copies.
+    template = prose(77, 260)
+    rows = [(i, f"{template} {prose(10_000 + i, 40)}") for i in range(400)]
+    docs = documents(spark, rows)
+    texts = docs.select("doc_id", "text")
+    followers = docs.where("doc_id > 0").selectExpr("doc_id a", "0L b", "296D shingles", "doc_id component", "0L own")
+    # Only a few pages begin their own part with the same word.
+    assert near_dedup.pairs_by_rare_shingles(followers, texts).count() < 100
+    assert all(r["kept"] for r in near_dedup.mark_near_copies(docs).collect())
 
 
 def test_texts_without_spaces_have_many_words():
@@ -109,9 +144,11 @@ def test_similar_followers_share_an_early_rare_shingle():
         if near_dedup.jaccard(shingler, texts[:1], texts[1:])[0] < near_dedup.SIMILARITY:
             continue
         similar += 1
-        sizes = np.bincount(counted(*shingler.hashes(texts))[0])
-        least_shared = sizes.sum() * near_dedup.SIMILARITY / (1 + near_dedup.SIMILARITY) - 1e-6
-        early = [set(shingles[(row == i) & (sizes[i] - place >= least_shared)].tolist()) for i in (0, 1)]
+        text_of, _, weights = weighted(*shingler.hashes(texts))
+        sizes = np.bincount(text_of, weights)
+        bound = [near_dedup.BEFORE_IN_LARGER] * 2
+        bound[sizes.argmin()] = near_dedup.BEFORE_IN_SMALLER
+        early = [set(shingles[(row == i) & (place <= bound[i] * sizes[i] + near_dedup.ROUNDING)].tolist()) for i in (0, 1)]
         assert early[0] & early[1]
     assert similar > 50
 
