@@ -69,13 +69,16 @@ def libsvm_label_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def libsvm_scan_report(spark: SparkSession, folder: str) -> DataFrame:
     """One row: lines, skipped, valid, invalid, width D and valid lines with a negative value."""
-    p = parsed_lines(spark, folder)
+    return scan_report(parsed_lines(spark, folder))
+
+
+def scan_report(parsed: DataFrame) -> DataFrame:
     status = F.col("status")
 
     def count_if(c):
         return F.sum(F.when(c, 1).otherwise(0)).cast("bigint")
 
-    return p.agg(
+    return parsed.agg(
         F.count(F.lit(1)).alias("lines"),
         count_if(status == svm.SKIPPED).alias("skipped"),
         count_if(status == svm.VALID).alias("valid"),
@@ -105,7 +108,10 @@ def random_split_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 def tail_points(spark: SparkSession, folder: str) -> DataFrame:
     """Valid points without negative values: line_id, label, tail features."""
-    pts, width = points_and_width(spark, folder)
+    return countable_tails(*points_and_width(spark, folder))
+
+
+def countable_tails(pts: DataFrame, width: int) -> DataFrame:
     kept = pts.where(~svm.has_negative(F.col("values")))
     return kept.select("line_id", "label", svm.tail_features(width, TAIL).alias("features"))
 
@@ -143,9 +149,11 @@ def naive_bayes_libsvm(spark: SparkSession, folder: str) -> DataFrame:
     """Naive Bayes on the last 150 features with a 70/30 random split (seed 13): one row of
     points, train_rows, test_rows and test accuracy in percent. Invalid lines and points
     with a negative value are left out and their numbers logged."""
-    scan = libsvm_scan_report(spark, folder).first()
-    log.info("libsvm lines left out: %d invalid, %d with a negative value", scan["invalid"], scan["negative"])
-    return bayes.split_fit_report(spark, tail_points(spark, folder), (0.7, 0.3), 13, with_points=True)
+    with persisted(parsed_lines(spark, folder).select("line_id", "status", "label", "indices", "values")) as parsed:
+        scan = scan_report(parsed).first()
+        log.info("libsvm lines left out: %d invalid, %d with a negative value", scan["invalid"] or 0, scan["negative"] or 0)
+        points = countable_tails(svm.valid_points(parsed), scan["width"] or 0)
+        return bayes.split_fit_report(spark, points, (0.7, 0.3), 13, with_points=True)
 
 
 def naive_bayes_feature_choice(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,9 +171,11 @@ def naive_bayes_feature_choice(spark: SparkSession, folder: str) -> DataFrame:
 
 def perceptron_libsvm_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Perceptron D-5-5-(largest label + 1) on full-width points, 60/40 random split (seed 1234)."""
-    pts, width = points_and_width(spark, folder)
-    dense = pts.select("line_id", "label", svm.dense_features(width).alias("features"))
-    with persisted(random_split(dense, (0.6, 0.4), 1234)) as split:
+    points = svm.valid_points(parsed_lines(spark, folder)).select("line_id", "label", "indices", "values")
+    with persisted(points) as pts:
+        width = svm.data_width(pts) or 0
+        dense = pts.select("line_id", "label", svm.dense_features(width).alias("features"))
+        split = random_split(dense, (0.6, 0.4), 1234)
         classes = int(split.agg(F.max("label")).first()[0]) + 1
         model = neural.fit_perceptron(split.where(F.col("split") == TRAIN), [width, 5, 5, classes])
         is_test = F.col("split") == TEST
