@@ -1,10 +1,10 @@
 """Exact deduplication by merging sorted runs of text digests in a tree.
 
 Every scan partition is one run: its rows reduced to one row per distinct text, with the
-smallest doc_id and the number of copies. Rounds then merge ``FAN_IN`` runs at a time. The
-smallest identifier is a struct, for which Spark merges by sorting on the digest and
-streaming the groups, so a task holds one group's state, never a group's rows. A text that
-fills a third of the corpus reaches a merge as one row per run.
+smallest doc_id and the number of copies. Rounds then merge ``FAN_IN`` runs at a time. In each
+round Spark deals the entries by digest, sorts them anew and streams the groups, so a task
+holds one group's state, never a group's rows. A text that fills a third of the corpus reaches
+a merge as one row per run.
 
 Digests are verified at every level: a run entry is keyed by SHA-256, byte length and a
 second, unrelated hash, so two texts only merge when all three agree.
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.store import named_rows
+from quarry.llm.store import named_rows, written
 
 FAN_IN = 16
 ROUNDS = 2
@@ -63,7 +63,9 @@ def mark_copies(docs: DataFrame) -> DataFrame:
     An empty table gives an empty result. Other columns of ``docs`` are not read.
     """
     digests = text_digests(docs)
-    shared = merged_runs(digests).where("copies > 1")
+    # Read from files, this side is either small enough to broadcast or lets Spark split the rows of a
+    # very common text over several tasks.
+    shared = written(merged_runs(digests).where("copies > 1"), "shared-texts")
     keep_id = F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id"))
     return digests.join(shared, KEY, "left").select(
         "doc_id",

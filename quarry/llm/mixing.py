@@ -6,8 +6,9 @@ on repetition, or the least change that reaches a target entropy. The largest so
 once and the others at least once, so no document is lost.
 
 The weights are realised by permuting blocks: a hash deals each source's documents to blocks,
-every pass over the source reads its blocks in a new order, and the last pass stops where the
-token budget ends. ``position`` spreads each source evenly over the mixture.
+every pass over the source reads its blocks in a new order and the documents of a block in a new
+order too, and the last pass stops where the token budget ends. ``position`` spreads each source
+evenly over the mixture, every document at a place of its own.
 """
 
 from __future__ import annotations
@@ -19,14 +20,21 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.shingles import UNSPACED
 from quarry.llm.store import written
 
 BLOCKS = 1_024
+#: Characters of scripts written without spaces, as the inside of a character class.
+ALONE = "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in UNSPACED)
+WORD = rf"[{ALONE}]|[^\s{ALONE}]+"
 
 
 def word_count(text: Column) -> Column:
-    """Runs of characters other than white space; a null text has none."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("long")
+    """Runs of characters other than white space; a null text has none.
+
+    In scripts written without spaces every character counts as a word.
+    """
+    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
 def tempered(shares: np.ndarray, exponent: float) -> np.ndarray:
@@ -46,12 +54,31 @@ def entropy(weights: np.ndarray) -> float:
 
 
 def fitted_exponent(shares: np.ndarray, max_passes: float | None = None, min_entropy: float | None = None) -> float:
-    """The smallest exponent within ``max_passes``, or the largest that reaches ``min_entropy``.
+    """The largest exponent that reaches ``min_entropy`` (without one: 0), raised as far as ``max_passes`` asks.
+
+    An entropy above that of equal weights cannot be reached and gives 0. Without any limit the
+    shares stay as they are.
+    """
+    return limited_exponent(shares, lambda exponent: entropy(tempered(shares, exponent)), max_passes, min_entropy)
 
-    An entropy above that of equal weights cannot be reached and gives 0.
+
+def limited_exponent(
+    shares: np.ndarray, entropy_at: Callable[[float], float], max_passes: float | None, min_entropy: float | None
+) -> float:
+    """The exponent within both limits; where they conflict, the limit of passes holds.
+
+    Of ``shares`` only the least and the largest matter.
     """
-    if max_passes is None:
-        return even_enough(lambda exponent: entropy(tempered(shares, exponent)), min_entropy)
+    wanted = []
+    if max_passes is not None:
+        wanted.append(within_passes(shares, max_passes))
+    if min_entropy is not None:
+        wanted.append(even_enough(entropy_at, min_entropy))
+    return max(wanted, default=1.0)
+
+
+def within_passes(shares: np.ndarray, max_passes: float) -> float:
+    """The smallest exponent that reads no source more than ``max_passes`` times."""
     if passes(shares, 0.0).max() <= max_passes:
         return 0.0
     return bisected(lambda exponent: passes(shares, exponent).max() > max_passes)[1]
@@ -88,10 +115,7 @@ def source_reads(totals: DataFrame, max_passes: float | None, min_entropy: float
         total, logs = counted.agg(F.sum(power), F.sum(power * exponent * F.log(share))).first()
         return math.log(total) - logs / total
 
-    if max_passes is None:
-        exponent = even_enough(entropy_at, min_entropy)
-    else:
-        exponent = fitted_exponent(np.array([least, most]) / (least + most), max_passes)
+    exponent = limited_exponent(np.array([least, most]) / (least + most), entropy_at, max_passes, min_entropy)
     return totals.withColumn("reads", F.when(F.col("n") > 0, F.pow(share, F.lit(exponent - 1))).otherwise(1.0))
 
 
@@ -99,9 +123,10 @@ def mixture(docs: DataFrame, max_passes: float | None = 2.0, min_entropy: float
     """One row per use of a document: doc_id, source, tokens, pass_number (from 0), position (0 to 1).
 
     Read in the order of ``position``, the rows hold the sources in their target weights
-    throughout. ``tokens`` counts the words of the text. A null source is a source of its own; a
-    source without words is read once. Repeated rows are separate documents; an empty table
-    gives no rows. There may be any number of sources.
+    throughout. If both limits are given, sources are mixed no more evenly than ``min_entropy``
+    asks and never read more than ``max_passes`` times. ``tokens`` counts the words of the text. A
+    null source is a source of its own; a source without words is read once. Repeated rows are
+    separate documents; an empty table gives no rows. There may be any number of sources.
     """
     rows = docs.select(
         "doc_id", "source", word_count(F.col("text")).alias("tokens"),
@@ -122,7 +147,9 @@ def mixed_documents(docs: DataFrame, max_passes: float = 2.0, seed: int = 7) ->
 
 def _uses(rows: DataFrame, max_passes: float | None, min_entropy: float | None, seed: int) -> DataFrame:
     """``rows`` once per use, with pass_number and position."""
-    blocks = written(rows.groupBy("source", "block").agg(F.sum("tokens").alias("block_tokens")), "blocks")
+    # Every document is as wide as its words and one more, so those without words have places too.
+    blocks = rows.groupBy("source", "block").agg(F.sum("tokens").alias("block_tokens"), F.sum(F.col("tokens") + 1).alias("width"))
+    blocks = written(blocks, "blocks")
     totals = written(blocks.groupBy("source").agg(F.sum("block_tokens").alias("n")), "sources")
     plan = source_reads(totals, max_passes, min_entropy).select(
         F.col("source").alias("read_source"), "reads",
@@ -133,12 +160,16 @@ def _uses(rows: DataFrame, max_passes: float | None, min_entropy: float | None,
     ordered = (
         blocks.join(plan, F.col("source").eqNullSafe(F.col("read_source")))
         .withColumn("pass_number", F.explode("all_passes"))
-        .withColumn("before", F.sum("block_tokens").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("block_tokens"))
-        .withColumn("place", F.col("pass_number") + F.coalesce(
-            F.try_divide(F.col("before") + F.col("block_tokens") / 2, F.sum("block_tokens").over(whole)), F.lit(0.0)))
-        # Passes after the first stop at the budget: a block is read if its middle lies within.
-        .where((F.col("pass_number") == 0) | (F.col("place") < F.col("reads")))
-        .select(F.col("source").alias("block_source"), F.col("block").alias("block_number"), "pass_number",
-                (F.col("place") / F.col("reads")).alias("position"))
+        .withColumn("end", F.sum("width").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("all", F.sum("width").over(whole))
+        .select(F.col("source").alias("block_source"), F.col("block").alias("block_number"), "pass_number", "reads",
+                (F.col("pass_number") + (F.col("end") - F.col("width")) / F.col("all")).alias("block_start"),
+                (F.col("width") / F.col("all")).alias("share"))
+        .where((F.col("pass_number") == 0) | (F.col("block_start") < F.col("reads")))
     )
-    return rows.join(ordered, F.col("source").eqNullSafe(F.col("block_source")) & (F.col("block") == F.col("block_number")))
+    of_block = F.col("source").eqNullSafe(F.col("block_source")) & (F.col("block") == F.col("block_number"))
+    within = F.pmod(F.xxhash64(F.lit(seed + 1), "pass_number", "doc_id", "tokens"), F.lit(2**32)) / 2**32
+    placed = rows.join(ordered, of_block).withColumn("place", F.col("block_start") + F.col("share") * within)
+    # Passes after the first stop at the budget.
+    return placed.where((F.col("pass_number") == 0) | (F.col("place") < F.col("reads"))).withColumn(
+        "position", F.col("place") / F.col("reads"))

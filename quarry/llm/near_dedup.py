@@ -198,7 +198,8 @@ def mark_near_copies(docs: DataFrame) -> DataFrame:
         "digest", F.coalesce("component", "doc_id").alias("keep_id")
     )
     rows = written(bands.select("doc_id", "digest").join(named, "digest").drop("digest"), "near-copies")
-    sizes = rows.groupBy("keep_id").agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1")
+    # Read from files, the sizes don't tie the rows of a very large group to the task that counted it.
+    sizes = written(rows.groupBy("keep_id").agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1"), "group-sizes")
     return rows.join(sizes, "keep_id", "left").select(
         "doc_id", "keep_id", F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         (F.col("doc_id") == F.col("keep_id")).alias("kept"),

@@ -71,8 +71,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) ->
     """Write the token store of ``docs`` to the new folder ``path``, in ascending doc_id order.
 
     ``end_id`` closes every document; a null or empty text is that id alone. Rows with a null
-    doc_id come first; repeated rows are written as often as they occur. An empty table gives an
-    empty store. Other columns are not read.
+    doc_id come first; rows that share a doc_id are written in the order of their texts, repeated
+    ones as often as they occur. An empty table gives an empty store. Other columns are not read.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +89,7 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) ->
             names = [column.split()[0] for column in BLOCKS.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
 
-    ordered = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = id_and_text(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     ordered.mapInArrow(run, BLOCKS).write.parquet(path)
 
 

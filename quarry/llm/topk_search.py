@@ -21,10 +21,14 @@ SHARD_VECTORS = 8_192
 FAN_IN = 16
 TILE = ["dims", "block", "shard"]
 EXACT = 2**53  # doubles hold every integer up to here
+LOWEST, HIGHEST = -(2**63), 2**63 - 1  # the range of a score
 
 
 def whole_numbers(vector: Column, scale: int = 256) -> Column:
-    """floor(scale * x) of every component as bigint; null for a vector with a null or non-finite one."""
+    """floor(scale * x) of every component as bigint; null for a vector with a null or non-finite one.
+
+    Components beyond the range of a bigint become its nearest limit.
+    """
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return F.when(finite, F.transform(vector, lambda x: F.floor(x.cast("double") * scale)))
 
@@ -32,17 +36,20 @@ def whole_numbers(vector: Column, scale: int = 256) -> Column:
 def tile_best(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int):
     """Row and column numbers and scores of each query's ``k`` best vectors, smaller ids first on ties.
 
-    ``ids`` ascend. A query never matches its own id.
+    ``ids`` ascend. A query never matches its own id. Scores beyond the range of a bigint count as
+    its nearest limit.
     """
     n = len(ids)
-    largest = int(np.abs(queries).max(initial=0)) * int(np.abs(vectors).max(initial=0)) * queries.shape[1]
+    size = lambda rows: max(int(rows.max(initial=0)), -int(rows.min(initial=0)))
+    largest = size(queries) * size(vectors) * queries.shape[1]
     if (largest + 1) * (n + 1) < EXACT:
         # One number orders by score, then by place: all products and sums below are exact.
         rank = (queries.astype(float) @ vectors.T.astype(float)) * n - np.arange(n)
         rank[query_ids[:, None] == ids] = -np.inf
         best = np.argpartition(rank, n - k, axis=1)[:, n - k :] if k < n else np.tile(np.arange(n), (len(rank), 1))
     else:
-        rank = (queries.astype(object) @ vectors.T.astype(object)) * n - np.arange(n)
+        scores = queries.astype(object) @ vectors.T.astype(object)
+        rank = np.minimum(np.maximum(scores, LOWEST), HIGHEST) * n - np.arange(n)
         own = query_ids[:, None] == ids
         best = np.array([sorted(range(n), key=lambda j: (own[i, j], -rank[i, j]))[:k] for i in range(len(rank))])
     row = np.repeat(np.arange(len(queries)), best.shape[1])
@@ -57,19 +64,20 @@ def top_matches(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
 
     ``vectors`` has vec_id and vector (array of bigint); ``is_query`` picks the query rows. The
     score is the inner product; ties go to the smaller vec_id. A query with fewer than ``k``
-    others gets all. Rows with a null id or vector, or a null component, take no part; rows that
-    repeat an id count once, with the smallest vector. Vectors are compared with those of their
-    own length. An empty table gives an empty result.
+    others gets all. Rows with a null id or vector, or a null component, take no part. Equal rows
+    count once. Of different vectors with one id, all can be found, and the smallest asks. Vectors
+    are compared with those of their own length. An empty table gives an empty result.
     """
     usable = vectors.where(F.col("vec_id").isNotNull() & ~F.exists("vector", lambda x: x.isNull()))
-    own = usable.groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("dims", F.size("vector"))
+    own = usable.select("vec_id", "vector").distinct().withColumn("dims", F.size("vector"))
+    asking = own.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector")).withColumn("dims", F.size("vector"))
     sizes = vectors.agg(F.count_if(is_query).alias("queries"), F.count(F.lit(1)).alias("all")).first()
     blocks = math.ceil(max(1, sizes["queries"]) / BLOCK_QUERIES)
     shards = math.ceil(max(1, sizes["all"]) / SHARD_VECTORS)
     block = F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    queries = own.where(is_query).select("vec_id", "vector", "dims", block.alias("block"), every(shards).alias("shard"))
+    queries = asking.select("vec_id", "vector", "dims", block.alias("block"), every(shards).alias("shard"))
     others = own.select("vec_id", "vector", "dims", every(blocks).alias("block"), shard.alias("shard"))
     tiles = queries.withColumn("query", F.lit(True)).unionByName(others.withColumn("query", F.lit(False)))
 

@@ -34,6 +34,18 @@ def test_large_scores_stay_exact():
     assert (row.tolist(), col.tolist(), score) == ([0], [0], [2**56 + 9])
 
 
+def test_huge_components_and_shared_ids_are_searched(spark):
+    # Made-up vectors: components beyond a bigint, and two vectors under one id.
+    rows = [(0, [1.0, 0.0]), (1, [1e30, 0.0]), (2, [-1e30, 0.0]), (3, [0.5, 0.0]), (3, [0.25, 0.0]), (3, [0.25, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    vectors = df.select("vec_id", topk_search.whole_numbers(F.col("embedding")).alias("vector"))
+    got = topk_search.top_matches(vectors, F.col("vec_id") < 2).collect()
+    assert [(r["vec_id"], r["score"]) for r in sorted(got) if r["query_id"] == 0] == [
+        (1, 2**63 - 1), (3, 256 * 128), (3, 256 * 64), (2, -(2**63))]
+    # Scores beyond the range are equal, so the smaller id comes first.
+    assert [r["vec_id"] for r in sorted(got) if r["query_id"] == 1] == [0, 3, 3, 2]
+
+
 def test_smallest_capacity_is_least():
     rng = random.Random(2)
     for _ in range(50):
@@ -76,6 +88,35 @@ def test_mixture_meets_its_targets(spark):
     assert mixing.mixture(df.limit(0)).count() == 0
 
 
+def test_documents_of_a_mixture_have_places_of_their_own(spark):
+    # Made-up documents, many to a block: a large source, a small one, and one whose texts are null.
+    rows = spark.range(60_000).select(
+        F.col("id").alias("doc_id"), F.when(F.col("id") % 6 > 0, "one two three").alias("text"),
+        F.when(F.col("id") % 6 == 0, "empty").when(F.col("id") % 6 == 1, "small").otherwise("big").alias("source"))
+    used = mixing.mixture(rows, max_passes=2.5)
+    places = {r["source"]: r for r in used.groupBy("source").agg(
+        F.count("*").alias("n"), F.countDistinct("position").alias("places"), F.min("position").alias("low"),
+        F.max("position").alias("high"), F.avg("position").alias("middle"), F.countDistinct("doc_id").alias("ids")).collect()}
+    assert {source: r["ids"] for source, r in places.items()} == {"big": 40_000, "small": 10_000, "empty": 10_000}
+    assert places["big"]["n"] == 40_000 and places["empty"]["n"] == 10_000 and abs(places["small"]["n"] - 25_000) < 100
+    for r in places.values():
+        assert r["places"] > 0.999 * r["n"] and r["low"] >= 0 and r["high"] <= 1 and abs(r["middle"] - 0.5) < 0.01
+
+
+def test_both_limits_of_a_mixture_hold():
+    shares = np.array([1 - 1e-5, 1e-5])
+    assert mixing.passes(shares, mixing.fitted_exponent(shares, min_entropy=0.69)).max() > 10_000
+    assert abs(mixing.passes(shares, mixing.fitted_exponent(shares, 2.0, 0.69)).max() - 2) < 1e-6
+    # An entropy that the shares already have leaves them as they are.
+    assert mixing.fitted_exponent(shares, 2.0, 0.0) == 1.0
+
+
+def test_words_of_scripts_without_spaces_are_counted(spark):
+    texts = ["two words", "\u4f60\u597d\u4e16\u754c", "x \u4f60\u597d", "\U00020000\U00020001", "caf\u00e9 don't", " \n", None]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r[0] for r in df.select(mixing.word_count(F.col("text"))).collect()] == [2, 4, 3, 2, 2, 0, 0]
+
+
 def test_any_number_of_sources_is_mixed(spark):
     # Made-up documents: one source of eight words and 120,000 of one or two.
     n = 120_000
