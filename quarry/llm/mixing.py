@@ -26,7 +26,9 @@ from quarry.llm.store import written
 BLOCKS = 1_024
 #: Characters of scripts written without spaces, as the inside of a character class.
 ALONE = "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in UNSPACED)
-WORD = rf"[{ALONE}]|[^\s{ALONE}]+"
+#: The plain range comes first: it rules out most characters at once.
+UNSPACED_CHARACTER = rf"[\x{{{UNSPACED[0][0]:X}}}-\x{{10FFFF}}&&[{ALONE}]]"
+UNSPACED_WORD = rf"[{ALONE}]|[^\s{ALONE}]+"
 
 
 def word_count(text: Column) -> Column:
@@ -34,7 +36,9 @@ def word_count(text: Column) -> Column:
 
     In scripts written without spaces every character counts as a word.
     """
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
+    unspaced = (F.octet_length(text) > F.char_length(text)) & F.regexp_like(text, F.lit(UNSPACED_CHARACTER))
+    words = F.when(unspaced, F.regexp_count(text, F.lit(UNSPACED_WORD))).otherwise(F.regexp_count(text, F.lit(r"\S+")))
+    return F.coalesce(words, F.lit(0)).cast("long")
 
 
 def tempered(shares: np.ndarray, exponent: float) -> np.ndarray:
