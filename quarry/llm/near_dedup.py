@@ -163,6 +163,8 @@ def near_links(docs: DataFrame, bands: DataFrame) -> DataFrame:
     central = written(members.groupBy("doc_id").agg(F.sum("n").alias("weight")), "weights")
     leaders = members.join(central, "doc_id").groupBy("bucket").agg(
         F.max(F.struct("weight", (-F.col("doc_id")).alias("id"), "shingles")).alias("leader"))
+    # Read from files, they don't tie a large bucket's members to the task that chose its leader.
+    leaders = written(leaders, "leaders")
     followers = members.join(leaders, "bucket").select(
         F.col("doc_id").alias("a"), (-F.col("leader.id")).alias("b"), "shingles", F.col("leader.shingles").alias("size"))
     followers = written(followers.distinct(), "followers")
