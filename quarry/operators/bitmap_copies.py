@@ -2,12 +2,17 @@
 
 If two bitmaps differ in at most ``d`` pixels and the pixels are dealt to ``d + 1`` blocks, the
 two agree in at least one whole block. So only bitmaps that share a block are compared. A pair
-counts in the first block that it shares, which avoids making pairs distinct. Bits (is the pixel
-1?) give a lower bound of the distance, and the few pairs within it are compared pixel by pixel.
+counts in the first block that it shares, which avoids making pairs distinct. Bitmaps are compared
+by their bits (is the pixel 1?), which is exact unless a pixel is neither 0 nor 1. Rows stay small
+that way: Spark judges by compressed sizes what to broadcast, and pixel arrays compress so well
+that it would gather far more than it expects in the driver.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +20,7 @@ from quarry.session import saved
 from quarry.sources.bitmaps import PIXELS
 
 WORD_BITS = 50
+WORDS = range(0, PIXELS, WORD_BITS)
 GOLDEN = 0.6180339887498949
 
 
@@ -24,17 +30,29 @@ def spread_blocks(blocks: int, pixels: int = PIXELS) -> list[list[int]]:
     return [sorted(order[b::blocks]) for b in range(blocks)]
 
 
-def packed_bits(pixels: Column, size: int = PIXELS) -> Column:
-    """One bit per pixel, set where it is 1, in whole numbers of ``WORD_BITS`` bits."""
+def packed_bits(pixels: Column) -> Column:
+    """One bit per pixel, set where it is 1, in fields of ``WORD_BITS`` bits."""
     digits = F.array_join(F.transform(pixels, lambda v: F.when(v == 1, F.lit("1")).otherwise(F.lit("0"))), "")
-    return F.array(*[F.conv(F.substring(digits, i + 1, WORD_BITS), 2, 10).cast("long") for i in range(0, size, WORD_BITS)])
+    return F.struct(*[F.conv(F.substring(digits, i + 1, WORD_BITS), 2, 10).cast("long").alias(f"w{i}") for i in WORDS])
+
+
+def unpacked_bits(bits: Column) -> Column:
+    """The pixels of ``packed_bits``, each 0 or 1."""
+    digits = F.concat(*[F.lpad(F.conv(bits[f"w{i}"].cast("string"), 10, 2), WORD_BITS, "0") for i in WORDS])
+    return F.transform(F.sequence(F.lit(1), F.lit(PIXELS)), lambda i: F.substring(digits, i, F.lit(1)).cast("double"))
+
+
+def packed(bitmaps: DataFrame) -> DataFrame:
+    """file_id, bits and grey: all pixels of a bitmap that has others than 0 and 1, else null."""
+    grey = F.when(F.exists("pixels", lambda v: ~v.isin(0.0, 1.0)), F.col("pixels"))
+    return bitmaps.select("file_id", packed_bits(F.col("pixels")).alias("bits"), grey.alias("grey"), "pixels")
 
 
 def indexed(bitmaps: DataFrame, most: int) -> DataFrame:
-    """A row per different bitmap: its first file, files, pixels, packed bits and a hash per block."""
-    same = bitmaps.groupBy("pixels").agg(F.min("file_id").alias("first"), F.count(F.lit(1)).alias("files"))
-    keys = [F.xxhash64(*[F.get("pixels", F.lit(p)) for p in block]) for block in spread_blocks(most + 1)]
-    return same.select("first", "files", "pixels", packed_bits(F.col("pixels")).alias("bits"), F.array(*keys).alias("keys"))
+    """A row per different bitmap: its first file, files, bits, grey and a hash per block."""
+    keys = [F.hash(*[F.get("pixels", F.lit(p)) for p in block]).alias(f"k{b}") for b, block in enumerate(spread_blocks(most + 1))]
+    return packed(bitmaps).select("*", F.struct(*keys).alias("keys")).groupBy("bits", "grey", "keys").agg(
+        F.min("file_id").alias("first"), F.count(F.lit(1)).alias("files"))
 
 
 def near_copies(tests: DataFrame, training: DataFrame, most: int = 14) -> DataFrame:
@@ -43,20 +61,27 @@ def near_copies(tests: DataFrame, training: DataFrame, most: int = 14) -> DataFr
     Both have file_id and pixels. Returns file_id, near_copies (how many training files),
     nearest_file_id (ties: the smallest) and distance. Equal bitmaps are compared once.
     """
+    blocks = range(most + 1)
     sides = {name: saved(indexed(df, most), f"{name}-bitmaps") for name, df in (("test", tests), ("train", training))}
     entry = lambda name: sides[name].select(
-        F.posexplode("keys").alias("block", "key"), F.struct("first", "bits", "keys").alias(name))
-    same_keys = F.zip_with("test.keys", "train.keys", lambda a, b: a == b)
-    apart = F.aggregate(F.zip_with("test.bits", "train.bits", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda n, x: n + x)
-    close = entry("test").join(entry("train"), ["block", "key"]).where(apart <= most).where(
-        F.array_position(same_keys, F.lit(True)) == F.col("block") + 1)
-    pixels_of = lambda name: sides[name].select(F.col("first").alias(name), F.col("pixels").alias(f"{name}_pixels"), F.col("files").alias(f"{name}_files"))
-    pairs = close.select(F.col("test.first").alias("test"), F.col("train.first").alias("train"))
-    pairs = pairs.join(pixels_of("test"), "test").join(pixels_of("train"), "train")
-    distance = F.size(F.filter(F.zip_with("test_pixels", "train_pixels", lambda a, b: a != b), lambda differs: differs))
-    found = pairs.select("test", "train", "train_files", distance.alias("distance")).where(F.col("distance") <= most)
-    found = found.groupBy("test").agg(F.sum("train_files").alias("near_copies"), F.min(F.struct("distance", "train")).alias("nearest"))
+        F.posexplode(F.array(*[F.col(f"keys.k{b}") for b in blocks])).alias("block", "key"),
+        F.struct("first", "files", "bits", "grey", "keys").alias(name))
+    of = lambda field: (F.col(f"test.{field}"), F.col(f"train.{field}"))
+    # Where one pixel is 1 and the other is not; greys may differ in more.
+    apart = reduce(add, [F.bit_count(a.bitwiseXOR(b)) for a, b in (of(f"bits.w{i}") for i in WORDS)])
+    first_shared = F.coalesce(*[F.when(a == b, F.lit(i)) for i, (a, b) in ((i, of(f"keys.k{i}")) for i in blocks)])
+    pixels = [F.coalesce(F.col(f"{name}.grey"), unpacked_bits(F.col(f"{name}.bits"))) for name in ("test", "train")]
+    differing = F.size(F.filter(F.zip_with(*pixels, lambda a, b: a != b), lambda differs: differs))
+    pairs = (
+        entry("test").join(entry("train").hint("merge"), ["block", "key"])
+        .where((apart <= most) & (first_shared == F.col("block")))
+        .select(F.col("test.first").alias("test_id"), F.col("train.first").alias("train_id"), F.col("train.files").alias("files"),
+                F.when(F.col("test.grey").isNull() & F.col("train.grey").isNull(), apart).otherwise(differing).alias("distance"))
+    )
+    found = pairs.where(F.col("distance") <= most).groupBy("test_id").agg(
+        F.sum("files").alias("near_copies"), F.min(F.struct("distance", "train_id")).alias("nearest"))
     # Every file of equal test bitmaps gets the result of the first.
-    firsts = sides["test"].select("pixels", F.col("first").alias("test")).join(found, "test")
-    return tests.select("file_id", "pixels").join(firsts, "pixels").select(
-        "file_id", "near_copies", F.col("nearest.train").alias("nearest_file_id"), F.col("nearest.distance").alias("distance"))
+    firsts = sides["test"].select("bits", F.coalesce("grey", F.array()).alias("grey"), F.col("first").alias("test_id")).join(found, "test_id")
+    files = packed(tests).select("file_id", "bits", F.coalesce("grey", F.array()).alias("grey"))
+    return files.join(firsts, ["bits", "grey"]).select(
+        "file_id", "near_copies", F.col("nearest.train_id").alias("nearest_file_id"), F.col("nearest.distance").alias("distance"))
