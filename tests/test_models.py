@@ -320,3 +320,20 @@ def test_preview_shows_ten_points_of_the_tail(spark, sf0001):
     shown = {r["line_id"]: r for r in libsvm_preview(spark, sf0001).collect()}
     whole = {r["line_id"]: r for r in libsvm_tail_features(spark, sf0001).collect()}
     assert len(shown) == 10 and all(whole[i] == r for i, r in shown.items())
+
+
+def test_counted_rows_index_and_weigh_like_single_rows(spark):
+    from pyspark.ml.feature import StringIndexer
+
+    from quarry.operators.features import WeightedIndexer
+    from quarry.operators.forest import drawn_units
+
+    counted = spark.createDataFrame([("a", "x", 2), ("b", "", 5), ("c", "x", 2), (None, "x", 9)], "f string, g string, rows long")
+    single = counted.selectExpr("f", "g", "explode(sequence(1, rows))")
+    columns = {"inputCols": ["f", "g"], "outputCols": ["fi", "gi"]}
+    expected = StringIndexer(**columns, handleInvalid="keep").fit(single).transform(counted).collect()
+    assert WeightedIndexer(**columns, weightCol="rows").fit(counted).transform(counted).collect() == expected
+    # Few rows are drawn one by one, many in units of bounded number and unchanged total weight.
+    assert [r["rows"] for r in drawn_units(counted, "rows").collect()] == [1.0] * 18
+    many = [r["rows"] for r in drawn_units(counted.selectExpr("f", "rows * 1000000 AS rows"), "rows", least=100).collect()]
+    assert len(many) <= 104 and math.isclose(sum(many), 18e6) and max(many) <= 18e4
