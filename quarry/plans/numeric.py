@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import bayes, clustering
 from quarry.operators.splits import hash_split
-from quarry.session import new_path, persisted
+from quarry.session import new_path, persisted, spread
 from quarry.sources.numeric_csv import labelled_points, numeric_vectors, parse_numeric
 from quarry.sources.tables import read_table
 from quarry.sources.text import write_quarantine
@@ -18,6 +18,7 @@ from quarry.sources.text import write_quarantine
 log = logging.getLogger(__name__)
 
 TABLE = "breath_numeric_lines"
+ROWS_PER_TASK = 500_000
 
 
 def lines_of(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +55,7 @@ def fit_numeric_kmeans(lines: DataFrame, k: int = 3, seed: int = 1):
     """Parse, count the invalid lines left out, and fit k-means on the valid ones; returns
     the centres and the counts. The text is parsed once, into a cache that lasts for the fit.
     """
-    with persisted(parse_numeric(lines).select("valid", F.col("numbers").alias("features"))) as parsed:
+    with persisted(parse_numeric(spread(lines, ROWS_PER_TASK)).select("valid", F.col("numbers").alias("features"))) as parsed:
         counts = {bool(r["valid"]): int(r["n"]) for r in parsed.groupBy("valid").agg(F.count(F.lit(1)).alias("n")).collect()}
         log.info("numeric lines: %d valid, %d left out as invalid", counts.get(True, 0), counts.get(False, 0))
         centres = clustering.kmeans_centres(parsed.where("valid").select("features"), k=k, seed=seed)
@@ -81,4 +82,4 @@ def kmeans_assignments(spark: SparkSession, folder: str) -> DataFrame:
 def kmeans_cluster_count(spark: SparkSession, folder: str, counts: Sequence[int] = range(2, 9)) -> DataFrame:
     """How well two to eight clusters suit the valid numeric lines: centres, cost and silhouette
     of each fit, and which number of clusters has the highest silhouette."""
-    return clustering.compare_cluster_counts(numeric_vectors(lines_of(spark, folder)), counts)
+    return clustering.compare_cluster_counts(numeric_vectors(spread(lines_of(spark, folder), ROWS_PER_TASK)), counts)

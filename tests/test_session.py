@@ -31,3 +31,12 @@ def test_a_session_without_a_shared_folder_is_told_to_set_one():
                          capture_output=True, text=True, timeout=300)
     assert out.returncode == 0, out.stderr[-2000:]
     assert "set spark.checkpoint.dir" in out.stdout
+
+
+def test_many_rows_are_spread_over_tasks(spark):
+    from quarry.session import spread
+
+    one_part = spark.range(0, 1000, 1, 1)
+    assert spread(one_part, 1000) is one_part
+    parts = spread(one_part, 50).rdd.glom().map(len).collect()
+    assert sum(parts) == 1000 and max(parts) <= 100
