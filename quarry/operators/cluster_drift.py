@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.clustering import assign, kmeans_centres
-from quarry.session import persisted
+from quarry.session import persisted, spread
 
 log = logging.getLogger(__name__)
 
 COLUMNS = ("year", "month", "cluster", "size", "weight", "centre")
 SCHEMA = "year int, month int, cluster int, size long, weight double, centre array<double>"
 KEPT_WEIGHT = 0.5
+ROWS_PER_TASK = 500_000
 
 
 def write_months(records: DataFrame, path: str) -> None:
@@ -45,7 +46,7 @@ def first_clusters(points: DataFrame, k: int, seed: int) -> list[tuple]:
 
     With fewer than ``k`` different points the last centre stands for the missing ones, without weight.
     """
-    with persisted(points) as rows:
+    with persisted(spread(points, ROWS_PER_TASK)) as rows:
         centres = kmeans_centres(rows, k=k, seed=seed)
         sizes = {r["cluster"]: r["n"] for r in assign(rows, centres).groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
     centres += [centres[-1]] * (k - len(centres))
