@@ -15,7 +15,7 @@ from quarry.operators import bayes, neural
 from quarry.operators.feature_choice import accuracy_with, best_features
 from quarry.operators.metrics import accuracy_percent, classification_summary
 from quarry.operators.splits import TEST, TRAIN, hash_split, random_split
-from quarry.session import new_path, persisted
+from quarry.session import new_path, persisted, spread
 from quarry.sources import libsvm as svm
 from quarry.sources.tables import read_table
 from quarry.sources.text import write_quarantine
@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 
 TABLE = "libsvm_lines"
 TAIL = 150
+DENSE_ROWS_PER_TASK = 50_000
 
 
 def parsed_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,7 +172,8 @@ def naive_bayes_feature_choice(spark: SparkSession, folder: str) -> DataFrame:
 
 def perceptron_libsvm_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Perceptron D-5-5-(largest label + 1) on full-width points, 60/40 random split (seed 1234)."""
-    points = svm.valid_points(parsed_lines(spark, folder)).select("line_id", "label", "indices", "values")
+    lines = spread(read_table(spark, folder, TABLE), DENSE_ROWS_PER_TASK)
+    points = svm.valid_points(svm.parse_libsvm(lines)).select("line_id", "label", "indices", "values")
     with persisted(points) as pts:
         width = svm.data_width(pts) or 0
         dense = pts.select("line_id", "label", svm.dense_features(width).alias("features"))
