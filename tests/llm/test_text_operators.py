@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -265,3 +266,18 @@ def test_empty_tables_give_empty_results(spark):
     results = [exact_dedup.mark_copies(none), near_dedup.mark_near_copies(none), repeats.without_repeats(none),
                token_files.read_tokens(spark, path), packing.pack(none, default_tokenizer())]
     assert [r.count() for r in results] == [0] * 5
+
+
+def test_shingling_takes_little_memory_however_much_text_arrives_at_once():
+    text = pa.array([" ".join(f"word{i * 997 + j}" for j in range(400)) for i in range(2000)])
+    ids = pa.array(range(len(text)))
+    texts = pa.RecordBatch.from_arrays([ids, text], ["doc_id", "text"])
+    pairs = pa.RecordBatch.from_arrays([ids, ids, text, text], ["a", "b", "text_a", "text_b"])
+    for run, batch in ((near_dedup.text_bands, texts), (near_dedup.similar_pairs, pairs)):
+        next(run(iter([batch.slice(0, 1)])))  # fills tables that are kept
+        tracemalloc.start()
+        rows = sum(out.num_rows for out in run(iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert rows == len(text)
+        assert peak < 60e6
