naive_bayes_feature_choice: lay out only the chosen features

Symptom: Most of the query's time went into building every point's full-width array, once for each of the two feature choices.
Evidence: Over 301,535 lines these two stages took 21 and 26 of about 64 task seconds; the table itself was already read only once.
Fix: Drop the entries of other features before building the array, and filter a point's entries once instead of several times while building it.
Effect: at 1 GB of input CPU 1138 -> 716 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.53 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 5490 -> 2738 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 21.17 -> 21.17 GB, longest task 95 -> 35 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 1121 -> 722 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.53 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -9,23 +9,22 @@ from pyspark.sql import functions as F
 def dense_range(indices: Column, values: Column, start: Column | int, width: Column | int) -> Column:
     """Dense ``array<double>`` of 1-based positions ``start + 1`` to ``start + width``.
 
-    ``indices`` must be strictly increasing. Missing positions hold 0. The array is built in
-    one pass as zero runs between kept entries, so it costs O(width + entries) per row.
+    ``indices`` must be strictly increasing. Missing positions hold 0. Each entry of the range
+    becomes the zeros before it and its value, so it costs O(width + entries) per row. Spark
+    computes an array function again wherever it is named, so the entries are filtered in one place.
     """
     start_c = F.lit(start) if isinstance(start, int) else start
     width_c = F.lit(width) if isinstance(width, int) else width
-    end_c = start_c + width_c
-    pairs = F.zip_with(indices, values, lambda i, v: F.struct(i.alias("i"), v.alias("v")))
-    kept = F.filter(pairs, lambda p: (p["i"] > start_c) & (p["i"] <= end_c))
-    kept_i = F.transform(kept, lambda p: p["i"])
-    previous = F.slice(F.concat(F.array(start_c), kept_i), 1, F.size(kept_i))
-    pieces = F.zip_with(
+    previous = F.concat(F.array(start_c), indices)
+    entries = F.arrays_zip(indices.alias("i"), previous.alias("previous"), values.alias("v"))
+    kept = F.filter(entries, lambda e: (e["i"] > start_c) & (e["i"] <= start_c + width_c))
+    pieces = F.transform(
         kept,
-        previous,
-        lambda p, q: F.concat(F.array_repeat(F.lit(0.0), (p["i"] - q - 1).cast("int")), F.array(p["v"].cast("double"))),
+        lambda e: F.array_append(
+            F.array_repeat(F.lit(0.0), (e["i"] - F.greatest(e["previous"], start_c) - 1).cast("int")), e["v"].cast("double")
+        ),
     )
-    last = F.coalesce(F.get(kept_i, F.size(kept_i) - 1), start_c)
-    return F.concat(F.flatten(pieces), F.array_repeat(F.lit(0.0), (end_c - last).cast("int")))
+    return F.slice(F.concat(F.flatten(pieces), F.array_repeat(F.lit(0.0), width_c.cast("int"))), 1, width_c)
 
 
 def increasing(arr: Column) -> Column:

@@ -43,7 +43,14 @@ def best_features(points: DataFrame, width: int, n: int) -> list[int]:
 
 
 def accuracy_with(points: DataFrame, width: int, features: Sequence[int]) -> float | None:
-    """Percent of the test points that Naive Bayes predicts right from ``features`` alone."""
-    dense = with_computed(points, dense=dense_features(width))
-    kept = F.transform(F.array(*[F.lit(i - 1) for i in features]), lambda i: F.get("dense", i))
-    return fit_report(dense.select("label", "split", kept.alias("features"))).first()["accuracy_percent"]
+    """Percent of the test points that Naive Bayes predicts right from ``features`` (ascending, up to ``width``) alone.
+
+    The other entries are dropped first, so that no point is laid out over its full width.
+    """
+    places = {feature: place for place, feature in enumerate(features, 1)}
+    place = F.array(*[F.lit(places.get(i, 0)) for i in range(width + 1)])
+    kept = F.filter(F.arrays_zip("indices", "values"), lambda e: F.get(place, e["indices"]) > 0)
+    entries = with_computed(points, kept=kept).select(
+        "label", "split", F.transform("kept.indices", lambda i: F.get(place, i)).alias("indices"), F.col("kept.values").alias("values"))
+    dense = entries.select("label", "split", dense_features(len(features)).alias("features"))
+    return fit_report(dense).first()["accuracy_percent"]

@@ -68,6 +68,15 @@ def test_dense_range_fills_zeros_and_slices(spark):
     assert full == [[0.5, 0.0, 2.0, 0.0, 0.0, 7.0], [0.0] * 6]
     tail = [r[0] for r in df.select(dense_range(F.col("i"), F.col("v"), 2, 4)).collect()]
     assert tail == [[2.0, 0.0, 0.0, 7.0], [0.0] * 4]
+    middle = [r[0] for r in df.select(dense_range(F.col("i"), F.col("v"), 3, 2)).collect()]
+    assert middle == [[0.0] * 2] * 2
+
+
+def test_dense_range_keeps_null_points_null_and_filters_entries_once(spark):
+    df = spark.createDataFrame([(None, None), ([2], [-1.0])], "i array<int>, v array<double>")
+    dense = df.select(dense_range(F.col("i"), F.col("v"), 0, 3).alias("d"))
+    assert [r["d"] for r in dense.collect()] == [None, [0.0, -1.0, 0.0]]
+    assert dense._jdf.queryExecution().optimizedPlan().toString().count("filter(") == 1
 
 
 def test_increasing(spark):

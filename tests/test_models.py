@@ -337,3 +337,14 @@ def test_counted_rows_index_and_weigh_like_single_rows(spark):
     assert [r["rows"] for r in drawn_units(counted, "rows").collect()] == [1.0] * 18
     many = [r["rows"] for r in drawn_units(counted.selectExpr("f", "rows * 1000000 AS rows"), "rows", least=100).collect()]
     assert len(many) <= 104 and math.isclose(sum(many), 18e6) and max(many) <= 18e4
+
+
+def test_chosen_features_alone_decide_the_accuracy(spark):
+    from quarry.operators.feature_choice import accuracy_with
+
+    # Feature 2 tells the labels apart, feature 4 misleads about the first test point; one point has no entries.
+    rows = [(1.0, "train", [2, 5], [3.0, 1.0]), (2.0, "train", [4, 5], [3.0, 1.0]), (1.0, "train", [], []),
+            (1.0, "test", [2, 4], [2.0, 9.0]), (2.0, "test", [4, 5], [5.0, 4.0])]
+    points = spark.createDataFrame(rows, "label double, split string, indices array<int>, values array<double>")
+    assert [accuracy_with(points, 5, kept) for kept in ([2, 5], [4, 5], [1, 2, 3, 4, 5])] == [100.0, 50.0, 50.0]
+    assert accuracy_with(points.where("split = 'train'"), 5, [2, 5]) is None
