@@ -37,3 +37,17 @@ def test_compared_rows_hold_bits_instead_of_pixel_arrays(spark):
     rows = bitmap_copies.indexed(bitmaps(spark, {1: [0.0, 1.0] * 200, 2: [0.0, 2.0] * 200}), 14)
     assert "pixels" not in rows.columns
     assert {r["first"]: r["grey"] for r in rows.collect()} == {1: None, 2: [0.0, 2.0] * 200}
+
+
+def test_black_and_white_bitmaps_go_to_the_join_with_their_bits_alone(spark):
+    pixels = [0.0, 1.0, 1.0, 0.0] * 100
+    row = bitmap_copies.indexed(bitmaps(spark, {1: pixels, 2: pixels}), 14).first().asDict()
+    assert len(row.pop("bits")) == 15
+    assert row == {"grey": None, "first": 1, "files": 2, "grey_keys": None}
+
+
+def test_near_copies_with_large_blocks(spark):
+    pixels = [0.0, 1.0, 1.0, 0.0] * 100
+    train = {1: pixels, 2: [1.0 - pixels[0], *pixels[1:]], 3: [1.0 - p for p in pixels[:3]] + pixels[3:]}
+    found = bitmap_copies.near_copies(bitmaps(spark, {9: pixels}), bitmaps(spark, train), most=2)
+    assert [tuple(r) for r in found.collect()] == [(9, 2, 1, 0)]
